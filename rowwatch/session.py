@@ -1,9 +1,10 @@
 """Where the audits keep the tables they write.
 
 Written tables (the ledger, landed extracts, reports, stream checkpoints) go
-under the shared folder the cluster names in ``spark.checkpoint.dir``, so any
-executor can read them back and a lost executor never takes state with it.
-Only a local session without that setting gets a private folder of its own.
+under the shared folder the cluster names in ``spark.checkpoint.dir`` (or
+under ``rowwatch.lake.dir`` when that is set), so any executor can read them
+back and a lost executor never takes state with it.  Only a local session
+without either setting gets a private folder of its own.
 """
 
 from __future__ import annotations
@@ -34,10 +35,18 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="rowwatch-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="rowwatch-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def lake_root(spark: SparkSession) -> str:
+    """Where the plans keep written tables: ``rowwatch.lake.dir`` if set, else :func:`shared_dir`.
+
+    ``rowwatch.lake.dir`` is a runtime setting, so one session can keep
+    separate environments apart; it must also name a shared folder.
+    """
+    configured = spark.conf.get("rowwatch.lake.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark)
 
 
 def lake_for(spark: SparkSession, source_dir: str) -> str:
@@ -47,9 +56,9 @@ def lake_for(spark: SparkSession, source_dir: str) -> str:
     retries a run instead of starting a second copy of it.
     """
     key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/rowwatch-lake-{LAKE_FORMAT}-{key}"
+    return f"{lake_root(spark)}/rowwatch-lake-{LAKE_FORMAT}-{key}"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder, for one job's output."""
-    return f"{shared_dir(spark)}/rowwatch-{label}-{uuid.uuid4().hex}"
+    return f"{lake_root(spark)}/rowwatch-{label}-{uuid.uuid4().hex}"
