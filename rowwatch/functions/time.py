@@ -48,9 +48,9 @@ def truncated_div(a: Column, b: Column) -> Column:
 
 
 def tolerance_band(x: Column, tol: int | Column) -> tuple[Column, Column]:
-    """``[max(0, x - tol), x + tol]``."""
+    """``[max(0, x - tol), x + tol]``; both NULL when ``x`` is NULL."""
     tol = F.lit(tol) if isinstance(tol, int) else tol
-    return F.greatest(x - tol, F.lit(0)), x + tol
+    return F.when(x.isNotNull(), F.greatest(x - tol, F.lit(0))), x + tol
 
 
 def in_range(c: Column | str, lo: int | Column, hi: int | Column) -> Column:

@@ -16,10 +16,11 @@ three-month sum or a missing/zero ``z0`` or ``avg_zones`` leaves the band NULL
 and the status SKIP.  The actual count covers the whole audit month, and
 only the live table is counted (archived rows are not in the history).
 
-The plan is one grouped scan of the parent table (rows per month), one of
-the ledger (zone count per month) and small joins on the month key, for any
-number of audit months at once, so replaying a history costs the same scans
-as one audit.
+The plan is one grouped scan of the parent table (rows per month) and one
+of the ledger (zone count per month).  Each audit month is expanded into its
+four month slots, the slots are joined once to the broadcast month-keyed
+counts, and one aggregate pivots them back, for any number of audit months
+at once, so replaying a history costs the same scans as one audit.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from rowwatch.functions.status import FAIL, PASS, SKIP
 from rowwatch.functions.time import (
     date_of,
     lookback_month_cols,
+    lookback_months,
+    month_bounds,
     tolerance_band,
     truncated_div,
     utc_month,
@@ -50,15 +53,58 @@ def zone_month_end(ledger: DataFrame, zone_table: str = "zone") -> DataFrame:
 
 
 def audit_days(spark: SparkSession, days: list[dt.date]) -> DataFrame:
-    """A one-column frame ``audit_day`` of the given dates."""
-    return spark.createDataFrame([(d,) for d in days], "audit_day date")
+    """A one-column frame ``audit_day`` of the given dates, built without a Python scan."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("audit_day"))
 
 
-def _with_lookback(days: DataFrame, lookback: tuple[int, ...]) -> DataFrame:
+SLOTS = ("m0", "m1", "m2", "m3")
+
+
+def _slots(days: DataFrame, lookback: tuple[int, ...]) -> DataFrame:
+    """``(month, m1, m2, m3, slot, target)``: the audit month and each look-back month as rows.
+
+    A month that two offsets land on appears in two slots, so it counts twice.
+    """
     cols = lookback_month_cols(F.col("audit_day"), lookback)
-    return days.select(
-        F.trunc("audit_day", "MM").alias("month"),
-        *[c.alias(f"m{i + 1}") for i, c in enumerate(cols)],
+    months = days.select(
+        F.trunc("audit_day", "MM").alias("month"), *[c.alias(f"m{i + 1}") for i, c in enumerate(cols)]
+    )
+    slots = F.array(
+        F.struct(F.lit("m0").alias("slot"), F.col("month").alias("target")),
+        *[F.struct(F.lit(f"m{i + 1}").alias("slot"), F.col(f"m{i + 1}").alias("target"))
+          for i in range(len(lookback))],
+    )
+    return months.select("month", "m1", "m2", "m3", F.inline(slots))
+
+
+def _monthly(added: DataFrame, zones: DataFrame) -> DataFrame:
+    """Month-keyed added counts and zone counts, stacked (no join needed).
+
+    Both inputs hold one row per calendar month, so the stack is bounded by
+    the number of months the data spans, whatever its volume; it is
+    broadcast to the audit-month slots.
+    """
+    return added.select(
+        F.col("month").alias("_target"), F.col("added").cast("long"), F.lit(None).cast("long").alias("zone_count")
+    ).unionByName(
+        zones.select(F.col("month").alias("_target"), F.lit(None).cast("long").alias("added"),
+                     F.col("zone_count").cast("long"))
+    )
+
+
+def _per_audit_month(
+    added: DataFrame, zones: DataFrame, days: DataFrame, lookback: tuple[int, ...]
+) -> DataFrame:
+    """Per audit month: look-back sum, actual count and the zone counts ``z0..z3``."""
+    slot = F.col("slot")
+    joined = _slots(days, lookback).join(
+        F.broadcast(_monthly(added, zones)), F.col("target") == F.col("_target"), "left"
+    )
+    past = slot != F.lit("m0")
+    return joined.groupBy("month", "m1", "m2", "m3").agg(
+        F.sum(F.when(past, F.coalesce("added", F.lit(0))).otherwise(F.lit(0))).cast("long").alias("added_sum"),
+        F.coalesce(F.max(F.when(~past, F.col("added"))), F.lit(0)).cast("long").alias("actual"),
+        *[F.max(F.when(slot == F.lit(s), F.col("zone_count"))).alias(f"z{i}") for i, s in enumerate(SLOTS)],
     )
 
 
@@ -66,47 +112,24 @@ def trailing_baseline(
     added: DataFrame, days: DataFrame, lookback: tuple[int, ...] = (31, 62, 92)
 ) -> DataFrame:
     """``(month, m1, m2, m3, added_sum, avg_rows)`` per audit month; an empty month adds 0."""
-    months = _with_lookback(days, lookback)
-    offsets = months.select(
-        "month", "m1", "m2", "m3",
-        F.explode(F.array(*[F.col(f"m{i + 1}") for i in range(len(lookback))])).alias("_m"),
-    )
-    sums = (
-        offsets.join(added.select(F.col("month").alias("_m"), "added"), "_m", "left")
-        .groupBy("month", "m1", "m2", "m3")
-        .agg(F.sum(F.coalesce("added", F.lit(0))).cast("long").alias("added_sum"))
+    empty_zones = added.sparkSession.range(0).select(
+        F.lit(None).cast("date").alias("month"), F.lit(None).cast("long").alias("zone_count")
     )
-    return sums.select(
+    base = _per_audit_month(added, empty_zones, days, lookback)
+    return base.select(
         "month", "m1", "m2", "m3", "added_sum",
         truncated_div(F.col("added_sum"), F.lit(len(lookback))).cast("long").alias("avg_rows"),
     )
 
 
-def expected_band(
-    added: DataFrame,
-    zones: DataFrame,
-    days: DataFrame,
-    tolerance: int = 100,
-    lookback: tuple[int, ...] = (31, 62, 92),
-) -> DataFrame:
-    """``(month, avg_rows, avg_zones, rate, expected, lo, hi)`` per audit month."""
-    base = trailing_baseline(added, days, lookback)
-    z = zones.select(F.col("month").alias("_zm"), "zone_count")
-
-    def zone_at(col: str, alias: str) -> DataFrame:
-        return z.select(F.col("_zm").alias(col), F.col("zone_count").alias(alias))
-
-    j = base
-    for col, alias in (("month", "z0"), ("m1", "z1"), ("m2", "z2"), ("m3", "z3")):
-        j = j.join(zone_at(col, alias), col, "left")
+def _band(base: DataFrame, tolerance: int, lookback: tuple[int, ...]) -> DataFrame:
     past = [F.col(f"z{i}") for i in (1, 2, 3)]
     any_missing = F.lit(False)
     for p in past:
         any_missing = any_missing | F.coalesce(p == 0, F.lit(True))
-    avg_zones = F.when(any_missing, F.col("z0")).otherwise(
-        truncated_div(past[0] + past[1] + past[2], F.lit(3))
-    )
-    j = j.withColumn("avg_zones", avg_zones.cast("long"))
+    avg_rows = truncated_div(F.col("added_sum"), F.lit(len(lookback)))
+    avg_zones = F.when(any_missing, F.col("z0")).otherwise(truncated_div(past[0] + past[1] + past[2], F.lit(3)))
+    j = base.withColumn("avg_rows", avg_rows.cast("long")).withColumn("avg_zones", avg_zones.cast("long"))
     usable = (F.col("added_sum") != 0) & (F.coalesce(F.col("z0"), F.lit(0)) != 0) & (
         F.coalesce(F.col("avg_zones"), F.lit(0)) != 0
     )
@@ -115,15 +138,21 @@ def expected_band(
         "expected", (F.col("rate") * F.col("z0")).cast("long")
     )
     lo, hi = tolerance_band(F.col("expected"), tolerance)
-    return j.select(
-        "month",
-        F.col("avg_rows").cast("long"),
-        "avg_zones",
-        "rate",
-        "expected",
-        lo.cast("long").alias("lo"),
-        hi.cast("long").alias("hi"),
-    )
+    return j.withColumn("lo", lo.cast("long")).withColumn("hi", hi.cast("long"))
+
+
+BAND_COLUMNS = ("month", "avg_rows", "avg_zones", "rate", "expected", "lo", "hi")
+
+
+def expected_band(
+    added: DataFrame,
+    zones: DataFrame,
+    days: DataFrame,
+    tolerance: int = 100,
+    lookback: tuple[int, ...] = (31, 62, 92),
+) -> DataFrame:
+    """``(month, avg_rows, avg_zones, rate, expected, lo, hi)`` per audit month."""
+    return _band(_per_audit_month(added, zones, days, lookback), tolerance, lookback).select(*BAND_COLUMNS)
 
 
 def volume_audit(
@@ -133,19 +162,15 @@ def volume_audit(
     tolerance: int = 100,
     lookback: tuple[int, ...] = (31, 62, 92),
 ) -> DataFrame:
-    """The band joined with the actual count of each audit month, and a status."""
-    band = expected_band(added, zones, days, tolerance, lookback)
-    j = band.join(added.select("month", F.col("added").alias("_actual")), "month", "left")
-    actual = F.coalesce(F.col("_actual"), F.lit(0)).cast("long")
+    """The band and the actual count of each audit month, and a status."""
+    band = _band(_per_audit_month(added, zones, days, lookback), tolerance, lookback)
+    actual = F.col("actual")
     status = (
         F.when(F.col("lo").isNull() | F.col("hi").isNull(), F.lit(SKIP))
         .when(actual.between(F.col("lo"), F.col("hi")), F.lit(PASS))
         .otherwise(F.lit(FAIL))
     )
-    return j.select(
-        "month", "avg_rows", "avg_zones", "rate", "expected", "lo", "hi",
-        actual.alias("actual"), status.alias("status"),
-    )
+    return band.select(*BAND_COLUMNS, "actual", status.alias("status"))
 
 
 def monthly_added(sets: DataFrame) -> DataFrame:
@@ -166,8 +191,6 @@ def zone_volume(
     ``baseline`` sums the look-back months (a repeated month twice) div 3.
     One scan, filtered to the four months, and one grouped aggregate.
     """
-    from rowwatch.functions.time import lookback_months, month_bounds
-
     day = date_of(as_of)
     past = lookback_months(as_of, lookback)
     current = day.replace(day=1)

@@ -134,7 +134,8 @@ WITH days AS ({audit_days_sql}),
                           THEN avg_rows // avg_zones END AS rate FROM az),
      e AS (SELECT *, rate * z0 AS expected FROM r)
 SELECT month, avg_rows, avg_zones, rate, expected,
-       greatest(expected - 100, 0) AS lo, expected + 100 AS hi, coalesce(actual, 0) AS actual,
+       CASE WHEN expected IS NOT NULL THEN greatest(expected - 100, 0) END AS lo,
+       expected + 100 AS hi, coalesce(actual, 0) AS actual,
        CASE WHEN expected IS NULL THEN 'SKIP'
             WHEN coalesce(actual, 0) BETWEEN greatest(expected - 100, 0) AND expected + 100 THEN 'PASS'
             ELSE 'FAIL' END AS status
