@@ -1,9 +1,8 @@
 """Row counts of the monitored tables.
 
 Each source table is scanned once: a whole-table count reads no columns, and
-the monitored tables sharing one source table are counted together with one
-``count_if`` per discriminator value in a single global aggregate.  Global
-aggregates always return a row, so an empty table counts 0 without a join.
+the monitored tables sharing one source table are told apart by one column.
+All counts come out of a single grouped aggregate.
 """
 
 from __future__ import annotations
@@ -16,7 +15,14 @@ from rowwatch.sources.tables import SourceTables
 
 
 def table_row_counts(tables: SourceTables) -> DataFrame:
-    """``(table_name, row_count)`` for every monitored table, repeated rows included."""
+    """``(table_name, row_count)`` for every monitored table, repeated rows included.
+
+    Each source table contributes one narrow row per stored row, tagged with
+    the monitored table it belongs to (a whole-table tag reads no columns).
+    The tagged rows of all tables are counted in one grouped aggregate whose
+    partial step runs inside each scan task, so one small exchange serves
+    every table.  Zero rows for every name make empty tables count 0.
+    """
     spec = tables.spec
     by_source: dict[str, list[str]] = {}
     for name in spec.monitored:
@@ -24,18 +30,27 @@ def table_row_counts(tables: SourceTables) -> DataFrame:
     parts = []
     for source, names in by_source.items():
         df = tables.table(source)
-        aggs = []
-        for name in names:
-            src = spec.source_of(name)
-            if src.column is None:
-                aggs.append(F.count(F.lit(1)).alias(name))
-            else:
-                aggs.append(F.count_if(F.col(src.column) == F.lit(src.value)).alias(name))
-        one_row = df.agg(*aggs)
-        parts.append(
-            one_row.unpivot([], names, "table_name", "row_count")
-        )
-    return union_all(parts).select("table_name", F.col("row_count").cast("long"))
+        whole = [n for n in names if spec.source_of(n).column is None]
+        split = [n for n in names if spec.source_of(n).column is not None]
+        for name in whole:
+            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("n")))
+        if split:
+            col = spec.source_of(split[0]).column
+            tag = F.create_map(*[x for n in split for x in (F.lit(spec.source_of(n).value), F.lit(n))])
+            parts.append(
+                df.where(F.col(col).isin([spec.source_of(n).value for n in split])).select(
+                    tag[F.col(col)].alias("table_name"), F.lit(1).alias("n")
+                )
+            )
+    spark = tables.spark
+    zeros = spark.range(1).select(
+        F.explode(F.array(*[F.lit(n) for n in spec.monitored])).alias("table_name"), F.lit(0).alias("n")
+    )
+    return (
+        union_all([*parts, zeros])
+        .groupBy("table_name")
+        .agg(F.sum("n").cast("long").alias("row_count"))
+    )
 
 
 def max_ids(named: dict[str, DataFrame], id_col: str = "id") -> DataFrame:

@@ -65,3 +65,4 @@ def run_inserts(deltas: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
             for n in spec.monitored
         ]
     )
+

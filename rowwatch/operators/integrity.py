@@ -133,50 +133,68 @@ def class_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+def _gated(counts: DataFrame, run_id: Column, gate: DataFrame) -> DataFrame:
+    g = counts.select(run_id.alias("run_id"), "*").join(
+        gate.select("run_id", F.col("status").alias("_gate")), "run_id", "left"
+    )
+    skip = (F.coalesce(F.col("_gate"), F.lit(SKIP)) != F.lit(PASS)) | (F.col("_in_scope") == 0)
+    return g.withColumn("_skip", skip)
+
+
+def _emit(g: DataFrame, rows: list[tuple[str, str, Column, Column, Column]]) -> DataFrame:
+    """Findings from one gated row: every ``(rule, table, status, observed, detail)`` at once."""
+    structs = F.array(
+        *[F.struct(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), status.alias("status"),
+                   obs.cast("long").alias("observed"), detail.alias("detail"))
+          for rule, table, status, obs, detail in rows]
+    )
+    return g.select(F.col("run_id").cast("long"), F.inline(structs)).select(
+        "run_id", "rule", "table_name", "status", "observed", "detail"
+    )
+
+
+def _class_rows(prefix: str, table_name: str) -> list[tuple[str, str, Column, Column, Column]]:
+    skip = F.col("_skip")
+    rows = []
+    for k in CLASSES:
+        n = F.col(k)
+        ok = F.lit(PASS) if k not in FAILING else F.when(n > 0, F.lit(FAIL)).otherwise(F.lit(PASS))
+        obs = F.when(skip, F.lit(None)).otherwise(n)
+        rows.append((f"{prefix}_{k}", table_name, F.when(skip, F.lit(SKIP)).otherwise(ok), obs,
+                     text(f"{k.replace('_', ' ')} parents in scope: ", obs, " of ", F.col("_in_scope"))))
+    return rows
+
+
+def _link_row(table_name: str) -> tuple[str, str, Column, Column, Column]:
+    skip, n = F.col("_skip"), F.col("_unlinked")
+    obs = F.when(skip, F.lit(None)).otherwise(n)
+    status = F.when(skip, F.lit(SKIP)).when(n > 0, F.lit(FAIL)).otherwise(F.lit(PASS))
+    return ("archive_linked", table_name, status, obs,
+            text("archived parents with no link row: ", obs, " of ", F.col("_in_scope")))
+
+
 def class_findings(
     counts: DataFrame,
     run_id: Column,
     gate: DataFrame,
     prefix: str,
     table_name: str,
+    with_link: bool = False,
 ) -> DataFrame:
-    """Four findings ``{prefix}_{class}`` from :func:`class_counts`.
+    """Four findings ``{prefix}_{class}`` from :func:`class_counts` (plus ``archive_linked``).
 
     ``signed`` and ``unsigned`` pass; the two failing classes fail when any
-    parent has them.  A closed gate or an empty scope gives SKIP with NULL
-    ``observed``.
+    parent has them; ``archive_linked`` fails when a parent has no link row.
+    A closed gate or an empty scope gives SKIP with NULL ``observed``.  All
+    findings are generated from the one aggregated row.
     """
-    g = counts.select(run_id.alias("run_id"), "*").join(
-        gate.select("run_id", F.col("status").alias("_gate")), "run_id", "left"
-    )
-    skip = (F.coalesce(F.col("_gate"), F.lit(SKIP)) != F.lit(PASS)) | (F.col("_in_scope") == 0)
-    rows = []
-    for k in CLASSES:
-        n = F.col(k)
-        ok = F.lit(PASS) if k not in FAILING else F.when(n > 0, F.lit(FAIL)).otherwise(F.lit(PASS))
-        status = F.when(skip, F.lit(SKIP)).otherwise(ok)
-        obs = F.when(skip, F.lit(None)).otherwise(n)
-        rows.append(
-            g.select(*finding(F.col("run_id"), f"{prefix}_{k}", table_name, status, obs,
-                              text(f"{k.replace('_', ' ')} parents in scope: ", obs,
-                                   " of ", F.col("_in_scope"))))
-        )
-    return union_all(rows)
+    rows = _class_rows(prefix, table_name) + ([_link_row(table_name)] if with_link else [])
+    return _emit(_gated(counts, run_id, gate), rows)
 
 
 def link_finding(counts: DataFrame, run_id: Column, gate: DataFrame, table_name: str) -> DataFrame:
-    """``archive_linked``: fail when archived parents in scope have no link row."""
-    g = counts.select(run_id.alias("run_id"), "*").join(
-        gate.select("run_id", F.col("status").alias("_gate")), "run_id", "left"
-    )
-    skip = (F.coalesce(F.col("_gate"), F.lit(SKIP)) != F.lit(PASS)) | (F.col("_in_scope") == 0)
-    n = F.col("_unlinked")
-    status = F.when(skip, F.lit(SKIP)).when(n > 0, F.lit(FAIL)).otherwise(F.lit(PASS))
-    obs = F.when(skip, F.lit(None)).otherwise(n)
-    return g.select(
-        *finding(F.col("run_id"), "archive_linked", table_name, status, obs,
-                 text("archived parents with no link row: ", obs, " of ", F.col("_in_scope")))
-    )
+    """``archive_linked`` alone: fail when archived parents in scope have no link row."""
+    return _emit(_gated(counts, run_id, gate), [_link_row(table_name)])
 
 
 def recent_bounds(root: DataFrame, inserted: Column | int, id_col: str = "id") -> tuple[Column, Column]:

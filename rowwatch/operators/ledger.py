@@ -87,17 +87,28 @@ def previous_counts(current: DataFrame, ledger: DataFrame) -> DataFrame:
     """Pair current counts with the counts of the ledger's newest run.
 
     ``current`` has ``(table_name, row_count)``.  The result has the run id the
-    next run will use, so it can be fed straight to the delta rules.
+    next run will use, so it can be fed straight to the delta rules.  Current
+    and previous counts are stacked and pivoted by one grouped aggregate on
+    the table name (no join); names the newest run lists but the current
+    counts lack are dropped.
     """
     newest = ledger.select(F.max("run_id")).scalar()
-    prev = run_counts(ledger.where(F.col("run_id") == newest)).select(
-        "table_name", F.col("rows").alias("previous_rows")
+    prev = ledger.where(F.col("run_id") == newest).select(
+        "table_name", F.lit(None).cast("long").alias("_cur"),
+        F.struct(F.col("id"), F.col("no_of_rows").cast("long").alias("n")).alias("_prev"),
     )
-    return current.join(prev, "table_name", "left").select(
+    cur = current.select(
+        "table_name", F.col("row_count").cast("long").alias("_cur"),
+        F.lit(None).cast("struct<id:bigint,n:bigint>").alias("_prev"),
+    )
+    both = cur.unionByName(prev).groupBy("table_name").agg(
+        F.max("_cur").alias("current_rows"), F.max("_prev").alias("_prev")
+    )
+    return both.where(F.col("current_rows").isNotNull()).select(
         (F.coalesce(newest, F.lit(0)) + 1).cast("long").alias("run_id"),
         "table_name",
-        F.col("row_count").cast("long").alias("current_rows"),
-        F.coalesce("previous_rows", F.lit(0)).cast("long").alias("previous_rows"),
+        "current_rows",
+        F.coalesce(F.col("_prev.n"), F.lit(0)).cast("long").alias("previous_rows"),
     )
 
 

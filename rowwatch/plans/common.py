@@ -56,4 +56,4 @@ class RunInputs:
         return next_run_id(self.ledger).scalar()
 
     def inserted(self, table: str) -> Column:
-        return self.deltas.where(F.col("table_name") == F.lit(table)).select("inserted_rows").scalar()
+        return self.ins.select(table).scalar()

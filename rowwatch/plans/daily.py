@@ -122,9 +122,7 @@ def _integrity(tables, run, gate, scope, gate_open, inserted) -> list[DataFrame]
         elif scope not in ("all", "recent"):
             raise ValueError(f"unknown scope {scope!r}")
         counts = I.class_counts(I.classify(root, payload, sigs, links, bounds, spec))
-        out.append(I.class_findings(counts, run, gate, prefix, name))
-        if archive:
-            out.append(I.link_finding(counts, run, gate, name))
+        out.append(I.class_findings(counts, run, gate, prefix, name, with_link=archive))
     return out
 
 
