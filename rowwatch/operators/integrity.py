@@ -306,3 +306,47 @@ def sample_recent(
             .limit(n)
         )
     return union_all(parts)
+
+
+def sets_without_zone(sets: DataFrame, zones: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
+    """``(id, zone_id, problem)`` for parent rows with no zone id or one no zone row has.
+
+    An anti join: adaptive execution broadcasts the zone ids when they turn
+    out small and otherwise splits the partition of a hot zone.
+    """
+    z = zones.select(F.col(spec.id_col).alias("_zid"))
+    rows = sets.select(F.col(spec.id_col).alias("id"), F.col(spec.zone_col).alias("zone_id"))
+    missing = rows.join(z, F.col("zone_id") == F.col("_zid"), "left_anti")
+    problem = F.when(F.col("zone_id").isNull(), F.lit("no_zone_id")).otherwise(F.lit("unknown_zone"))
+    return missing.select("id", "zone_id", problem.alias("problem"))
+
+
+def misfiled_payload(
+    sets: DataFrame, payload_rows: DataFrame, table_name: str, spec: AuditSpec = DNS_SPEC
+) -> DataFrame:
+    """Payload rows filed under a table other than the one their set's type routes to.
+
+    ``payload_rows`` has ``(id, set_id, payload)``.  ``expected`` is the routed
+    table, NULL when the set's type has no route (then every row is
+    misfiled).  Rows whose set is missing are orphans, not misfiled.
+    """
+    parents = sets.select(
+        F.col(spec.id_col).alias("_sid"), route(F.col(spec.type_col), spec).alias("expected")
+    )
+    joined = payload_rows.join(parents, F.col("set_id") == F.col("_sid"))
+    return joined.where(F.col("expected").isNull() | (F.col("expected") != F.col("payload"))).select(
+        F.lit(table_name).alias("table_name"), F.col("id").cast("long"), F.col("set_id").cast("long"),
+        F.col("payload").alias("rr_table"), "expected",
+    )
+
+
+def signature_times(signatures: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, id, set_id, inception, expiration)`` of signatures that expire before they start."""
+    return union_all(
+        [
+            df.where(F.col("expiration") < F.col("inception")).select(
+                F.lit(name).alias("table_name"), "id", "set_id", "inception", "expiration"
+            )
+            for name, df in signatures.items()
+        ]
+    )

@@ -222,3 +222,49 @@ JOIN rr_data c ON c.set_id = p.id AND c.rr_table = {_ROUTE_SQL.replace('rr_type'
 JOIN rrsig s ON s.set_id = c.set_id
 WHERE p.id = (SELECT max(set_id) FROM rrsig)
 """
+
+
+def sets_without_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live sets whose zone id is missing or names no monitored zone."""
+    tables = SourceTables.parquet(spark, source_dir)
+    return I.sets_without_zone(tables.table("rrset"), tables.table("dns_zone"))
+
+
+SETS_WITHOUT_ZONE_SQL = """
+SELECT id, zone_id, CASE WHEN zone_id IS NULL THEN 'no_zone_id' ELSE 'unknown_zone' END AS problem
+FROM rrset WHERE zone_id IS NULL OR zone_id NOT IN (SELECT id FROM dns_zone)
+"""
+
+
+def misfiled_payload_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload rows filed under a table other than the one their set's type routes to, on both sides."""
+    tables = SourceTables.parquet(spark, source_dir)
+    live = tables.table("rr_data").select("id", "set_id", F.col("rr_table").alias("payload"))
+    arch = tables.table("exp_rr_data").select("id", "set_id", F.col("rr_table").alias("payload"))
+    return I.misfiled_payload(tables.table("rrset"), live, "rr_data").unionByName(
+        I.misfiled_payload(tables.table("exp_rrset"), arch, "exp_rr_data")
+    )
+
+
+MISFILED_PAYLOAD_ROWS_SQL = f"""
+SELECT 'rr_data' AS table_name, c.id, c.set_id, c.rr_table, {_ROUTE_SQL.replace('rr_type', 'p.rr_type')} AS expected
+FROM rr_data c JOIN rrset p ON p.id = c.set_id
+WHERE {_ROUTE_SQL.replace('rr_type', 'p.rr_type')} IS NULL OR {_ROUTE_SQL.replace('rr_type', 'p.rr_type')} != c.rr_table
+UNION ALL
+SELECT 'exp_rr_data', c.id, c.set_id, c.rr_table, {_ROUTE_SQL.replace('rr_type', 'p.rr_type')}
+FROM exp_rr_data c JOIN exp_rrset p ON p.id = c.set_id
+WHERE {_ROUTE_SQL.replace('rr_type', 'p.rr_type')} IS NULL OR {_ROUTE_SQL.replace('rr_type', 'p.rr_type')} != c.rr_table
+"""
+
+
+def signature_time_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live and archived signatures whose expiration precedes their inception."""
+    tables = SourceTables.parquet(spark, source_dir)
+    return I.signature_times({"rrsig": tables.table("rrsig"), "exp_rrsig": tables.table("exp_rrsig")})
+
+
+SIGNATURE_TIME_CHECK_SQL = """
+SELECT 'rrsig' AS table_name, id, set_id, inception, expiration FROM rrsig WHERE expiration < inception
+UNION ALL
+SELECT 'exp_rrsig', id, set_id, inception, expiration FROM exp_rrsig WHERE expiration < inception
+"""

@@ -61,6 +61,9 @@ CASES = [
     (integrity.orphan_child_rows, integrity.ORPHAN_CHILD_ROWS_SQL),
     (integrity.live_archive_overlap, integrity.LIVE_ARCHIVE_OVERLAP_SQL),
     (integrity.signed_set_rows, integrity.SIGNED_SET_ROWS_SQL),
+    (integrity.signature_time_check, integrity.SIGNATURE_TIME_CHECK_SQL),
+    (integrity.sets_without_zone, integrity.SETS_WITHOUT_ZONE_SQL),
+    (integrity.misfiled_payload_rows, integrity.MISFILED_PAYLOAD_ROWS_SQL),
     (volume.zone_count_month_end, volume.ZONE_COUNT_MONTH_END_SQL),
     (volume.trailing_volume_baseline, volume.TRAILING_VOLUME_BASELINE_SQL),
     (volume.expected_volume_band, volume.EXPECTED_VOLUME_BAND_SQL),
