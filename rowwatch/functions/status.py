@@ -52,7 +52,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def text(*parts: Column | str) -> Column:
-    """A detail message; NULL parts print as 'NULL'."""
-    cols = [F.lit(p) if isinstance(p, str) else F.coalesce(p.cast("string"), F.lit("NULL"))
-            for p in parts]
-    return F.concat(*cols)
+    """A detail message from literal text and columns; NULL columns print as 'null'."""
+    template = "".join(p.replace("%", "%%") if isinstance(p, str) else "%s" for p in parts)
+    return F.format_string(template, *[p for p in parts if not isinstance(p, str)])

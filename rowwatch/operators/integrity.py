@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowwatch.functions.status import FAIL, PASS, SKIP, finding, text, union_all
+from rowwatch.functions.status import FAIL, PASS, SKIP, text, union_all
 from rowwatch.spec import DNS_SPEC, AuditSpec
 
 SIGNED = "signed"
@@ -41,23 +41,19 @@ def _payload_bits(spec: AuditSpec) -> dict[str, int]:
     return {name: 1 << i for i, name in enumerate(spec.payload_names)}
 
 
-def route(type_col: Column, spec: AuditSpec = DNS_SPEC) -> Column:
-    """The payload table a parent type routes to; NULL when it has none."""
-    expr = None
-    for code, table in spec.routes:
-        cond = type_col == F.lit(code)
-        expr = F.when(cond, F.lit(table)) if expr is None else expr.when(cond, F.lit(table))
-    return expr
+def _case(type_col: str, values: dict[int, str]) -> Column:
+    whens = " ".join(f"WHEN {code} THEN {v}" for code, v in values.items())
+    return F.expr(f"CASE `{type_col}` {whens} END")
 
 
-def _route_bit(type_col: Column, spec: AuditSpec) -> Column:
+def route(type_col: str, spec: AuditSpec = DNS_SPEC) -> Column:
+    """The payload table a parent type (column ``type_col``) routes to; NULL when it has none."""
+    return _case(type_col, {code: f"'{table}'" for code, table in spec.routes})
+
+
+def _route_bit(type_col: str, spec: AuditSpec) -> Column:
     bits = _payload_bits(spec)
-    expr = None
-    for code, table in spec.routes:
-        cond = type_col == F.lit(code)
-        val = F.lit(bits[table])
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr
+    return _case(type_col, {code: str(bits[table]) for code, table in spec.routes})
 
 
 def classify(
@@ -110,7 +106,7 @@ def classify(
         .where((F.col("bits").bitwiseAND(F.lit(_PARENT))) != 0)
     )
     bits = F.col("bits")
-    rbit = _route_bit(F.col("rr_type"), spec)
+    rbit = _route_bit("rr_type", spec)
     cls = (
         F.when(rbit.isNull(), F.lit(UNKNOWN_TYPE))
         .when(bits.bitwiseAND(rbit) == 0, F.lit(MISSING_PAYLOAD))
@@ -267,7 +263,7 @@ def signed_set_rows(
     sid = F.lit(set_id) if isinstance(set_id, int) else set_id
     parent = root.where(F.col(spec.id_col) == sid).select(
         F.col(spec.id_col).alias("id"), F.col(spec.type_col).alias("rr_type"),
-        route(F.col(spec.type_col), spec).alias("_route"),
+        route(spec.type_col, spec).alias("_route"),
     )
     pay = payload.where(F.col("set_id") == sid).select(
         F.col("set_id").alias("_pset"), F.col("payload").alias("_ptable")
@@ -331,7 +327,7 @@ def misfiled_payload(
     misfiled).  Rows whose set is missing are orphans, not misfiled.
     """
     parents = sets.select(
-        F.col(spec.id_col).alias("_sid"), route(F.col(spec.type_col), spec).alias("expected")
+        F.col(spec.id_col).alias("_sid"), route(spec.type_col, spec).alias("expected")
     )
     joined = payload_rows.join(parents, F.col("set_id") == F.col("_sid"))
     return joined.where(F.col("expected").isNull() | (F.col("expected") != F.col("payload"))).select(

@@ -171,25 +171,28 @@ def ensure_ledger(spark: SparkSession, path: str, seed: DataFrame | None = None)
     return read_ledger(spark, path)
 
 
-def resolve_run(ledger: DataFrame, as_of: int) -> tuple[int, int, bool, bool]:
-    """``(run_id, first_id, recorded, has_earlier_run)`` for a snapshot taken at ``as_of``.
+def resolve_run(ledger: DataFrame, as_of: int) -> tuple[int, int, bool, int | None]:
+    """``(run_id, first_id, recorded, previous_run)`` for a snapshot taken at ``as_of``.
 
     When the newest run's rows all carry ``as_of`` as their snapshot time, this
     is a retry of that run: it keeps the run id and its rows are already
     recorded (a run is committed whole).  Otherwise the run id is the largest
-    plus 1.  This reads two one-row aggregates of the ledger.
+    plus 1.  ``previous_run`` is the run below it (None when there is none).
+    One aggregate of the ledger answers all of it, except the run below a
+    retried run, which takes a second.
     """
-    top = ledger.agg(F.max("run_id").alias("m"), F.max("id").alias("i")).first()
-    if top["m"] is None:
-        return 1, 1, False, False
-    newest = int(top["m"])
-    same = ledger.where(F.col("run_id") == F.lit(newest)).agg(
-        F.bool_and(F.col("snapshot_ts") == F.lit(as_of)).alias("same")
-    ).first()["same"]
-    if same:
-        earlier = ledger.where(F.col("run_id") < F.lit(newest)).limit(1).count() > 0
-        return newest, 0, True, earlier
-    return newest + 1, int(top["i"] or 0) + 1, False, True
+    top = ledger.agg(
+        F.max(F.struct("run_id", "snapshot_ts")).alias("hi"),
+        F.max(F.struct(F.col("run_id"), (-F.col("snapshot_ts")).alias("neg"))).alias("lo"),
+        F.max("id").alias("max_id"),
+    ).first()
+    if top["hi"] is None:
+        return 1, 1, False, None
+    newest = int(top["hi"]["run_id"])
+    if top["hi"]["snapshot_ts"] == as_of and -top["lo"]["neg"] == as_of:
+        below = ledger.where(F.col("run_id") < F.lit(newest)).agg(F.max("run_id")).first()[0]
+        return newest, 0, True, None if below is None else int(below)
+    return newest + 1, int(top["max_id"] or 0) + 1, False, newest
 
 
 def append_snapshot(
@@ -198,17 +201,18 @@ def append_snapshot(
     counts: DataFrame,
     as_of: int,
     spec: AuditSpec = DNS_SPEC,
-) -> tuple[int, bool]:
+) -> tuple[int, int | None]:
     """Append one ledger row per monitored table for the run taken at ``as_of``.
 
     ``counts`` has ``(table_name, row_count)``; the counting runs inside the
     one write job.  A retry of a run whose rows were committed appends
-    nothing and reuses its run id.  Returns ``(run_id, has_earlier_run)``.
+    nothing and reuses its run id.  Returns ``(run_id, previous_run)``, where
+    ``previous_run`` is None on the first run.
     """
     ledger = read_ledger(spark, path)
-    run_id, first_id, recorded, earlier = resolve_run(ledger, as_of)
+    run_id, first_id, recorded, previous = resolve_run(ledger, as_of)
     if recorded:
-        return run_id, earlier
+        return run_id, previous
     rows = counts.select(
         (F.lit(first_id - 1) + F.array_position(_names(spec), F.col("table_name"))).alias("id"),
         F.lit(run_id).cast("long").alias("run_id"),
@@ -217,4 +221,4 @@ def append_snapshot(
         F.col("row_count").cast("long").alias("no_of_rows"),
     )
     rows.coalesce(1).write.mode("append").parquet(path)
-    return run_id, earlier
+    return run_id, previous

@@ -37,8 +37,15 @@ VERDICT = "verdict"
 
 
 def _explode_tables(ins: DataFrame, names: tuple[str, ...], root: str) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(n).alias("_t"), F.col(n).cast("long").alias("_obs")) for n in names])
-    return ins.select("run_id", F.col(root).cast("long").alias("_root"), F.inline(pairs))
+    """``(run_id, _root, _t, _obs)``: one row per run and table in ``names``.
+
+    The array of per-table structs is one SQL expression, so building it
+    costs one call into the JVM however many tables there are.
+    """
+    pairs = ", ".join(f"struct('{n}' AS _t, CAST(`{n}` AS BIGINT) AS _obs)" for n in names)
+    return ins.select(
+        "run_id", F.col(root).cast("long").alias("_root"), F.expr(f"inline(array({pairs}))")
+    )
 
 
 def rows_dropped(ins: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
@@ -57,14 +64,15 @@ def rows_dropped(ins: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
     )
 
 
-def _children_where(spec: AuditSpec, cond) -> Column:
-    return sum((F.when(cond(F.col(c)), 1).otherwise(0) for c in spec.children), F.lit(0))
+def _children_where(spec: AuditSpec, cond: str) -> Column:
+    """How many live child tables satisfy ``cond`` (SQL with ``{c}`` for the column)."""
+    return F.expr(" + ".join(f"(CASE WHEN {cond.format(c=f'`{c}`')} THEN 1 ELSE 0 END)" for c in spec.children))
 
 
 def root_has_children(ins: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
     """When the root grew, at least one live child table must have grown too."""
     root = F.col(spec.root.live)
-    grew = _children_where(spec, lambda c: c > 0)
+    grew = _children_where(spec, "{c} > 0")
     status = F.when(root > 0, F.when(grew >= 1, F.lit(PASS)).otherwise(F.lit(FAIL))).otherwise(
         F.lit(SKIP)
     )
@@ -77,7 +85,7 @@ def root_has_children(ins: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
 def idle_root(ins: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
     """When the root did not change, no live child table may change either."""
     root = F.col(spec.root.live)
-    changed = _children_where(spec, lambda c: c != 0)
+    changed = _children_where(spec, "{c} != 0")
     status = F.when(root == 0, F.when(changed == 0, F.lit(PASS)).otherwise(F.lit(FAIL))).otherwise(
         F.lit(SKIP)
     )

@@ -10,7 +10,6 @@ gives the same answer whenever it runs.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowwatch.operators.counts import table_row_counts
 from rowwatch.operators.deltas import run_inserts, with_inserted

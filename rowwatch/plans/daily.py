@@ -11,10 +11,10 @@
    the run's findings report.  Failures are findings; they never stop the
    job.
 
-The job's Spark work is a handful of actions: the counting write, two tiny
-ledger aggregates, the delta write, and the findings write, in which the
-two integrity classifications are one shuffle each.  Only one-row
-aggregates ever reach the driver.
+The job's Spark work is four actions: one tiny ledger aggregate, the
+counting write, the delta write, and the findings write, in which the two
+integrity classifications are one shuffle each.  Only that one-row ledger
+aggregate ever reaches the driver.
 """
 
 from __future__ import annotations
@@ -50,13 +50,15 @@ def run_daily_audit(
     reports.  Returns the findings as read back from the report.
     """
     spec = tables.spec
+    if scope not in ("all", "recent"):
+        raise ValueError(f"unknown scope {scope!r}")
     ledger_path = f"{lake}/ledger"
     ensure_ledger(spark, ledger_path, seed_ledger)
-    run_id, earlier = append_snapshot(spark, ledger_path, table_row_counts(tables), as_of, spec)
+    run_id, previous = append_snapshot(spark, ledger_path, table_row_counts(tables), as_of, spec)
     report = f"{lake}/reports/run_id={run_id}"
     run = F.lit(run_id).cast("long")
 
-    if not earlier:
+    if previous is None:
         first = spark.range(1).select(
             *finding(run, "first_run", "ledger", F.lit(SKIP), F.lit(0),
                      F.lit("no earlier run in the ledger; the snapshot was recorded"))
@@ -64,65 +66,49 @@ def run_daily_audit(
         first.write.mode("overwrite").parquet(f"{report}/findings")
         return spark.read.schema(FINDINGS_SCHEMA).parquet(f"{report}/findings")
 
-    ledger = read_ledger(spark, ledger_path)
-    prev_run = ledger.where(F.col("run_id") < run).agg(F.max("run_id")).first()[0]
-    pair = ledger.where(F.col("run_id").isin(int(prev_run), run_id))
+    pair = read_ledger(spark, ledger_path).where(F.col("run_id").isin(previous, run_id))
     deltas = delta_history(pair, spec).where(F.col("run_id") == run)
     deltas.coalesce(1).write.mode("overwrite").parquet(f"{report}/deltas")
     deltas = spark.read.schema(DELTAS_SCHEMA).parquet(f"{report}/deltas")
 
     ins = run_inserts(deltas, spec)
-    got = ins.first()
-    ins_root, ins_arch = got[spec.root.live], got[spec.root.archive]
-    gate_open = ins_root is not None and ins_arch is not None and ins_root >= 0 and ins_arch >= 0
-
     idle = R.idle_root(ins, spec)
     gate = R.integrity_gate(ins, spec)
-    link = tables.monitored(spec.link)
-    core = union_all(
+    counted = R.count_rules(ins, spec)
+    linked = R.link_populated(tables.monitored(spec.link), as_of, run, match_year, spec)
+    findings = union_all(
         [
-            R.count_rules(ins, spec),
+            counted,
             R.freshness(tables.monitored(spec.root.live), as_of, run, idle, spec),
             R.archive_lifetime(tables.monitored(spec.root.archive), as_of, run, idle, spec),
-            R.link_populated(link, as_of, run, match_year, spec),
+            linked,
             gate,
-            *_integrity(tables, run, gate, scope, gate_open,
-                        {spec.root.live: ins_root, spec.root.archive: ins_arch}),
+            *_integrity(tables, ins, run, gate, scope),
+            R.table_verdicts(counted.unionByName(linked), spec),
         ]
     )
-    core.write.mode("overwrite").parquet(f"{report}/rules")
-    core = spark.read.schema(FINDINGS_SCHEMA).parquet(f"{report}/rules")
-    every = core.unionByName(R.table_verdicts(core, spec))
-    every.coalesce(1).write.mode("overwrite").parquet(f"{report}/findings")
+    findings.coalesce(1).write.mode("overwrite").parquet(f"{report}/findings")
     return spark.read.schema(FINDINGS_SCHEMA).parquet(f"{report}/findings")
 
 
-def _integrity(tables, run, gate, scope, gate_open, inserted) -> list[DataFrame]:
-    """Live and archive classification findings plus the archive link finding.
+def _integrity(tables: SourceTables, ins: DataFrame, run, gate: DataFrame, scope: str) -> list[DataFrame]:
+    """Live and archive classification findings, the archive side with its link finding.
 
-    With the gate closed the inputs are emptied before planning, so nothing
-    is scanned and every finding is SKIP.
+    A closed gate turns every finding into SKIP.  The 'recent' range comes
+    from the run's inserted rows and each root's largest id, as scalar
+    subqueries, so it is applied as a range filter on every input.
     """
     spec = tables.spec
     out = []
     for archive, prefix in ((False, "live"), (True, "archive")):
         side = tables.side(archive)
         name = spec.root.archive if archive else spec.root.live
-        root, payload, sigs = side["root"], side["payload"], side["signatures"]
         links = tables.monitored(spec.link) if archive else None
-        if not gate_open:
-            root = root.where(F.lit(False))
         bounds = None
-        if scope == "recent" and gate_open:
-            top = root.agg(F.max(spec.id_col)).first()[0]
-            if top is None:
-                root = root.where(F.lit(False))
-            else:
-                bounds = (int(top) - int(inserted[name]), int(top))
-        elif scope not in ("all", "recent"):
-            raise ValueError(f"unknown scope {scope!r}")
-        counts = I.class_counts(I.classify(root, payload, sigs, links, bounds, spec))
-        out.append(I.class_findings(counts, run, gate, prefix, name, with_link=archive))
+        if scope == "recent":
+            bounds = I.recent_bounds(side["root"], ins.select(name).scalar(), spec.id_col)
+        classified = I.classify(side["root"], side["payload"], side["signatures"], links, bounds, spec)
+        out.append(I.class_findings(I.class_counts(classified), run, gate, prefix, name, with_link=archive))
     return out
 
 

@@ -18,10 +18,10 @@ def counts(spark, n):
 def test_runs_retries_and_ids(spark, scratch):
     path = f"{scratch}/ledger"
     L.ensure_ledger(spark, path)
-    assert L.append_snapshot(spark, path, counts(spark, 5), 1000) == (1, False)
-    assert L.append_snapshot(spark, path, counts(spark, 6), 2000) == (2, True)
+    assert L.append_snapshot(spark, path, counts(spark, 5), 1000) == (1, None)
+    assert L.append_snapshot(spark, path, counts(spark, 6), 2000) == (2, 1)
     # A retry of the run taken at 2000 keeps its id and adds nothing.
-    assert L.append_snapshot(spark, path, counts(spark, 6), 2000) == (2, True)
+    assert L.append_snapshot(spark, path, counts(spark, 6), 2000) == (2, 1)
     ledger = L.read_ledger(spark, path)
     assert ledger.count() == 38
     assert ledger.select("id").distinct().count() == 38
