@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ def tolerance_band(x: Column, tol: int | Column) -> tuple[Column, Column]:
     return F.when(x.isNotNull(), F.greatest(x - tol, F.lit(0))), x + tol
 
 
+def days_back(c: Column | str, days: int) -> Column:
+    """Epoch seconds ``days`` whole days (of 86400 s) before ``c``, keeping the time of day."""
+    return _col(c) - F.lit(days * DAY)
+
+
 def in_range(c: Column | str, lo: int | Column, hi: int | Column) -> Column:
     """``lo <= c < hi`` for an epoch-seconds column."""
     c = _col(c)
@@ -62,6 +68,15 @@ def in_range(c: Column | str, lo: int | Column, hi: int | Column) -> Column:
 # ---- parameters resolved on the driver (they fold into literals) -------------
 
 
+def audit_clock() -> int:
+    """The current instant in epoch seconds, to be read once per run and passed as ``as_of``.
+
+    Plans never read the clock themselves, so a run can be replayed for any
+    instant and gives the same answer whenever it runs.
+    """
+    return int(time.time())
+
+
 def epoch_of(value: dt.date | dt.datetime) -> int:
     """UTC epoch seconds of a date (midnight) or a naive-UTC/aware datetime."""
     if isinstance(value, dt.datetime):

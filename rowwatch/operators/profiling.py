@@ -23,6 +23,21 @@ def seen_times(sets: DataFrame) -> DataFrame:
     )
 
 
+def seen_after(sets: DataFrame, column: str, instant: int) -> DataFrame:
+    """Rows whose ``column`` is strictly after a fixed instant."""
+    return sets.where(F.col(column) > F.lit(instant))
+
+
+def seen_before(sets: DataFrame, column: str, instant: int) -> DataFrame:
+    """Rows whose ``column`` is strictly before an instant (the audit time)."""
+    return sets.where(F.col(column) < F.lit(instant))
+
+
+def seen_within(sets: DataFrame, column: str, anchor: int, days: int) -> DataFrame:
+    """Rows whose ``column`` is strictly after ``anchor - days``; there is no upper bound."""
+    return sets.where(F.col(column) > F.lit(anchor - days * DAY))
+
+
 def newest(sets: DataFrame, n: int, where: Column | None = None) -> DataFrame:
     """The ``n`` rows with the largest ids (after an optional filter), as :func:`seen_times`."""
     rows = sets if where is None else sets.where(where)
@@ -41,10 +56,6 @@ def active_counts(sets: DataFrame, anchor: int, horizons: tuple[int, ...] = (7,
     ).select(F.lit(anchor).cast("long").alias("anchor"), "*")
 
 
-def added_in(sets: DataFrame, lo: int, hi: int, column: str = "first_seen") -> Column:
-    return in_range(column, lo, hi)
-
-
 def count_in_period(sets: DataFrame, lo: int, hi: int, column: str, extra: Column | None = None) -> DataFrame:
     """One row ``n``: rows whose ``column`` lies in ``[lo, hi)`` (and ``extra``)."""
     rows = sets.where(in_range(column, lo, hi))

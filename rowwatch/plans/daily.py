@@ -30,6 +30,7 @@ from rowwatch.operators.deltas import run_inserts
 from rowwatch.operators.ledger import append_snapshot, delta_history, ensure_ledger, read_ledger
 from rowwatch.plans.common import DEFAULT_AS_OF, ledger_of, tables_of
 from rowwatch.session import lake_for
+from rowwatch.sources.reports import write_report
 from rowwatch.sources.schemas import DELTAS_SCHEMA, FINDINGS_SCHEMA
 from rowwatch.sources.tables import SourceTables
 
@@ -63,13 +64,11 @@ def run_daily_audit(
             *finding(run, "first_run", "ledger", F.lit(SKIP), F.lit(0),
                      F.lit("no earlier run in the ledger; the snapshot was recorded"))
         )
-        first.write.mode("overwrite").parquet(f"{report}/findings")
-        return spark.read.schema(FINDINGS_SCHEMA).parquet(f"{report}/findings")
+        return write_report(spark, {"findings": first}, report)["findings"]
 
     pair = read_ledger(spark, ledger_path).where(F.col("run_id").isin(previous, run_id))
     deltas = delta_history(pair, spec).where(F.col("run_id") == run)
-    deltas.coalesce(1).write.mode("overwrite").parquet(f"{report}/deltas")
-    deltas = spark.read.schema(DELTAS_SCHEMA).parquet(f"{report}/deltas")
+    deltas = write_report(spark, {"deltas": deltas.select(*DELTAS_SCHEMA.names)}, report)["deltas"]
 
     ins = run_inserts(deltas, spec)
     idle = R.idle_root(ins, spec)
@@ -87,8 +86,7 @@ def run_daily_audit(
             R.table_verdicts(counted.unionByName(linked), spec),
         ]
     )
-    findings.coalesce(1).write.mode("overwrite").parquet(f"{report}/findings")
-    return spark.read.schema(FINDINGS_SCHEMA).parquet(f"{report}/findings")
+    return write_report(spark, {"findings": findings.select(*FINDINGS_SCHEMA.names)}, report)["findings"]
 
 
 def _integrity(tables: SourceTables, ins: DataFrame, run, gate: DataFrame, scope: str) -> list[DataFrame]:

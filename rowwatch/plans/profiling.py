@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowwatch.functions.time import DAY, day_bounds, month_bounds, parse_month
+from rowwatch.functions.time import day_bounds, month_bounds, parse_month
 from rowwatch.operators import profiling as prof
 from rowwatch.operators import sketches
 from rowwatch.plans.common import DEFAULT_AS_OF, DEFAULT_MONTH, rrset
@@ -50,7 +50,7 @@ def newest_sets_after_instant(
     spark: SparkSession, source_dir: str, instant: int = DEFAULT_INSTANT, n: int = 100
 ) -> DataFrame:
     """The newest live sets first seen strictly after a fixed instant."""
-    return prof.newest(rrset(spark, source_dir), n, F.col("first_seen") > F.lit(instant))
+    return prof.newest(prof.seen_after(rrset(spark, source_dir), "first_seen", instant), n)
 
 
 NEWEST_SETS_AFTER_INSTANT_SQL = f"""
@@ -63,7 +63,7 @@ def newest_sets_before_now(
     spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, n: int = 100
 ) -> DataFrame:
     """The newest live sets first seen strictly before the audit time (skewed clocks excluded)."""
-    return prof.newest(rrset(spark, source_dir), n, F.col("first_seen") < F.lit(as_of))
+    return prof.newest(prof.seen_before(rrset(spark, source_dir), "first_seen", as_of), n)
 
 
 NEWEST_SETS_BEFORE_NOW_SQL = f"""
@@ -76,8 +76,7 @@ def newest_sets_within_days(
     spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, days: int = 250, n: int = 100
 ) -> DataFrame:
     """The newest live sets first seen after ``as_of - days``; there is no upper bound."""
-    cutoff = as_of - days * DAY
-    return prof.newest(rrset(spark, source_dir), n, F.col("first_seen") > F.lit(cutoff))
+    return prof.newest(prof.seen_within(rrset(spark, source_dir), "first_seen", as_of, days), n)
 
 
 NEWEST_SETS_WITHIN_DAYS_SQL = f"""

@@ -16,6 +16,7 @@ from rowwatch.functions.time import date_of, lookback_months, month_bounds, pars
 from rowwatch.operators import volume as V
 from rowwatch.plans.common import DEFAULT_AS_OF, ledger_of, rrset
 from rowwatch.session import lake_for
+from rowwatch.sources.reports import write_report
 from rowwatch.spec import DNS_SPEC
 
 
@@ -71,9 +72,8 @@ def monthly_audit(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_
     one row; nothing is written to the ledger.  Returns the written row.
     """
     day = date_of(as_of)
-    path = f"{lake_for(spark, source_dir)}/reports/monthly/month={day:%Y-%m}"
-    _audit(spark, source_dir, as_of).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = f"{lake_for(spark, source_dir)}/reports/monthly/month={day:%Y-%m}"
+    return write_report(spark, {"volume": _audit(spark, source_dir, as_of)}, folder)["volume"]
 
 
 # First and last month the replay covers by default.
