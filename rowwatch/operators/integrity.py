@@ -224,17 +224,22 @@ def orphan_children(
 ) -> DataFrame:
     """``(table_name, id, set_id)`` of child rows whose parent is not in ``root``.
 
-    The children of one side are unioned first, so the root's ids are
-    shuffled once for all of them; the anti join keeps every repeated row.
-    A hot parent id is split by adaptive execution's skew handling.
+    Two phases keep a hot parent id from landing in one task.  First the
+    children's distinct parent ids (the map-side combine collapses a hot id
+    to one row per task) are anti-joined with the root's ids, which gives the
+    orphan ids.  Then the child rows are semi-joined with those ids, a set
+    adaptive execution broadcasts when it is small, so the child tables are
+    not shuffled at all; every repeated child row is kept.
     """
     tagged = union_all(
         [df.select(F.lit(name).alias("table_name"), F.col(spec.id_col).alias("id"),
                    F.col(spec.parent_col).alias("set_id"))
          for name, df in children.items()]
     )
+    wanted = tagged.select(F.col("set_id").alias("_k")).distinct()
     parents = root.select(F.col(spec.id_col).alias("_pid"))
-    return tagged.join(parents, F.col("set_id") == F.col("_pid"), "left_anti")
+    orphans = wanted.join(parents, F.col("_k") == F.col("_pid"), "left_anti")
+    return tagged.join(orphans, F.col("set_id") == F.col("_k"), "left_semi")
 
 
 def live_archive_overlap(live: DataFrame, archive: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
@@ -307,12 +312,17 @@ def sample_recent(
 def sets_without_zone(sets: DataFrame, zones: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
     """``(id, zone_id, problem)`` for parent rows with no zone id or one no zone row has.
 
-    An anti join: adaptive execution broadcasts the zone ids when they turn
-    out small and otherwise splits the partition of a hot zone.
+    The distinct zone ids in use (a hot zone collapses in the map-side
+    combine) are anti-joined with the zone table; the parent rows are then
+    semi-joined with the unknown ids, which adaptive execution broadcasts
+    when they are few, so the parent table is never shuffled by zone.
     """
-    z = zones.select(F.col(spec.id_col).alias("_zid"))
     rows = sets.select(F.col(spec.id_col).alias("id"), F.col(spec.zone_col).alias("zone_id"))
-    missing = rows.join(z, F.col("zone_id") == F.col("_zid"), "left_anti")
+    used = rows.where(F.col("zone_id").isNotNull()).select(F.col("zone_id").alias("_z")).distinct()
+    unknown = used.join(zones.select(F.col(spec.id_col).alias("_zid")), F.col("_z") == F.col("_zid"), "left_anti")
+    missing = rows.where(F.col("zone_id").isNull()).unionByName(
+        rows.join(unknown, F.col("zone_id") == F.col("_z"), "left_semi")
+    )
     problem = F.when(F.col("zone_id").isNull(), F.lit("no_zone_id")).otherwise(F.lit("unknown_zone"))
     return missing.select("id", "zone_id", problem.alias("problem"))
 
@@ -324,13 +334,22 @@ def misfiled_payload(
 
     ``payload_rows`` has ``(id, set_id, payload)``.  ``expected`` is the routed
     table, NULL when the set's type has no route (then every row is
-    misfiled).  Rows whose set is missing are orphans, not misfiled.
+    misfiled).  Rows whose set is missing are orphans, not misfiled.  The
+    distinct ``(set_id, payload)`` pairs are judged against the parents
+    first (a hot set collapses in the map-side combine); the payload rows are
+    then semi-joined with the misfiled pairs.
     """
     parents = sets.select(
         F.col(spec.id_col).alias("_sid"), route(spec.type_col, spec).alias("expected")
     )
-    joined = payload_rows.join(parents, F.col("set_id") == F.col("_sid"))
-    return joined.where(F.col("expected").isNull() | (F.col("expected") != F.col("payload"))).select(
+    pairs = payload_rows.select(F.col("set_id").alias("_ps"), F.col("payload").alias("_pp")).distinct()
+    bad = pairs.join(parents, F.col("_ps") == F.col("_sid")).where(
+        F.col("expected").isNull() | (F.col("expected") != F.col("_pp"))
+    ).select("_ps", "_pp", "expected")
+    rows = payload_rows.join(
+        bad, (F.col("set_id") == F.col("_ps")) & (F.col("payload") == F.col("_pp")), "inner"
+    )
+    return rows.select(
         F.lit(table_name).alias("table_name"), F.col("id").cast("long"), F.col("set_id").cast("long"),
         F.col("payload").alias("rr_table"), "expected",
     )
