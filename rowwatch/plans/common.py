@@ -10,6 +10,7 @@ gives the same answer whenever it runs.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowwatch.operators.counts import table_row_counts
 from rowwatch.operators.deltas import run_inserts, with_inserted
@@ -49,10 +50,14 @@ class RunInputs:
         self.previous = previous_counts(self.counts, self.ledger)
         self.deltas = with_inserted(self.previous, spec)
         self.ins = run_inserts(self.deltas, spec)
+        self._run_id: int | None = None
 
     @property
     def run_id(self) -> Column:
-        return next_run_id(self.ledger).scalar()
+        """The next run id as a literal, read once from a one-row ledger aggregate."""
+        if self._run_id is None:
+            self._run_id = int(next_run_id(self.ledger).first()[0])
+        return F.lit(self._run_id).cast("long")
 
     def inserted(self, table: str) -> Column:
         return self.ins.select(table).scalar()
