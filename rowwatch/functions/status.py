@@ -16,9 +16,6 @@ FAIL = "FAIL"
 WARN = "WARN"
 SKIP = "SKIP"
 
-FINDING_COLUMNS = ("run_id", "rule", "table_name", "status", "observed", "detail")
-
-
 def label_range(c: Column, lo: int | Column, hi: int | Column) -> Column:
     """PASS when ``lo <= c <= hi``; FAIL outside the range or when any is NULL."""
     return F.when(c.between(lo, hi), F.lit(PASS)).otherwise(F.lit(FAIL))

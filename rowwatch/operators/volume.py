@@ -178,10 +178,6 @@ def monthly_added(sets: DataFrame) -> DataFrame:
     return added_per_month(sets, "first_seen")
 
 
-def audit_day(as_of: int) -> dt.date:
-    return date_of(as_of)
-
-
 def zone_volume(
     sets: DataFrame, as_of: int, tolerance: int = 100, lookback: tuple[int, ...] = (31, 62, 92)
 ) -> DataFrame:

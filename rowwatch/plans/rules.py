@@ -220,8 +220,3 @@ TABLE_VERDICTS_SQL = _verdicts_sql(
     f"UNION ALL SELECT run_id, rule, table_name, status, observed FROM ({LINK_POPULATED_CHECK_SQL})"
 )
 
-
-def findings_without_detail(df: DataFrame) -> DataFrame:
-    """The findings' columns other than the free-text detail, for comparisons."""
-    return df.select("run_id", "rule", "table_name", "status", "observed")
-

@@ -23,6 +23,7 @@ def test_lifetime_quantile_ranks_within_one_percent(spark):
     folder = f"{data_dir()}/sf0.01"
     got = profiling.set_lifetime_quantiles(spark, folder).collect()
     con = duck_for(folder)
+    assert sorted((r.month, r.rows) for r in got) == sorted(con.execute(profiling.SET_LIFETIME_ROWS_SQL).fetchall())
     for row in got:
         lives = [v for (v,) in con.execute(
             "SELECT last_seen - first_seen FROM exp_rrset WHERE last_seen IS NOT NULL AND "
