@@ -365,3 +365,22 @@ def signature_times(signatures: dict[str, DataFrame]) -> DataFrame:
             for name, df in signatures.items()
         ]
     )
+
+
+def repeated_links(link: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
+    """Link rows recorded more than once for the same set and archived set.
+
+    ``(set_id, exp_set_id, copies, first_seen, last_seen)`` per repeated pair
+    (a NULL archived-set id is a value of its own); one grouped aggregate
+    whose partial step combines a hot pair before the shuffle.
+    """
+    seen = F.col(spec.link_seen_col)
+    return (
+        link.groupBy(spec.parent_col, spec.link_target_col)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
+        .where(F.col("copies") > 1)
+        .select(
+            F.col(spec.parent_col).alias("set_id"), F.col(spec.link_target_col).alias("exp_set_id"),
+            F.col("copies").cast("long"), F.col("first_seen").cast("long"), F.col("last_seen").cast("long"),
+        )
+    )

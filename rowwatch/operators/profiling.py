@@ -124,3 +124,22 @@ def per_zone_month(sets: DataFrame) -> DataFrame:
     return sets.groupBy("zone_id", utc_month("first_seen").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("added")
     )
+
+
+def stale_sightings(sets: DataFrame, as_of: int) -> DataFrame:
+    """``(id, zone_id, first_seen, last_seen, problem)`` for sightings that cannot be right.
+
+    ``seen_backwards``: the last sighting precedes the first;
+    ``first_seen_in_future`` / ``last_seen_in_future``: a sighting after the
+    audit time (a skewed crawler clock).  A set can have several problems.
+    """
+    first, last = F.col("first_seen"), F.col("last_seen")
+    problems = F.array(
+        F.when(last < first, F.lit("seen_backwards")),
+        F.when(first > F.lit(as_of), F.lit("first_seen_in_future")),
+        F.when(last > F.lit(as_of), F.lit("last_seen_in_future")),
+    )
+    return sets.where((last < first) | (first > F.lit(as_of)) | (last > F.lit(as_of))).select(
+        "id", "zone_id", "first_seen", "last_seen",
+        F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"),
+    )

@@ -266,3 +266,21 @@ def table_verdicts(findings: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame
     return fails.select(
         *finding(F.col("run_id"), VERDICT, F.col("_v"), status, n, text("failed checks: ", n))
     )
+
+
+def findings_trend(findings: DataFrame) -> DataFrame:
+    """Per rule and table over many runs: runs judged, FAIL and WARN counts and shares.
+
+    SKIP findings are counted as runs but neither failed nor warned.
+    """
+    status = F.col("status")
+    agg = findings.groupBy("rule", "table_name").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.count_if(status == F.lit(FAIL)).cast("long").alias("fails"),
+        F.count_if(status == F.lit(WARN)).cast("long").alias("warns"),
+    )
+    return agg.select(
+        "rule", "table_name", "runs", "fails", "warns",
+        (F.col("fails") / F.col("runs")).alias("fail_share"),
+        (F.col("warns") / F.col("runs")).alias("warn_share"),
+    )

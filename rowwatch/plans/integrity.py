@@ -268,3 +268,14 @@ SELECT 'rrsig' AS table_name, id, set_id, inception, expiration FROM rrsig WHERE
 UNION ALL
 SELECT 'exp_rrsig', id, set_id, inception, expiration FROM exp_rrsig WHERE expiration < inception
 """
+
+
+def repeated_link_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link rows repeated for the same set and archived set, with the number of copies."""
+    return I.repeated_links(SourceTables.parquet(spark, source_dir).table("rrset_exp_rel"))
+
+
+REPEATED_LINK_ROWS_SQL = """
+SELECT set_id, exp_set_id, count(*) AS copies, min(seen) AS first_seen, max(seen) AS last_seen
+FROM rrset_exp_rel GROUP BY set_id, exp_set_id HAVING count(*) > 1
+"""

@@ -257,3 +257,17 @@ SELECT date_trunc('month', {_ts('last_seen')})::DATE AS month, count(*) AS rows
 FROM exp_rrset WHERE last_seen IS NOT NULL GROUP BY 1
 """
 
+
+
+def stale_live_sets(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Live sets seen backwards in time or seen after the audit time."""
+    return prof.stale_sightings(rrset(spark, source_dir), as_of)
+
+
+STALE_LIVE_SETS_SQL = f"""
+SELECT id, zone_id, first_seen, last_seen, 'seen_backwards' AS problem FROM rrset WHERE last_seen < first_seen
+UNION ALL
+SELECT id, zone_id, first_seen, last_seen, 'first_seen_in_future' FROM rrset WHERE first_seen > {DEFAULT_AS_OF}
+UNION ALL
+SELECT id, zone_id, first_seen, last_seen, 'last_seen_in_future' FROM rrset WHERE last_seen > {DEFAULT_AS_OF}
+"""

@@ -220,3 +220,18 @@ TABLE_VERDICTS_SQL = _verdicts_sql(
     f"UNION ALL SELECT run_id, rule, table_name, status, observed FROM ({LINK_POPULATED_CHECK_SQL})"
 )
 
+
+
+def findings_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each count-based rule failed or warned over the whole ledger history."""
+    return R.findings_trend(rule_findings_history(spark, source_dir))
+
+
+FINDINGS_TREND_SQL = f"""
+SELECT rule, table_name, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'FAIL') AS fails,
+       count(*) FILTER (WHERE status = 'WARN') AS warns,
+       (count(*) FILTER (WHERE status = 'FAIL'))::DOUBLE / count(*) AS fail_share,
+       (count(*) FILTER (WHERE status = 'WARN'))::DOUBLE / count(*) AS warn_share
+FROM ({RULE_FINDINGS_HISTORY_SQL}) GROUP BY rule, table_name
+"""

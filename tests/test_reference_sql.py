@@ -64,6 +64,9 @@ CASES = [
     (integrity.signature_time_check, integrity.SIGNATURE_TIME_CHECK_SQL),
     (integrity.sets_without_zone, integrity.SETS_WITHOUT_ZONE_SQL),
     (integrity.misfiled_payload_rows, integrity.MISFILED_PAYLOAD_ROWS_SQL),
+    (integrity.repeated_link_rows, integrity.REPEATED_LINK_ROWS_SQL),
+    (profiling.stale_live_sets, profiling.STALE_LIVE_SETS_SQL),
+    (rules.findings_trend, rules.FINDINGS_TREND_SQL),
     (volume.zone_count_month_end, volume.ZONE_COUNT_MONTH_END_SQL),
     (volume.trailing_volume_baseline, volume.TRAILING_VOLUME_BASELINE_SQL),
     (volume.expected_volume_band, volume.EXPECTED_VOLUME_BAND_SQL),
