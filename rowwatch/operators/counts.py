@@ -33,19 +33,16 @@ def table_row_counts(tables: SourceTables) -> DataFrame:
         whole = [n for n in names if spec.source_of(n).column is None]
         split = [n for n in names if spec.source_of(n).column is not None]
         for name in whole:
-            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("n")))
+            parts.append(df.selectExpr(f"'{name}' AS table_name", "1 AS n"))
         if split:
             col = spec.source_of(split[0]).column
-            tag = F.create_map(*[x for n in split for x in (F.lit(spec.source_of(n).value), F.lit(n))])
+            values = ", ".join(f"'{spec.source_of(n).value}'" for n in split)
+            tags = ", ".join(f"'{spec.source_of(n).value}', '{n}'" for n in split)
             parts.append(
-                df.where(F.col(col).isin([spec.source_of(n).value for n in split])).select(
-                    tag[F.col(col)].alias("table_name"), F.lit(1).alias("n")
-                )
+                df.where(f"`{col}` IN ({values})").selectExpr(f"map({tags})[`{col}`] AS table_name", "1 AS n")
             )
-    spark = tables.spark
-    zeros = spark.range(1).select(
-        F.explode(F.array(*[F.lit(n) for n in spec.monitored])).alias("table_name"), F.lit(0).alias("n")
-    )
+    names = ", ".join(f"'{n}'" for n in spec.monitored)
+    zeros = tables.spark.range(1).selectExpr(f"explode(array({names})) AS table_name", "0 AS n")
     return (
         union_all([*parts, zeros])
         .groupBy("table_name")

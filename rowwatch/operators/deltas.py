@@ -15,31 +15,32 @@ from pyspark.sql import functions as F
 from rowwatch.spec import DNS_SPEC, AuditSpec
 
 
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
 def with_inserted(counts: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
     """Add ``inserted_rows`` to ``(run_id, table_name, current_rows, previous_rows)``.
 
     The live table of a pair sums the differences of both members of its
-    pair within the run, which is a window over at most two rows.
+    pair within the run, which is a window over at most two rows.  The
+    pair key is one SQL map expression, so building the plan makes a single
+    call into the JVM however many pairs the family has.
     """
-    live_of = F.create_map(*[x for a, l in spec.live_of.items() for x in (F.lit(a), F.lit(l))])
-    lives = [p.live for p in spec.pairs]
-    diff = F.col("current_rows") - F.col("previous_rows")
-    pair_key = F.coalesce(live_of[F.col("table_name")], F.col("table_name"))
+    pairs = ", ".join(f"'{a}', '{l}'" for a, l in spec.live_of.items())
+    lives = _sql_list(p.live for p in spec.pairs)
+    keyed = counts.select(
+        F.col("run_id").cast("long").alias("run_id"),
+        "table_name",
+        F.col("current_rows").cast("long").alias("current_rows"),
+        F.col("previous_rows").cast("long").alias("previous_rows"),
+        F.expr(f"coalesce(map({pairs})[table_name], table_name)").alias("_pair"),
+    )
     w = Window.partitionBy("run_id", "_pair")
-    return (
-        counts.withColumn("_pair", pair_key)
-        .withColumn("_diff", diff)
-        .withColumn(
-            "inserted_rows",
-            F.when(F.col("table_name").isin(lives), F.sum("_diff").over(w)).otherwise(F.col("_diff")),
-        )
-        .select(
-            F.col("run_id").cast("long"),
-            "table_name",
-            F.col("current_rows").cast("long"),
-            F.col("previous_rows").cast("long"),
-            F.col("inserted_rows").cast("long"),
-        )
+    diff = F.col("current_rows") - F.col("previous_rows")
+    return keyed.select(
+        "run_id", "table_name", "current_rows", "previous_rows",
+        F.when(F.expr(f"table_name IN ({lives})"), F.sum(diff).over(w)).otherwise(diff).alias("inserted_rows"),
     )
 
 
@@ -60,9 +61,6 @@ def run_inserts(deltas: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
     (or of every run in a history) are projections of one small aggregate.
     """
     return deltas.groupBy("run_id").agg(
-        *[
-            F.max(F.when(F.col("table_name") == F.lit(n), F.col("inserted_rows"))).alias(n)
-            for n in spec.monitored
-        ]
+        *[F.expr(f"max(CASE WHEN table_name = '{n}' THEN inserted_rows END) AS `{n}`") for n in spec.monitored]
     )
 
