@@ -11,6 +11,7 @@ parallel, without passing through the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -62,18 +63,24 @@ def land(
     readers: Mapping[str, Callable[[], DataFrame]],
     target: str,
     checks: Mapping[str, Callable[[], None]] | None = None,
+    parallel_jobs: int = 4,
 ) -> dict[str, str]:
     """Copy each table to ``{target}/{name}.parquet``; returns the landed paths.
 
     ``checks`` run first, for every table; any failure raises before a single
-    file is written.  A retry overwrites each landed table as a whole.
+    file is written.  The copies are independent Spark jobs, submitted from
+    up to ``parallel_jobs`` threads so small tables do not leave the cluster
+    idle while large ones run.  A retry overwrites each landed table whole.
     """
-    for name, check in (checks or {}).items():
+    for check in (checks or {}).values():
         check()
     frames = {name: read() for name, read in readers.items()}
-    paths = {}
-    for name, df in frames.items():
-        path = f"{target}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: f"{target}/{name}.parquet" for name in frames}
+
+    def copy(name: str) -> None:
+        frames[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for done in [pool.submit(copy, name) for name in frames]:
+            done.result()
     return paths

@@ -17,6 +17,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from rowwatch.functions.time import utc_date
 
@@ -71,5 +72,9 @@ def run_complete(
         .start()
     )
     query.awaitTermination()
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(sink)
+    schema = schema if schema is not None else aggregate.schema
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException:
+        # No batch has run yet (the source holds no files): the result is empty.
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -98,3 +98,10 @@ def test_table_stream_reads_a_single_file_table(spark):
     source = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     stream = table_stream(spark, source, "exp_rrset", DNS_SCHEMAS["exp_rrset"])
     assert stream.isStreaming
+
+
+def test_stream_over_an_empty_folder_is_empty(spark, scratch):
+    os.makedirs(f"{scratch}/src/rrset.parquet")
+    stream = spark.readStream.schema(DNS_SCHEMAS["rrset"]).parquet(f"{scratch}/src/rrset.parquet")
+    out = run_complete(spark, daily_additions(stream), f"{scratch}/out", f"{scratch}/ck")
+    assert out.count() == 0 and out.columns == ["day", "added"]
