@@ -30,7 +30,7 @@ from rowwatch.operators.deltas import run_inserts
 from rowwatch.operators.ledger import append_snapshot, delta_history, ensure_ledger, read_ledger
 from rowwatch.plans.common import DEFAULT_AS_OF, ledger_of, tables_of
 from rowwatch.session import lake_for
-from rowwatch.sources.reports import write_report
+from rowwatch.sources.reports import attempt_folder, write_report
 from rowwatch.sources.schemas import DELTAS_SCHEMA, FINDINGS_SCHEMA
 from rowwatch.sources.tables import SourceTables
 
@@ -47,8 +47,9 @@ def run_daily_audit(
     """Run the per-run audit against ``tables``, keeping its state under ``lake``.
 
     ``lake/ledger`` is the row-count ledger (created from ``seed_ledger`` on
-    first use); ``lake/reports/run_id=N/{deltas,findings}`` are the run's
-    reports.  Returns the findings as read back from the report.
+    first use); ``lake/reports/run_id=N/attempt=.../{deltas,findings}`` are
+    the run's reports, one folder per attempt.  Returns the findings as read
+    back from the report.
     """
     spec = tables.spec
     if scope not in ("all", "recent"):
@@ -56,7 +57,7 @@ def run_daily_audit(
     ledger_path = f"{lake}/ledger"
     ensure_ledger(spark, ledger_path, seed_ledger)
     run_id, previous = append_snapshot(spark, ledger_path, table_row_counts(tables), as_of, spec)
-    report = f"{lake}/reports/run_id={run_id}"
+    report = attempt_folder(f"{lake}/reports/run_id={run_id}")
     run = F.lit(run_id).cast("long")
 
     if previous is None:

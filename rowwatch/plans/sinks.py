@@ -23,7 +23,7 @@ def monitored_table_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns ``(table_name, rows_landed)`` for the 19 monitored tables, read
     from the landed copy; it equals the source's count row for row.
     """
-    target = f"{lake_for(spark, source_dir)}/landed"
+    target = f"{lake_for(spark, source_dir)}/landed/{uuid.uuid4().hex}"
 
     def reader(name):
         return lambda: read_parquet_table(spark, source_dir, name)

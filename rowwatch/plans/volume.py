@@ -16,7 +16,7 @@ from rowwatch.functions.time import date_of, lookback_months, month_bounds, pars
 from rowwatch.operators import volume as V
 from rowwatch.plans.common import DEFAULT_AS_OF, ledger_of, rrset
 from rowwatch.session import lake_for
-from rowwatch.sources.reports import write_report
+from rowwatch.sources.reports import attempt_folder, write_report
 from rowwatch.spec import DNS_SPEC
 
 
@@ -68,11 +68,11 @@ def monthly_volume_check(spark: SparkSession, source_dir: str, as_of: int = DEFA
 def monthly_audit(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """The monthly volume audit: forecast, actual count and status, written as a report.
 
-    The report for the month is overwritten on every run, so a retry leaves
-    one row; nothing is written to the ledger.  Returns the written row.
+    Each run writes the month's report into a new attempt folder; nothing is
+    written to the ledger.  Returns the written row.
     """
     day = date_of(as_of)
-    folder = f"{lake_for(spark, source_dir)}/reports/monthly/month={day:%Y-%m}"
+    folder = attempt_folder(f"{lake_for(spark, source_dir)}/reports/monthly/month={day:%Y-%m}")
     return write_report(spark, {"volume": _audit(spark, source_dir, as_of)}, folder)["volume"]
 
 

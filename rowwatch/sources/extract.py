@@ -70,7 +70,8 @@ def land(
     ``checks`` run first, for every table; any failure raises before a single
     file is written.  The copies are independent Spark jobs, submitted from
     up to ``parallel_jobs`` threads so small tables do not leave the cluster
-    idle while large ones run.  A retry overwrites each landed table whole.
+    idle while large ones run.  ``target`` must not hold the tables yet: a
+    landing never replaces files, so each extract run lands in a new folder.
     """
     for check in (checks or {}).values():
         check()
@@ -78,7 +79,7 @@ def land(
     paths = {name: f"{target}/{name}.parquet" for name in frames}
 
     def copy(name: str) -> None:
-        frames[name].write.mode("overwrite").parquet(paths[name])
+        frames[name].write.mode("errorifexists").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         for done in [pool.submit(copy, name) for name in frames]:

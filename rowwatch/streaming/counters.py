@@ -2,8 +2,8 @@
 
 A table's files are read as a stream; each micro-batch updates a small
 aggregate state kept in the checkpoint (one row per table, or one per day
-of first sighting), and the complete result is rewritten to the sink after
-every batch.  A restart resumes from the checkpoint: files already counted
+of first sighting), and the complete result is appended to the sink after
+every batch, tagged with the batch id.  A restart resumes from the checkpoint: files already counted
 are not read again, and files that arrived meanwhile are counted once.
 There is no watermark because no row may be dropped: a late row still
 belongs to its own day, and the state grows only with the number of days.
@@ -55,14 +55,17 @@ def daily_additions(stream: DataFrame, column: str = "first_seen") -> DataFrame:
 def run_complete(
     spark: SparkSession, aggregate: DataFrame, sink: str, checkpoint: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Run a streaming aggregate over everything available now, then return the sink.
+    """Run a streaming aggregate over everything available now, then return its current result.
 
-    Complete output mode rewrites the whole (small) result after each batch,
-    so a batch replayed after a failure rewrites the same rows.
+    Complete output mode emits the whole (small) result after each batch;
+    each emission is appended to the sink tagged with its batch id, and
+    nothing is ever deleted.  The current result is the newest batch's rows.
+    A batch replayed after a failure appends the very same rows again, so
+    identical rows are counted once.
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+        batch.withColumn("_batch", F.lit(epoch).cast("long")).coalesce(1).write.mode("append").parquet(sink)
 
     query = (
         aggregate.writeStream.outputMode("complete")
@@ -74,7 +77,9 @@ def run_complete(
     query.awaitTermination()
     schema = schema if schema is not None else aggregate.schema
     try:
-        return spark.read.schema(schema).parquet(sink)
+        stored = spark.read.parquet(sink)
+        newest = stored.select(F.max("_batch")).scalar()
+        return stored.where(F.col("_batch") == newest).select(*schema.names).distinct()
     except AnalysisException:
         # No batch has run yet (the source holds no files): the result is empty.
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from rowwatch.operators import ledger as L
@@ -72,5 +74,8 @@ def test_two_consecutive_daily_runs(spark, scratch):
     assert {r.run_id for r in again.collect()} == {2}
     ledger = L.read_ledger(spark, f"{lake}/ledger")
     assert ledger.where(F.col("run_id") == 2).count() == 19
-    deltas = spark.read.parquet(f"{lake}/reports/run_id=2/deltas")
-    assert deltas.count() == 19
+    # Each attempt at run 2 kept its own report; none replaced another.
+    attempts = sorted(glob.glob(f"{lake}/reports/run_id=2/attempt=*"))
+    assert len(attempts) == 2
+    for attempt in attempts:
+        assert spark.read.parquet(f"{attempt}/deltas").count() == 19
