@@ -143,3 +143,33 @@ def stale_sightings(sets: DataFrame, as_of: int) -> DataFrame:
         "id", "zone_id", "first_seen", "last_seen",
         F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"),
     )
+
+
+# Leading and trailing blanks, tabs, carriage returns and line feeds of a zone-list line.
+EDGE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+
+
+def normalized_zone_name(c: Column) -> Column:
+    """A zone name as the monitoring compares it: trimmed, lower-cased, ending in one dot."""
+    trimmed = F.lower(F.regexp_replace(c, EDGE_BLANKS, ""))
+    return F.when(trimmed.endswith("."), trimmed).otherwise(F.concat(trimmed, F.lit(".")))
+
+
+def zone_list_names(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """``(name, lines, monitored)``: the distinct names of a zone list, normalized.
+
+    Empty lines and comment lines (starting with ``#``) are dropped; ``lines``
+    is how many input lines give the name; ``monitored`` says whether the zone
+    table already holds it (names there normalized the same way).  The list
+    and the zone names are each reduced to distinct names before they meet.
+    """
+    trimmed = F.regexp_replace(F.col("value"), EDGE_BLANKS, "")
+    names = (
+        lines.where((trimmed != F.lit("")) & ~trimmed.startswith("#"))
+        .groupBy(normalized_zone_name(F.col("value")).alias("name"))
+        .agg(F.count(F.lit(1)).cast("long").alias("lines"))
+    )
+    known = zones.select(normalized_zone_name(F.col("zone_name")).alias("_known")).distinct()
+    return names.join(known, F.col("name") == F.col("_known"), "left").select(
+        "name", "lines", F.col("_known").isNotNull().alias("monitored")
+    )

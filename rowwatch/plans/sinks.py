@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowwatch.operators.counts import table_row_counts
-from rowwatch.operators.profiling import per_zone
+from rowwatch.operators.profiling import per_zone, zone_list_names
 from rowwatch.plans.common import DEFAULT_AS_OF, rrset
 from rowwatch.session import fresh_folder, lake_for
 from rowwatch.sources.extract import check_parquet, land
@@ -134,3 +134,25 @@ UNION ALL
 SELECT coalesce(max(id), 0) + 1, CAST({DEFAULT_AS_OF} AS BIGINT), CAST({DEFAULT_AS_OF} AS BIGINT)
 FROM run_stats
 """
+
+
+def normalized_zone_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone list's distinct normalized names, with copies, and whether each is monitored."""
+    return zone_list_names(
+        read_parquet_table(spark, source_dir, "zone_list_lines"), read_parquet_table(spark, source_dir, "dns_zone")
+    )
+
+
+def _normalized_sql(c: str) -> str:
+    trimmed = f"lower(regexp_replace({c}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'))"
+    return f"CASE WHEN {trimmed} LIKE '%.' THEN {trimmed} ELSE {trimmed} || '.' END"
+
+
+NORMALIZED_ZONE_LIST_SQL = f"""
+WITH lines AS (SELECT value FROM zone_list_lines
+               WHERE regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') != ''
+                 AND NOT starts_with(regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), '#')),
+     names AS (SELECT {_normalized_sql('value')} AS name, count(*) AS lines FROM lines GROUP BY 1),
+     known AS (SELECT DISTINCT {_normalized_sql('zone_name')} AS k FROM dns_zone)
+SELECT name, lines, k IS NOT NULL AS monitored FROM names LEFT JOIN known ON known.k = names.name
+"""
