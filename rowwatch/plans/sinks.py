@@ -40,6 +40,26 @@ def monitored_table_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed.select("table_name", F.col("row_count").alias("rows_landed"))
 
 
+def land_source_tables(
+    spark: SparkSession, tables: SourceTables, target: str, names: tuple[str, ...] = MONITORED_SOURCES
+) -> DataFrame:
+    """Land the named source tables of any source under ``target`` and count the landed copies.
+
+    Each table is first read with its declared schema and its columns are
+    resolved, so an unreadable table fails the job before anything is
+    written.  Returns ``(table_name, rows_landed)`` for the monitored tables.
+    """
+    def reader(name):
+        return lambda: tables.table(name)
+
+    def check(name):
+        return lambda: tables.table(name).schema
+
+    land({n: reader(n) for n in names}, target, {n: check(n) for n in names})
+    landed = table_row_counts(SourceTables.parquet(spark, target, tables.spec))
+    return landed.select("table_name", F.col("row_count").alias("rows_landed"))
+
+
 def queue_lines(lines: DataFrame, reason: int = 1) -> DataFrame:
     """Queue rows ``(name, mon_reason)`` from lines, exactly as given (no trimming or dedup)."""
     return lines.select(F.col("value").alias("name"), F.lit(reason).cast("int").alias("mon_reason"))

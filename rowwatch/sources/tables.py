@@ -9,7 +9,7 @@ type never depends on what a file happens to hold.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,25 +37,46 @@ class SourceTables:
         folder: str | None = None,
         spec: AuditSpec = DNS_SPEC,
         schemas: Mapping[str, StructType] = DNS_SCHEMAS,
+        reader: Callable[[str, StructType], DataFrame] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.spec = spec
         self.schemas = dict(schemas)
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._reader = reader
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, spec: AuditSpec = DNS_SPEC) -> SourceTables:
         """Tables stored as ``{folder}/{name}.parquet``."""
         return cls(spark, folder=folder, spec=spec)
 
+    @classmethod
+    def from_reader(
+        cls,
+        spark: SparkSession,
+        reader: Callable[[str, StructType], DataFrame],
+        spec: AuditSpec = DNS_SPEC,
+        schemas: Mapping[str, StructType] = DNS_SCHEMAS,
+    ) -> SourceTables:
+        """Tables read on first use by ``reader(name, declared_schema)``.
+
+        For a SQL database, pass a reader built on
+        :func:`rowwatch.sources.jdbc.read_table`, for example with the id
+        range of each table so it is read in parallel slices.
+        """
+        return cls(spark, spec=spec, schemas=schemas, reader=reader)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.folder is None:
+            if self._reader is not None:
+                self._frames[name] = self._reader(name, self.schemas[name])
+            elif self.folder is not None:
+                self._frames[name] = read_parquet_table(
+                    self.spark, self.folder, name, self.schemas.get(name)
+                )
+            else:
                 raise KeyError(f"no table {name!r}")
-            self._frames[name] = read_parquet_table(
-                self.spark, self.folder, name, self.schemas.get(name)
-            )
         return self._frames[name]
 
     def monitored(self, name: str) -> DataFrame:

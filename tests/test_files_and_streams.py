@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rowwatch.plans.sinks import append_to_queue, queue_lines
+from rowwatch.operators.counts import table_row_counts
+from rowwatch.plans.sinks import append_to_queue, land_source_tables, queue_lines
 from rowwatch.sources.extract import UnreadableTable, check_parquet, land
 from rowwatch.sources.files import export_quoted_csv, read_lines, read_quoted_csv, write_lines
 from rowwatch.sources.schemas import DNS_SCHEMAS
+from rowwatch.sources.tables import SourceTables
 from rowwatch.streaming.counters import daily_additions, run_complete, running_insert_count, table_stream
 
 
@@ -105,3 +107,22 @@ def test_stream_over_an_empty_folder_is_empty(spark, scratch):
     stream = spark.readStream.schema(DNS_SCHEMAS["rrset"]).parquet(f"{scratch}/src/rrset.parquet")
     out = run_complete(spark, daily_additions(stream), f"{scratch}/out", f"{scratch}/ck")
     assert out.count() == 0 and out.columns == ["day", "added"]
+
+
+def test_landing_from_any_reader(spark, scratch):
+
+    source = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    calls = []
+
+    def reader(name, schema):
+        # Stands in for a database reader: records which tables were asked for.
+        calls.append(name)
+        return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+
+    tables = SourceTables.from_reader(spark, reader)
+    got = {r.table_name: r.rows_landed for r in land_source_tables(spark, tables, f"{scratch}/landed").collect()}
+    want = {r.table_name: r.row_count for r in table_row_counts(SourceTables.parquet(spark, source)).collect()}
+    assert got == want and len(got) == 19
+    assert sorted(set(calls)) == sorted(
+        ["rrset", "exp_rrset", "rr_data", "exp_rr_data", "rrsig", "exp_rrsig",
+         "rrset_exp_rel", "run_stats", "crawl_stats", "dns_zone"])
