@@ -128,7 +128,7 @@ def daily_audit(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF
     )
 
 
-# ---- reference SQL ---------------------------------------------------------------------
+# ---- the same results in SQL -------------------------------------------------------------
 
 
 def _daily_audit_sql() -> str:

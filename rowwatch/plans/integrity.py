@@ -141,7 +141,7 @@ def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, se
     return both.join(F.broadcast(gate), F.col("_gate") == F.lit("PASS"), "left_semi")
 
 
-# ---- reference SQL ---------------------------------------------------------------------
+# ---- the same results in SQL -------------------------------------------------------------
 
 _ROUTE_SQL = (
     "CASE rr_type WHEN 48 THEN 'dnskey' WHEN 43 THEN 'ds' WHEN 52 THEN 'tlsa' "

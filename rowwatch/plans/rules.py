@@ -87,7 +87,7 @@ def rule_findings_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.count_rules(ins)
 
 
-# ---- reference SQL ------------------------------------------------------------------
+# ---- the same results in SQL -------------------------------------------------------------
 
 _CHILDREN = DNS_SPEC.children
 _WARN = ", ".join(f"'{t}'" for t in DNS_SPEC.warn_on_drop)

@@ -133,7 +133,7 @@ def run_marker_insert(
     return append_run_marker(spark, target, as_of, marker_id)
 
 
-# ---- reference SQL ---------------------------------------------------------------------
+# ---- the same results in SQL -------------------------------------------------------------
 
 
 def _landed_counts_sql() -> str:

@@ -104,7 +104,7 @@ def zone_volume_check(spark: SparkSession, source_dir: str, as_of: int = DEFAULT
     return V.zone_volume(rrset(spark, source_dir), as_of, DNS_SPEC.tolerance, DNS_SPEC.lookback_days)
 
 
-# ---- reference SQL -------------------------------------------------------------------
+# ---- the same results in SQL -------------------------------------------------------------
 
 _MONTH_OF = "date_trunc('month', make_timestamp(CAST({c} AS BIGINT) * 1000000))::DATE"
 

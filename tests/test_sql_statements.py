@@ -1,4 +1,4 @@
-"""Every plan with reference SQL returns exactly what DuckDB returns for that SQL.
+"""Every plan with an SQL statement of its result returns exactly what DuckDB returns for it.
 
 Findings are compared without their free-text ``detail``.  The plans run on
 the small extracts and on the ``odd`` extract, whose tables hold nulls,
