@@ -11,10 +11,10 @@
    the run's findings report.  Failures are findings; they never stop the
    job.
 
-The job's Spark work is four actions: one tiny ledger aggregate, the
-counting write, the delta write, and the findings write, in which the two
-integrity classifications are one shuffle each.  Only that one-row ledger
-aggregate ever reaches the driver.
+The job's Spark work is five actions: one tiny ledger aggregate, the
+counting write, the delta write, reading the run's one-row gate back, and
+the findings write, in which the two integrity classifications are one
+shuffle each.  Only those two one-row results ever reach the driver.
 """
 
 from __future__ import annotations
@@ -72,6 +72,10 @@ def run_daily_audit(
     deltas = write_report(spark, {"deltas": deltas.select(*DELTAS_SCHEMA.names)}, report)["deltas"]
 
     ins = run_inserts(deltas, spec)
+    # The gate is read from the tiny written deltas: when it is closed, the
+    # integrity inputs are emptied before planning and nothing is scanned.
+    got = ins.first()
+    gate_open = all(got[t] is not None and got[t] >= 0 for t in (spec.root.live, spec.root.archive))
     idle = R.idle_root(ins, spec)
     gate = R.integrity_gate(ins, spec)
     counted = R.count_rules(ins, spec)
@@ -83,28 +87,34 @@ def run_daily_audit(
             R.archive_lifetime(tables.monitored(spec.root.archive), as_of, run, idle, spec),
             linked,
             gate,
-            *_integrity(tables, ins, run, gate, scope),
+            *_integrity(tables, ins, run, gate, scope, gate_open),
             R.table_verdicts(counted.unionByName(linked), spec),
         ]
     )
     return write_report(spark, {"findings": findings.select(*FINDINGS_SCHEMA.names)}, report)["findings"]
 
 
-def _integrity(tables: SourceTables, ins: DataFrame, run, gate: DataFrame, scope: str) -> list[DataFrame]:
+def _integrity(
+    tables: SourceTables, ins: DataFrame, run, gate: DataFrame, scope: str, gate_open: bool
+) -> list[DataFrame]:
     """Live and archive classification findings, the archive side with its link finding.
 
-    A closed gate turns every finding into SKIP.  The 'recent' range comes
-    from the run's inserted rows and each root's largest id, as scalar
-    subqueries, so it is applied as a range filter on every input.
+    A closed gate turns every finding into SKIP, and its inputs are emptied
+    so the optimizer drops their scans.  The 'recent' range comes from the
+    run's inserted rows and each root's largest id, as scalar subqueries, so
+    it is applied as a range filter on every input.
     """
     spec = tables.spec
     out = []
     for archive, prefix in ((False, "live"), (True, "archive")):
-        side = tables.side(archive)
+        side = dict(tables.side(archive))
         name = spec.root.archive if archive else spec.root.live
         links = tables.monitored(spec.link) if archive else None
+        if not gate_open:
+            side = {k: v.where(F.lit(False)) for k, v in side.items()}
+            links = None if links is None else links.where(F.lit(False))
         bounds = None
-        if scope == "recent":
+        if scope == "recent" and gate_open:
             bounds = I.recent_bounds(side["root"], ins.select(name).scalar(), spec.id_col)
         classified = I.classify(side["root"], side["payload"], side["signatures"], links, bounds, spec)
         out.append(I.class_findings(I.class_counts(classified), run, gate, prefix, name, with_link=archive))

@@ -79,3 +79,16 @@ def test_two_consecutive_daily_runs(spark, scratch):
     assert len(attempts) == 2
     for attempt in attempts:
         assert spark.read.parquet(f"{attempt}/deltas").count() == 19
+
+
+def test_closed_gate_skips_integrity_without_scanning(spark, scratch):
+    lake = f"{scratch}/lake"
+    run_daily_audit(spark, write_extract(spark, f"{scratch}/a", 5), lake, 1566300000)
+    # The live table shrinks from 5 sets to 3: the gate closes.
+    second = run_daily_audit(spark, write_extract(spark, f"{scratch}/b", 3), lake, 1566324000).collect()
+    got = {(r.rule, r.table_name): (r.status, r.observed) for r in second}
+    assert got[("integrity_gate", "rrset")] == ("SKIP", -2)
+    for rule in ("live_signed", "live_unsigned", "live_missing_payload", "live_unknown_type"):
+        assert got[(rule, "rrset")] == ("SKIP", None)
+    assert got[("archive_linked", "exp_rrset")] == ("SKIP", None)
+    assert len(got) == 49
