@@ -130,11 +130,13 @@ def class_counts(classified: DataFrame) -> DataFrame:
 
 
 def _gated(counts: DataFrame, run_id: Column, gate: DataFrame) -> DataFrame:
-    g = counts.select(run_id.alias("run_id"), "*").join(
-        gate.select("run_id", F.col("status").alias("_gate")), "run_id", "left"
-    )
-    skip = (F.coalesce(F.col("_gate"), F.lit(SKIP)) != F.lit(PASS)) | (F.col("_in_scope") == 0)
-    return g.withColumn("_skip", skip)
+    """The one counts row with the run id and whether its findings are skipped.
+
+    The gate's status for the run is a scalar subquery, so no join is planned.
+    """
+    status = gate.where(F.col("run_id") == run_id).select(F.max("status")).scalar()
+    skip = (F.coalesce(status, F.lit(SKIP)) != F.lit(PASS)) | (F.col("_in_scope") == 0)
+    return counts.select(run_id.alias("run_id"), "*", skip.alias("_skip"))
 
 
 def _emit(g: DataFrame, rows: list[tuple[str, str, Column, Column, Column]]) -> DataFrame:

@@ -152,10 +152,10 @@ def count_rules(ins: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
 # ---- rules that scan a table ----------------------------------------------------
 
 
-def _gated_by_idle_root(agg: DataFrame, idle: DataFrame) -> DataFrame:
-    return agg.join(
-        idle.select("run_id", F.col("status").alias("_idle")), "run_id", "left"
-    )
+def _gated_by_idle_root(agg: DataFrame, idle: DataFrame, run_id: Column) -> DataFrame:
+    """``agg`` with the idle-root status of its run, read as a scalar subquery (no join)."""
+    status = idle.where(F.col("run_id") == run_id).select(F.max("status")).scalar()
+    return agg.select("*", status.alias("_idle"))
 
 
 def freshness(
@@ -170,8 +170,8 @@ def freshness(
     agg = root.where(in_range(last, lo, hi)).agg(F.count_if(first != last).alias("_n")).select(
         run_id.alias("run_id"), "_n"
     )
-    g = _gated_by_idle_root(agg, idle)
-    skip = F.col("_idle") == F.lit(FAIL)
+    g = _gated_by_idle_root(agg, idle, run_id)
+    skip = F.coalesce(F.col("_idle") == F.lit(FAIL), F.lit(False))
     n = F.when(skip, F.lit(None)).otherwise(F.col("_n"))
     status = (
         F.when(skip, F.lit(SKIP)).when(F.col("_n") == 0, F.lit(WARN)).otherwise(F.lit(PASS))
@@ -196,8 +196,8 @@ def archive_lifetime(
         F.count(F.lit(1)).alias("_total"),
         F.count_if((first == last) | first.isNull()).alias("_n"),
     ).select(run_id.alias("run_id"), "_total", "_n")
-    g = _gated_by_idle_root(agg, idle)
-    skip = F.col("_idle") == F.lit(FAIL)
+    g = _gated_by_idle_root(agg, idle, run_id)
+    skip = F.coalesce(F.col("_idle") == F.lit(FAIL), F.lit(False))
     n = F.when(skip, F.lit(None)).otherwise(F.col("_n"))
     status = F.when(skip, F.lit(SKIP)).when(F.col("_n") > 0, F.lit(WARN)).otherwise(F.lit(PASS))
     return g.select(

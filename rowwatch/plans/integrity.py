@@ -127,7 +127,7 @@ def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, se
     """
     run = RunInputs(spark, source_dir)
     tables = run.tables
-    gate = R.integrity_gate(run.ins).select(F.col("status").alias("_gate"))
+    gate_open = R.integrity_gate(run.ins).select(F.max(F.col("status") == F.lit("PASS"))).scalar()
     out = []
     for side, archive, name in (("live", False, "rrset"), ("archive", True, "exp_rrset")):
         ins = run.inserted(name)
@@ -137,8 +137,7 @@ def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, se
         classified = classify_side(tables, archive, "recent", ins)
         picked = classified.join(F.broadcast(drawn), F.col("id") == F.col("_drawn"), "left_semi")
         out.append(picked.select(F.lit(side).alias("side"), "id", "class", "linked"))
-    both = out[0].unionByName(out[1])
-    return both.join(F.broadcast(gate), F.col("_gate") == F.lit("PASS"), "left_semi")
+    return out[0].unionByName(out[1]).where(F.coalesce(gate_open, F.lit(False)))
 
 
 # ---- the same results in SQL -------------------------------------------------------------

@@ -80,3 +80,24 @@ def test_daily_audit_entry_runs_on_the_smallest_extract(spark):
     rows = daily.daily_audit(spark, f"{data_dir()}/sf0.001").collect()
     assert len(rows) == 49
     assert {r.status for r in rows} <= {"PASS", "FAIL", "WARN", "SKIP"}
+
+
+def all_plans():
+    from rowwatch.plans import sinks, streams
+    mods = (daily, integrity, ledger, profiling, rules, volume, sinks, streams)
+    return sorted(
+        {getattr(m, n) for m in mods for n in dir(m)
+         if callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
+         and not n.startswith("_") and getattr(getattr(m, n), "__code__", None) is not None
+         and getattr(m, n).__code__.co_varnames[:2] == ("spark", "source_dir")},
+        key=lambda f: f.__module__ + f.__name__,
+    )
+
+
+@pytest.mark.parametrize("plan", all_plans(), ids=lambda f: f.__name__)
+def test_no_pairwise_joins(spark, plan):
+    df = plan(spark, f"{data_dir()}/sf0.001")
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "ArrowEvalPython"):
+        assert marker not in text
