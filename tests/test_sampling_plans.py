@@ -53,3 +53,22 @@ def test_sampled_integrity_classes(spark, extract):
             assert (r["class"], r.linked) == (live[r.id], None)
         else:
             assert (r["class"], r.linked) == arch[r.id]
+
+
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+@pytest.mark.parametrize("archive", [False, True])
+def test_recent_scope_counts(spark, extract, archive):
+    folder = f"{data_dir()}/{extract}"
+    con = duck_for(folder)
+    table = "exp_rrset" if archive else "rrset"
+    ins, ids = recent_ranges(con)[table]
+    gate_open = min(v[0] for v in recent_ranges(con).values()) >= 0
+    classes = con.execute(integrity.ARCHIVE_CLASSES_SQL if archive else integrity.LIVE_CLASSES_SQL).fetchall()
+    want = {k: sum(1 for r in classes if r[0] in ids and r[2] == k) for k in
+            ("signed", "unsigned", "missing_payload", "unknown_type")}
+    check = integrity.archive_integrity_check if archive else integrity.live_integrity_check
+    got = {r.rule.split("_", 1)[1]: (r.status, r.observed) for r in check(spark, folder, scope="recent").collect()}
+    if not gate_open or not ids:
+        assert {v for v in got.values()} == {("SKIP", None)}
+    else:
+        assert {k: v[1] for k, v in got.items()} == want
