@@ -16,6 +16,7 @@ from rowwatch.operators import profiling as prof
 from rowwatch.operators import sketches
 from rowwatch.plans.common import DEFAULT_AS_OF, DEFAULT_MONTH, rrset
 from rowwatch.sources.tables import read_parquet_table
+from rowwatch.spec import DNS_SPEC
 
 
 def _ts(c: str) -> str:
@@ -134,9 +135,11 @@ FROM (SELECT count(*) AS n FROM rrset WHERE {_month_sql('first_seen', DEFAULT_MO
 
 
 def zone_average_check(
-    spark: SparkSession, source_dir: str, month: str = DEFAULT_MONTH, lo: int = 6, hi: int = 10
+    spark: SparkSession, source_dir: str, month: str = DEFAULT_MONTH, lo: int | None = None, hi: int | None = None
 ) -> DataFrame:
-    """PASS when the month's mean new live sets per zone lies in ``[lo, hi]``."""
+    """PASS when the month's mean new live sets per zone lies in ``[lo, hi]`` (the spec's range by default)."""
+    lo = DNS_SPEC.zone_average_range[0] if lo is None else lo
+    hi = DNS_SPEC.zone_average_range[1] if hi is None else hi
     return prof.zone_average_check(rrset(spark, source_dir), month, lo, hi)
 
 

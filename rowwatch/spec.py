@@ -12,7 +12,7 @@ the DNS/DNSSEC observation database.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,6 @@ class AuditSpec:
     tolerance: int = 100
     zone_average_range: tuple[int, int] = (6, 10)
     lookback_days: tuple[int, int, int] = (31, 62, 92)
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     # ---- derived name lists -------------------------------------------------
 

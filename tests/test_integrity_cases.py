@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rowwatch.operators import integrity as I
+from rowwatch.sources.tables import SourceTables
+from rowwatch.spec import AuditSpec, Pair, SourceOf
 
 PARENTS = [(1, 48), (2, 43), (3, 52), (5, 2), (6, 6), (7, 1)]
 PAYLOAD = [(1, "dnskey"), (1, "dnskey"), (2, "ds"), (5, "ds"), (6, "rr"), (7, "rr")]
@@ -92,3 +94,26 @@ def test_sample_is_repeatable_and_within_range(spark):
     assert a == b and len(a) == 2 and {r.id for r in a} <= {5, 8, 9, 10}
     assert I.sample_recent({"rrset": root}, {"rrset": 5}, n=10).count() == 4
     assert I.sample_recent({"rrset": root}, {"rrset": -1}, n=2).count() == 0
+
+
+def test_family_with_separate_payload_tables(spark):
+    """A made-up family whose payload kinds live in tables of their own."""
+    spec = AuditSpec(
+        root=Pair("node", "old_node"),
+        signatures=Pair("sig", "old_sig"),
+        payloads=(Pair("alpha", "old_alpha"), Pair("beta", "old_beta")),
+        link="node_link", runs="runs", stats=("s1",), zone="zones",
+        routes=((1, "alpha"), (2, "beta")),
+        sources=tuple((n, SourceOf(n)) for n in (
+            "node", "old_node", "sig", "old_sig", "alpha", "old_alpha", "beta", "old_beta",
+            "node_link", "runs", "s1", "zones")),
+    )
+    frames = {
+        "node": spark.createDataFrame([(1, 1), (2, 2), (3, 2), (4, 9)], "id long, rr_type int"),
+        "sig": spark.createDataFrame([(10, 1)], "id long, set_id long"),
+        "alpha": spark.createDataFrame([(20, 1), (21, 3)], "id long, set_id long"),
+        "beta": spark.createDataFrame([(30, 2)], "id long, set_id long"),
+    }
+    side = SourceTables(spark, frames=frames, spec=spec).side(archive=False)
+    got = {r.id: r["class"] for r in I.classify(side["root"], side["payload"], side["signatures"], spec=spec).collect()}
+    assert got == {1: "signed", 2: "unsigned", 3: "missing_payload", 4: "unknown_type"}
