@@ -195,6 +195,18 @@ def link_finding(counts: DataFrame, run_id: Column, gate: DataFrame, table_name:
     return _emit(_gated(counts, run_id, gate), [_link_row(table_name)])
 
 
+def recent_range(root: DataFrame, inserted: int | None, id_col: str = "id") -> tuple[int, int]:
+    """``(max(id) - inserted, max(id))`` as numbers, from one aggregate of the id column.
+
+    Literal bounds reach the Parquet scan of every input as pushed filters.
+    An empty root or an unknown insert count gives an empty range.
+    """
+    top = root.agg(F.max(id_col)).first()[0]
+    if top is None or inserted is None:
+        return 1, 0
+    return int(top) - int(inserted), int(top)
+
+
 def recent_bounds(root: DataFrame, inserted: Column | int, id_col: str = "id") -> tuple[Column, Column]:
     """``(max(id) - inserted, max(id))``: the ids of the rows a run inserted."""
     top = root.select(F.max(id_col)).scalar()
@@ -285,7 +297,7 @@ def signed_set_rows(
 
 def sample_recent(
     roots: dict[str, DataFrame],
-    inserted: dict[str, Column | int],
+    inserted: dict[str, Column | int | None],
     n: int = 1,
     seed: int = 0,
     id_col: str = "id",
@@ -300,10 +312,15 @@ def sample_recent(
     """
     parts = []
     for name, df in roots.items():
-        lo, hi = recent_bounds(df, inserted[name], id_col)
-        ins = F.lit(inserted[name]) if isinstance(inserted[name], int) else inserted[name]
+        value = inserted[name]
+        if value is None or isinstance(value, int):
+            lo, hi = recent_range(df, value, id_col)
+            keep = F.lit(value is not None and value >= 0)
+        else:
+            lo, hi = recent_bounds(df, value, id_col)
+            keep = value >= 0
         parts.append(
-            df.where(F.col(id_col).between(lo, hi) & (ins >= 0))
+            df.where(F.col(id_col).between(lo, hi) & keep)
             .select(F.lit(name).alias("table_name"), F.col(id_col).cast("long").alias("id"))
             .orderBy(F.xxhash64(F.lit(seed), F.col("id")), F.col("id"))
             .limit(n)

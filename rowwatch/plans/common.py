@@ -51,6 +51,7 @@ class RunInputs:
         self.deltas = with_inserted(self.previous, spec)
         self.ins = run_inserts(self.deltas, spec)
         self._run_id: int | None = None
+        self._ins_row = None
 
     @property
     def run_id(self) -> Column:
@@ -60,4 +61,12 @@ class RunInputs:
         return F.lit(self._run_id).cast("long")
 
     def inserted(self, table: str) -> Column:
+        """``ins(table)`` of the next run as a scalar subquery (stays lazy)."""
         return self.ins.select(table).scalar()
+
+    def inserted_rows(self, table: str) -> int | None:
+        """``ins(table)`` of the next run as a number, from the one-row per-run frame."""
+        if self._ins_row is None:
+            self._ins_row = self.ins.first()
+        value = None if self._ins_row is None else self._ins_row[table]
+        return None if value is None else int(value)

@@ -87,7 +87,7 @@ def run_daily_audit(
             R.archive_lifetime(tables.monitored(spec.root.archive), as_of, run, idle, spec),
             linked,
             gate,
-            *_integrity(tables, ins, run, gate, scope, gate_open),
+            *_integrity(tables, got, run, gate, scope, gate_open),
             R.table_verdicts(counted.unionByName(linked), spec),
         ]
     )
@@ -95,14 +95,14 @@ def run_daily_audit(
 
 
 def _integrity(
-    tables: SourceTables, ins: DataFrame, run, gate: DataFrame, scope: str, gate_open: bool
+    tables: SourceTables, ins_row, run, gate: DataFrame, scope: str, gate_open: bool
 ) -> list[DataFrame]:
     """Live and archive classification findings, the archive side with its link finding.
 
     A closed gate turns every finding into SKIP, and its inputs are emptied
     so the optimizer drops their scans.  The 'recent' range comes from the
-    run's inserted rows and each root's largest id, as scalar subqueries, so
-    it is applied as a range filter on every input.
+    run's inserted rows and each root's largest id as numbers, so it reaches
+    the scan of every input as a pushed range filter.
     """
     spec = tables.spec
     out = []
@@ -115,7 +115,7 @@ def _integrity(
             links = None if links is None else links.where(F.lit(False))
         bounds = None
         if scope == "recent" and gate_open:
-            bounds = I.recent_bounds(side["root"], ins.select(name).scalar(), spec.id_col)
+            bounds = I.recent_range(side["root"], ins_row[name], spec.id_col)
         classified = I.classify(side["root"], side["payload"], side["signatures"], links, bounds, spec)
         out.append(I.class_findings(I.class_counts(classified), run, gate, prefix, name, with_link=archive))
     return out

@@ -31,9 +31,10 @@ def classify_side(
     links = tables.monitored(spec.link) if (archive if with_links is None else with_links) else None
     bounds = None
     if scope == "recent":
-        if inserted is None:
-            raise ValueError("scope 'recent' needs the run's inserted rows")
-        bounds = I.recent_bounds(side["root"], inserted, spec.id_col)
+        if isinstance(inserted, int) or inserted is None:
+            bounds = I.recent_range(side["root"], inserted, spec.id_col)
+        else:
+            bounds = I.recent_bounds(side["root"], inserted, spec.id_col)
     elif scope != "all":
         raise ValueError(f"unknown scope {scope!r}")
     return I.classify(side["root"], side["payload"], side["signatures"], links, bounds, spec)
@@ -44,7 +45,8 @@ def _side_findings(
 ) -> tuple[DataFrame, RunInputs]:
     run = RunInputs(spark, source_dir, spec)
     root = spec.root.archive if archive else spec.root.live
-    classified = classify_side(run.tables, archive, scope, run.inserted(root))
+    inserted = run.inserted_rows(root) if scope == "recent" else None
+    classified = classify_side(run.tables, archive, scope, inserted)
     return I.class_counts(classified), run
 
 
@@ -65,7 +67,7 @@ def archive_link_check(spark: SparkSession, source_dir: str, scope: str = "all")
     run = RunInputs(spark, source_dir)
     tables = run.tables
     root = tables.monitored("exp_rrset")
-    bounds = I.recent_bounds(root, run.inserted("exp_rrset")) if scope == "recent" else None
+    bounds = I.recent_range(root, run.inserted_rows("exp_rrset")) if scope == "recent" else None
     # Only parent and link keys are needed: no payload or signature rows.
     empty = tables.side(True)
     classified = I.classify(
@@ -115,7 +117,7 @@ def recent_set_sample(spark: SparkSession, source_dir: str, n: int = 1, seed: in
     """Randomly drawn, repeatable ids among each root table's newest inserted ids."""
     run = RunInputs(spark, source_dir)
     roots = {"rrset": run.tables.monitored("rrset"), "exp_rrset": run.tables.monitored("exp_rrset")}
-    return I.sample_recent(roots, {k: run.inserted(k) for k in roots}, n, seed)
+    return I.sample_recent(roots, {k: run.inserted_rows(k) for k in roots}, n, seed)
 
 
 def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
@@ -130,7 +132,7 @@ def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, se
     gate_open = R.integrity_gate(run.ins).select(F.max(F.col("status") == F.lit("PASS"))).scalar()
     out = []
     for side, archive, name in (("live", False, "rrset"), ("archive", True, "exp_rrset")):
-        ins = run.inserted(name)
+        ins = run.inserted_rows(name)
         drawn = I.sample_recent({name: tables.monitored(name)}, {name: ins}, n, seed).select(
             F.col("id").alias("_drawn")
         )

@@ -92,3 +92,15 @@ def test_closed_gate_skips_integrity_without_scanning(spark, scratch):
         assert got[(rule, "rrset")] == ("SKIP", None)
     assert got[("archive_linked", "exp_rrset")] == ("SKIP", None)
     assert len(got) == 49
+
+
+def test_daily_audit_recent_scope(spark, scratch):
+    lake = f"{scratch}/lake"
+    run_daily_audit(spark, write_extract(spark, f"{scratch}/a", 3), lake, 1566300000, scope="recent")
+    second = run_daily_audit(spark, write_extract(spark, f"{scratch}/b", 5), lake, 1566324000, scope="recent")
+    got = {(r.rule, r.table_name): (r.status, r.observed) for r in second.collect()}
+    # ins(rrset) = 2 and the largest id is 5: sets 3, 4 and 5 are judged, all signed.
+    assert got[("live_signed", "rrset")] == ("PASS", 3)
+    assert got[("live_missing_payload", "rrset")] == ("PASS", 0)
+    # ins(exp_rrset) = 0: the archive scope is its newest id alone.
+    assert got[("archive_signed", "exp_rrset")] == ("PASS", 1)
