@@ -101,3 +101,11 @@ def test_no_pairwise_joins(spark, plan):
     text = df._jdf.queryExecution().executedPlan().toString()
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "ArrowEvalPython"):
         assert marker not in text
+
+
+def test_recent_scope_range_reaches_the_scans(spark):
+    df = integrity.live_integrity_check(spark, f"{data_dir()}/sf0.01", scope="recent")
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id," in text
+    assert "PushedFilters: [IsNotNull(set_id), GreaterThanOrEqual(set_id," in text
