@@ -123,16 +123,32 @@ def day_bounds(day: str | dt.date) -> tuple[int, int]:
     return start, start + DAY
 
 
-def lookback_months(as_of: int, days: tuple[int, ...] = (31, 62, 92)) -> list[dt.date]:
-    """The months holding the UTC date of ``as_of`` minus each day offset.
+def _months_before(first: dt.date, k: int) -> dt.date:
+    index = first.year * 12 + first.month - 1 - k
+    return dt.date(index // 12, index % 12 + 1, 1)
 
-    Offsets in days can skip or repeat a month: 2019-03-01 gives January,
-    December and November; 2019-10-01 gives August, July and July.
+
+def lookback_months(
+    as_of: int, days: tuple[int, ...] = (31, 62, 92), calendar: bool = False
+) -> list[dt.date]:
+    """The look-back months of the UTC date of ``as_of``.
+
+    By default, the months holding that date minus each day offset.  Offsets
+    in days can skip or repeat a month: 2019-03-01 gives January, December
+    and November; 2019-10-01 gives August, July and July.  With
+    ``calendar=True`` they are the calendar months just before it, as many as
+    there are offsets.
     """
     base = date_of(as_of)
+    if calendar:
+        return [_months_before(month_start(base), k + 1) for k in range(len(days))]
     return [month_start(base - dt.timedelta(days=d)) for d in days]
 
 
-def lookback_month_cols(audit_day: Column, days: tuple[int, ...] = (31, 62, 92)) -> list[Column]:
+def lookback_month_cols(
+    audit_day: Column, days: tuple[int, ...] = (31, 62, 92), calendar: bool = False
+) -> list[Column]:
     """Column form of :func:`lookback_months` for a DATE column."""
+    if calendar:
+        return [F.add_months(F.trunc(audit_day, "MM"), -(k + 1)) for k in range(len(days))]
     return [F.trunc(F.date_sub(audit_day, d), "MM") for d in days]

@@ -104,10 +104,14 @@ def links_in_month(link: DataFrame, month: str) -> DataFrame:
     )
 
 
+def lookup(df: DataFrame, column: str, value: Column | int | str) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` (an id, a run id, a table name ...)."""
+    return df.where(F.col(column) == (value if isinstance(value, Column) else F.lit(value)))
+
+
 def lookup_type(sets: DataFrame, set_id: Column | int) -> DataFrame:
     """The row with the given id, if any: ``(id, rr_type)``."""
-    sid = F.lit(set_id) if isinstance(set_id, int) else set_id
-    return sets.where(F.col("id") == sid).select("id", "rr_type")
+    return lookup(sets, "id", set_id).select("id", "rr_type")
 
 
 def added_per_month(sets: DataFrame, column: str = "first_seen") -> DataFrame:

@@ -60,12 +60,12 @@ def audit_days(spark: SparkSession, days: list[dt.date]) -> DataFrame:
 SLOTS = ("m0", "m1", "m2", "m3")
 
 
-def _slots(days: DataFrame, lookback: tuple[int, ...]) -> DataFrame:
+def _slots(days: DataFrame, lookback: tuple[int, ...], calendar: bool = False) -> DataFrame:
     """``(month, m1, m2, m3, slot, target)``: the audit month and each look-back month as rows.
 
     A month that two offsets land on appears in two slots, so it counts twice.
     """
-    cols = lookback_month_cols(F.col("audit_day"), lookback)
+    cols = lookback_month_cols(F.col("audit_day"), lookback, calendar)
     months = days.select(
         F.trunc("audit_day", "MM").alias("month"), *[c.alias(f"m{i + 1}") for i, c in enumerate(cols)]
     )
@@ -93,11 +93,11 @@ def _monthly(added: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _per_audit_month(
-    added: DataFrame, zones: DataFrame, days: DataFrame, lookback: tuple[int, ...]
+    added: DataFrame, zones: DataFrame, days: DataFrame, lookback: tuple[int, ...], calendar: bool = False
 ) -> DataFrame:
     """Per audit month: look-back sum, actual count and the zone counts ``z0..z3``."""
     slot = F.col("slot")
-    joined = _slots(days, lookback).join(
+    joined = _slots(days, lookback, calendar).join(
         F.broadcast(_monthly(added, zones)), F.col("target") == F.col("_target"), "left"
     )
     past = slot != F.lit("m0")
@@ -109,13 +109,13 @@ def _per_audit_month(
 
 
 def trailing_baseline(
-    added: DataFrame, days: DataFrame, lookback: tuple[int, ...] = (31, 62, 92)
+    added: DataFrame, days: DataFrame, lookback: tuple[int, ...] = (31, 62, 92), calendar: bool = False
 ) -> DataFrame:
     """``(month, m1, m2, m3, added_sum, avg_rows)`` per audit month; an empty month adds 0."""
     empty_zones = added.sparkSession.range(0).select(
         F.lit(None).cast("date").alias("month"), F.lit(None).cast("long").alias("zone_count")
     )
-    base = _per_audit_month(added, empty_zones, days, lookback)
+    base = _per_audit_month(added, empty_zones, days, lookback, calendar)
     return base.select(
         "month", "m1", "m2", "m3", "added_sum",
         truncated_div(F.col("added_sum"), F.lit(len(lookback))).cast("long").alias("avg_rows"),
@@ -150,9 +150,11 @@ def expected_band(
     days: DataFrame,
     tolerance: int = 100,
     lookback: tuple[int, ...] = (31, 62, 92),
+    calendar: bool = False,
 ) -> DataFrame:
     """``(month, avg_rows, avg_zones, rate, expected, lo, hi)`` per audit month."""
-    return _band(_per_audit_month(added, zones, days, lookback), tolerance, lookback).select(*BAND_COLUMNS)
+    base = _per_audit_month(added, zones, days, lookback, calendar)
+    return _band(base, tolerance, lookback).select(*BAND_COLUMNS)
 
 
 def volume_audit(
@@ -161,9 +163,14 @@ def volume_audit(
     days: DataFrame,
     tolerance: int = 100,
     lookback: tuple[int, ...] = (31, 62, 92),
+    calendar: bool = False,
 ) -> DataFrame:
-    """The band and the actual count of each audit month, and a status."""
-    band = _band(_per_audit_month(added, zones, days, lookback), tolerance, lookback)
+    """The band and the actual count of each audit month, and a status.
+
+    ``calendar=True`` looks back over the three calendar months before the
+    audit month instead of the months the day offsets land on.
+    """
+    band = _band(_per_audit_month(added, zones, days, lookback, calendar), tolerance, lookback)
     actual = F.col("actual")
     status = (
         F.when(F.col("lo").isNull() | F.col("hi").isNull(), F.lit(SKIP))
@@ -179,7 +186,11 @@ def monthly_added(sets: DataFrame) -> DataFrame:
 
 
 def zone_volume(
-    sets: DataFrame, as_of: int, tolerance: int = 100, lookback: tuple[int, ...] = (31, 62, 92)
+    sets: DataFrame,
+    as_of: int,
+    tolerance: int = 100,
+    lookback: tuple[int, ...] = (31, 62, 92),
+    calendar: bool = False,
 ) -> DataFrame:
     """Per zone: this month's new rows against the zone's own three-month average.
 
@@ -188,7 +199,7 @@ def zone_volume(
     One scan, filtered to the four months, and one grouped aggregate.
     """
     day = date_of(as_of)
-    past = lookback_months(as_of, lookback)
+    past = lookback_months(as_of, lookback, calendar)
     current = day.replace(day=1)
     month = utc_month("first_seen")
     ranges = [month_bounds(m) for m in {*past, current}]

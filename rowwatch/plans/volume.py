@@ -29,9 +29,9 @@ def _months_only(sets: DataFrame, months: list[dt.date]) -> DataFrame:
     return sets.where(cond)
 
 
-def _single_month_inputs(spark: SparkSession, source_dir: str, as_of: int):
+def _single_month_inputs(spark: SparkSession, source_dir: str, as_of: int, calendar: bool = False):
     day = date_of(as_of)
-    months = [*lookback_months(as_of, DNS_SPEC.lookback_days), day.replace(day=1)]
+    months = [*lookback_months(as_of, DNS_SPEC.lookback_days, calendar), day.replace(day=1)]
     added = V.monthly_added(_months_only(rrset(spark, source_dir), months))
     return added, V.audit_days(spark, [day])
 
@@ -41,31 +41,45 @@ def zone_count_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.zone_month_end(ledger_of(spark, source_dir), DNS_SPEC.zone)
 
 
-def trailing_volume_baseline(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def _calendar(lookback: str) -> bool:
+    if lookback not in ("days", "calendar"):
+        raise ValueError(f"lookback is 'days' or 'calendar', not {lookback!r}")
+    return lookback == "calendar"
+
+
+def trailing_volume_baseline(
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days"
+) -> DataFrame:
     """Truncated mean of new live sets over the three look-back months of ``as_of``."""
-    added, days = _single_month_inputs(spark, source_dir, as_of)
-    return V.trailing_baseline(added, days, DNS_SPEC.lookback_days).drop("month")
+    added, days = _single_month_inputs(spark, source_dir, as_of, _calendar(lookback))
+    return V.trailing_baseline(added, days, DNS_SPEC.lookback_days, _calendar(lookback)).drop("month")
 
 
-def expected_volume_band(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def expected_volume_band(
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days"
+) -> DataFrame:
     """Forecast band for the month of ``as_of`` from recent volume and ledger zone counts."""
-    added, days = _single_month_inputs(spark, source_dir, as_of)
+    added, days = _single_month_inputs(spark, source_dir, as_of, _calendar(lookback))
     zones = V.zone_month_end(ledger_of(spark, source_dir), DNS_SPEC.zone)
-    return V.expected_band(added, zones, days, DNS_SPEC.tolerance, DNS_SPEC.lookback_days)
+    return V.expected_band(added, zones, days, DNS_SPEC.tolerance, DNS_SPEC.lookback_days, _calendar(lookback))
 
 
-def _audit(spark: SparkSession, source_dir: str, as_of: int) -> DataFrame:
-    added, days = _single_month_inputs(spark, source_dir, as_of)
+def _audit(spark: SparkSession, source_dir: str, as_of: int, lookback: str = "days") -> DataFrame:
+    added, days = _single_month_inputs(spark, source_dir, as_of, _calendar(lookback))
     zones = V.zone_month_end(ledger_of(spark, source_dir), DNS_SPEC.zone)
-    return V.volume_audit(added, zones, days, DNS_SPEC.tolerance, DNS_SPEC.lookback_days)
+    return V.volume_audit(added, zones, days, DNS_SPEC.tolerance, DNS_SPEC.lookback_days, _calendar(lookback))
 
 
-def monthly_volume_check(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def monthly_volume_check(
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days"
+) -> DataFrame:
     """This month's new live sets against the forecast band."""
-    return _audit(spark, source_dir, as_of).select("month", "actual", "lo", "hi", "status")
+    return _audit(spark, source_dir, as_of, lookback).select("month", "actual", "lo", "hi", "status")
 
 
-def monthly_audit(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def monthly_audit(
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days"
+) -> DataFrame:
     """The monthly volume audit: forecast, actual count and status, written as a report.
 
     Each run writes the month's report into a new attempt folder; nothing is
@@ -73,7 +87,7 @@ def monthly_audit(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_
     """
     day = date_of(as_of)
     folder = attempt_folder(f"{lake_for(spark, source_dir)}/reports/monthly/month={day:%Y-%m}")
-    return write_report(spark, {"volume": _audit(spark, source_dir, as_of)}, folder)["volume"]
+    return write_report(spark, {"volume": _audit(spark, source_dir, as_of, lookback)}, folder)["volume"]
 
 
 # First and last month the replay covers by default.
@@ -82,7 +96,7 @@ HISTORY_END = "2019-08"
 
 
 def monthly_volume_history(
-    spark: SparkSession, source_dir: str, start: str = HISTORY_START, end: str = HISTORY_END
+    spark: SparkSession, source_dir: str, start: str = HISTORY_START, end: str = HISTORY_END, lookback: str = "days"
 ) -> DataFrame:
     """Replay the monthly audit for every month, each audited at 00:00 UTC on its 15th.
 
@@ -96,12 +110,18 @@ def monthly_volume_history(
         m = (m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1))
     added = V.monthly_added(rrset(spark, source_dir))
     zones = V.zone_month_end(ledger_of(spark, source_dir), DNS_SPEC.zone)
-    return V.volume_audit(added, zones, V.audit_days(spark, days), DNS_SPEC.tolerance, DNS_SPEC.lookback_days)
+    return V.volume_audit(
+        added, zones, V.audit_days(spark, days), DNS_SPEC.tolerance, DNS_SPEC.lookback_days, _calendar(lookback)
+    )
 
 
-def zone_volume_check(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def zone_volume_check(
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days"
+) -> DataFrame:
     """Each zone's new sets this month against its own three-month average."""
-    return V.zone_volume(rrset(spark, source_dir), as_of, DNS_SPEC.tolerance, DNS_SPEC.lookback_days)
+    return V.zone_volume(
+        rrset(spark, source_dir), as_of, DNS_SPEC.tolerance, DNS_SPEC.lookback_days, _calendar(lookback)
+    )
 
 
 # ---- the same results in SQL -------------------------------------------------------------

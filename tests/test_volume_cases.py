@@ -65,3 +65,20 @@ def test_repeated_month_counts_twice(spark):
     days = V.audit_days(spark, [dt.date(2019, 10, 1)])
     row = V.trailing_baseline(a, days).collect()[0]
     assert (row.added_sum, row.avg_rows) == (150, 50)
+
+
+def test_calendar_lookback_never_skips_or_repeats():
+    assert lookback_months(epoch_of(dt.date(2019, 3, 1)), calendar=True) == [
+        dt.date(2019, 2, 1), dt.date(2019, 1, 1), dt.date(2018, 12, 1)]
+    assert lookback_months(epoch_of(dt.date(2019, 10, 31)), calendar=True) == [
+        dt.date(2019, 9, 1), dt.date(2019, 8, 1), dt.date(2019, 7, 1)]
+
+
+def test_calendar_lookback_in_the_plan(spark):
+    a = spark.createDataFrame(
+        [(dt.date(2019, 9, 1), 90), (dt.date(2019, 8, 1), 30), (dt.date(2019, 7, 1), 60)], "month date, added long")
+    days = V.audit_days(spark, [dt.date(2019, 10, 1)])
+    by_days = V.trailing_baseline(a, days).collect()[0]
+    by_calendar = V.trailing_baseline(a, days, calendar=True).collect()[0]
+    assert (by_days.added_sum, by_days.m1, by_days.m3) == (150, dt.date(2019, 8, 1), dt.date(2019, 7, 1))
+    assert (by_calendar.added_sum, by_calendar.m1, by_calendar.m3) == (180, dt.date(2019, 9, 1), dt.date(2019, 7, 1))
