@@ -403,3 +403,22 @@ def repeated_links(link: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
             F.col("copies").cast("long"), F.col("first_seen").cast("long"), F.col("last_seen").cast("long"),
         )
     )
+
+
+def repeated_payload(payload_rows: dict[str, DataFrame], spec: AuditSpec = DNS_SPEC) -> DataFrame:
+    """Payload records stored more than once under one set with the same data (each copy a new id).
+
+    ``(table_name, set_id, rr_table, rdata, copies)``; NULL data is a value of
+    its own.  One grouped aggregate per table, whose partial step combines a
+    hot set before the shuffle.
+    """
+    return union_all(
+        [
+            df.groupBy(spec.parent_col, "rr_table", "rdata")
+            .agg(F.count(F.lit(1)).cast("long").alias("copies"))
+            .where(F.col("copies") > 1)
+            .select(F.lit(name).alias("table_name"), F.col(spec.parent_col).alias("set_id"),
+                    "rr_table", "rdata", "copies")
+            for name, df in payload_rows.items()
+        ]
+    )

@@ -280,3 +280,18 @@ REPEATED_LINK_ROWS_SQL = """
 SELECT set_id, exp_set_id, count(*) AS copies, min(seen) AS first_seen, max(seen) AS last_seen
 FROM rrset_exp_rel GROUP BY set_id, exp_set_id HAVING count(*) > 1
 """
+
+
+def payload_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload records repeated under one set with the same data, live and archived."""
+    tables = SourceTables.parquet(spark, source_dir)
+    return I.repeated_payload({"rr_data": tables.table("rr_data"), "exp_rr_data": tables.table("exp_rr_data")})
+
+
+PAYLOAD_DUPLICATES_SQL = """
+SELECT 'rr_data' AS table_name, set_id, rr_table, rdata, count(*) AS copies
+FROM rr_data GROUP BY set_id, rr_table, rdata HAVING count(*) > 1
+UNION ALL
+SELECT 'exp_rr_data', set_id, rr_table, rdata, count(*)
+FROM exp_rr_data GROUP BY set_id, rr_table, rdata HAVING count(*) > 1
+"""

@@ -68,6 +68,7 @@ CASES = [
     (profiling.stale_live_sets, profiling.STALE_LIVE_SETS_SQL),
     (rules.findings_trend, rules.FINDINGS_TREND_SQL),
     (sinks.normalized_zone_list, sinks.NORMALIZED_ZONE_LIST_SQL),
+    (integrity.payload_duplicates, integrity.PAYLOAD_DUPLICATES_SQL),
     (volume.zone_count_month_end, volume.ZONE_COUNT_MONTH_END_SQL),
     (volume.trailing_volume_baseline, volume.TRAILING_VOLUME_BASELINE_SQL),
     (volume.expected_volume_band, volume.EXPECTED_VOLUME_BAND_SQL),
