@@ -284,3 +284,21 @@ def findings_trend(findings: DataFrame) -> DataFrame:
         (F.col("fails") / F.col("runs")).alias("fail_share"),
         (F.col("warns") / F.col("runs")).alias("warn_share"),
     )
+
+
+def stats_coverage(stats_rows: DataFrame, spec: AuditSpec = DNS_SPEC, table_col: str = "stat_table") -> DataFrame:
+    """Per crawler run and zone seen in the statistics rows: which statistics tables got a row.
+
+    ``(run_id, zone_id, <one boolean per statistics table>, missing)``, with
+    ``missing`` the number of statistics tables without a row.  Only pairs
+    that occur are reported (no run-by-zone grid); one grouped aggregate
+    whose partial step combines a busy zone before the shuffle.
+    """
+    got = [F.bool_or(F.col(table_col) == F.lit(t)).alias(t) for t in spec.stats]
+    missing = sum((F.when(F.col(t), 0).otherwise(1) for t in spec.stats), F.lit(0))
+    return (
+        stats_rows.groupBy("run_id", spec.zone_col)
+        .agg(*got)
+        .select(F.col("run_id").cast("long"), F.col(spec.zone_col).cast("long").alias("zone_id"),
+                *spec.stats, missing.cast("long").alias("missing"))
+    )

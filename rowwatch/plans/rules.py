@@ -14,6 +14,7 @@ from rowwatch.operators.deltas import run_inserts
 from rowwatch.operators.ledger import delta_history
 from rowwatch.plans.common import DEFAULT_AS_OF, RunInputs, ledger_of
 from rowwatch.plans.ledger import DELTAS_SQL, LEDGER_DELTA_HISTORY_SQL
+from rowwatch.sources.tables import read_parquet_table
 from rowwatch.spec import DNS_SPEC
 
 
@@ -235,3 +236,21 @@ SELECT rule, table_name, count(*) AS runs,
        (count(*) FILTER (WHERE status = 'WARN'))::DOUBLE / count(*) AS warn_share
 FROM ({RULE_FINDINGS_HISTORY_SQL}) GROUP BY rule, table_name
 """
+
+
+def stats_coverage_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per crawler run and zone, which of the four statistics tables received a row."""
+    return R.stats_coverage(read_parquet_table(spark, source_dir, "crawl_stats"))
+
+
+STATS_COVERAGE_BY_ZONE_SQL = """
+SELECT run_id, zone_id,
+       bool_or(stat_table = 'zone_stats') AS zone_stats,
+       bool_or(stat_table = 'key_stats') AS key_stats,
+       bool_or(stat_table = 'nameserver_stats') AS nameserver_stats,
+       bool_or(stat_table = 'tlsa_stats') AS tlsa_stats,
+       4 - (CAST(bool_or(stat_table = 'zone_stats') AS INT) + CAST(bool_or(stat_table = 'key_stats') AS INT)
+          + CAST(bool_or(stat_table = 'nameserver_stats') AS INT) + CAST(bool_or(stat_table = 'tlsa_stats') AS INT))
+         AS missing
+FROM crawl_stats GROUP BY run_id, zone_id
+"""

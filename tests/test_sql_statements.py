@@ -69,6 +69,7 @@ CASES = [
     (rules.findings_trend, rules.FINDINGS_TREND_SQL),
     (sinks.normalized_zone_list, sinks.NORMALIZED_ZONE_LIST_SQL),
     (integrity.payload_duplicates, integrity.PAYLOAD_DUPLICATES_SQL),
+    (rules.stats_coverage_by_zone, rules.STATS_COVERAGE_BY_ZONE_SQL),
     (volume.zone_count_month_end, volume.ZONE_COUNT_MONTH_END_SQL),
     (volume.trailing_volume_baseline, volume.TRAILING_VOLUME_BASELINE_SQL),
     (volume.expected_volume_band, volume.EXPECTED_VOLUME_BAND_SQL),
