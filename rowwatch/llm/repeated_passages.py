@@ -89,7 +89,10 @@ def representatives(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple
     name, begin, low, high = recompress(hashes, first)
     trusted = (begin - low <= BEFORE) & (high - begin <= AFTER)
     rank = np.full(len(hashes) + 1, np.iinfo(np.uint64).max)
-    rank[begin[trusted]] = mix(name[trusted] ^ np.uint64(_BASE))
+    # Names scrambled for the choice; long symbols come first, as chance rarely repeats them.
+    length = np.diff(np.concatenate([begin, [len(hashes)]]))
+    short = (np.uint64(3) - np.minimum(length // 3, 3).astype(np.uint64)) << np.uint64(62)
+    rank[begin[trusted]] = ((mix(name ^ np.uint64(_BASE)) >> np.uint64(2)) | short)[trusted]
     # Smallest rank among the symbols that begin at words w + BEFORE .. w + window - AFTER.
     width = window - AFTER - BEFORE + 1
     least, span = rank, 1
