@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowwatch.llm.tables import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``; the component is its smallest node.
@@ -18,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
-        .checkpoint()
+        .transform(checkpointed)
     )
     before = None
     while True:
@@ -34,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
             .where("a <> b")
             .distinct()
-            .checkpoint()
+            .transform(checkpointed)
         )
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:

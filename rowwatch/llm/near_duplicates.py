@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rowwatch.llm.components import connected_components
 from rowwatch.llm.streams import whole_groups
+from rowwatch.llm.tables import checkpointed
 from rowwatch.llm.words import distinct, mix, shingles, word_slices
 
 BANDS = 24
@@ -197,12 +198,12 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     """
     estimate = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (2 * FUNCTIONS)) ** 0.5
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = documents.mapInArrow(_sign(width), SIGNED).checkpoint()
+    signed = documents.mapInArrow(_sign(width), SIGNED).transform(checkpointed)
     classes = (
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_high", "set_low")
         .agg(F.min("doc_id").alias("class_id"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     members = signed.select("doc_id", "n_shingles", "bands", "signature").join(
         classes.select(F.col("class_id").alias("doc_id")), "doc_id"

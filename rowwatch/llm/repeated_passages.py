@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowwatch.llm.tables import checkpointed
 from rowwatch.llm.words import _BASE, _INVERSE, _power_table, mix, word_slices
 
 ROUNDS = 5
@@ -205,9 +206,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = (
         keyed.join(firsts.where("first < last"), "key").where("doc_id > first").select("doc_id").distinct()
-    ).checkpoint()
+    ).transform(checkpointed)
 
-    symbols = texts.mapInArrow(_symbols(window), SYMBOLS).checkpoint()
+    symbols = texts.mapInArrow(_symbols(window), SYMBOLS).transform(checkpointed)
     shared = symbols.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     spans = (
         symbols.join(shared.select("name"), "name")
@@ -215,7 +216,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .agg(F.collect_list(F.struct("at", "n")).alias("spans"))
         .join(copies, "doc_id", "left_anti")
     )
-    windows = texts.join(spans, "doc_id").mapInArrow(_windows(window), WINDOWS).checkpoint()
+    windows = texts.join(spans, "doc_id").mapInArrow(_windows(window), WINDOWS).transform(checkpointed)
     earliest = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeats = (
         windows.join(earliest.where("first < last"), ["high", "low"])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowwatch.llm.differencing import difference, members
+from rowwatch.llm.tables import checkpointed
 
 BLOCK_GROUPS = 20_000
 BLOCKS_AT_ONCE = 1_000
@@ -60,14 +61,14 @@ def balanced_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("key"),
     )
-    groups = rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).checkpoint()
+    groups = rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).transform(checkpointed)
     total, count = groups.agg(F.sum("n"), F.count("*")).first()
     blocks = max(1, -(-count // BLOCK_GROUPS))
     placed = (
         groups.select("key", "bytes", F.expr(f"CAST(pmod(hash(key), {blocks}) AS INT)").alias("block"))
         .groupBy("block")
         .applyInPandas(_split_block(shards), "key long, block int, place int")
-        .checkpoint()
+        .transform(checkpointed)
     )
     sums = placed.join(groups, "key").groupBy("block", "place").agg(F.sum("bytes").alias("bytes"))
     into = sums.select("block", "place", F.col("block").alias("parent"), F.col("place").alias("into"), "bytes")
@@ -83,7 +84,7 @@ def balanced_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
         into = (
             into.join(merged, ["parent", "into"])
             .select("block", "place", F.col("_p").alias("parent"), F.col("_i").alias("into"), "bytes")
-            .checkpoint()
+            .transform(checkpointed)
         )
     shard_of = placed.join(into.select("block", "place", F.col("into").alias("shard")), ["block", "place"])
     chunks = max(1, -(-(total or 0) // (NUMBERED_ROWS * shards)))
@@ -91,7 +92,7 @@ def balanced_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
         rows.join(shard_of.select("key", "shard"), "key")
         .drop("key")
         .withColumn("chunk", F.expr(f"pmod(xxhash64(doc_id, text_crc32, size), {chunks})"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     # Rows are numbered within a chunk; earlier chunks of the shard come before it.
     before = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -67,16 +67,24 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """One 64-bit hash for each word, equal for equal bytes (``lower``: A-Z count as a-z)."""
+    def hashes(self, lower: bool = False, stems: tuple[int, ...] = ()) -> np.ndarray:
+        """One 64-bit hash for each word, equal for equal bytes (``lower``: A-Z count as a-z).
+
+        With ``stems``, one column for the word and one for its beginning of
+        each of these numbers of bytes.
+        """
         if not len(self.starts):
-            return np.zeros(0, np.uint64)
+            return np.zeros((0, 1 + len(stems)) if stems else 0, np.uint64)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         values = (_LOWER_VALUES if lower else _BYTE_VALUES)[self.data]
         values *= _power_table(_BASE, len(self.data))
         np.cumsum(values, out=sums[1:])
-        spans = sums[self.ends] - sums[self.starts]
-        return mix(spans * _power_table(_INVERSE, len(self.data))[self.starts])
+        back = _power_table(_INVERSE, len(self.data))[self.starts]
+        begin = sums[self.starts]
+        if not stems:
+            return mix((sums[self.ends] - begin) * back)
+        cuts = [self.ends, *(np.minimum(self.starts + n, self.ends) for n in stems)]
+        return np.stack([mix((sums[cut] - begin) * back) for cut in cuts], axis=1)
 
 
 def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS) -> Words:
