@@ -12,6 +12,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from unicodedata import normalize
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ def unspaced(text: str) -> list[str]:
     return _RUNS.findall(text) if _CONTROLS.search(text) else text.split()
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
@@ -51,7 +52,7 @@ class WordCounter:
         for rank, pair in enumerate(model["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks[vocabulary[a], vocabulary[b]] = (rank, vocabulary[a + b])
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = [vocabulary[x] for x in letters]
         self.final = [vocabulary[x + suffix] for x in letters]
         steps = [x["pattern"]["Regex"] for x in spec["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
@@ -114,8 +115,8 @@ class WordCounter:
             return sum(map(known.__getitem__, words))
         except KeyError:
             pass
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        if len(known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
+            self.known = known = dict(islice(known.items(), REMEMBERED_WORDS // 2))
         total = 0
         for word in words:
             count = known.get(word)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowwatch.llm.byte_pairs import REMEMBERED_LENGTH, REMEMBERED_WORDS, unspaced
+from rowwatch.llm.byte_pairs import REMEMBERED_LENGTH, REMEMBERED_WORDS, byte_letters, unspaced
 from rowwatch.llm.differencing import difference, members
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20  # tokens packed together
+_SPELLED = dict(enumerate(byte_letters()))
 
 Piece = tuple[int, int, int]  # document of the block, first token, number of tokens
 
@@ -68,29 +71,41 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.marks = {x: self.tokenizer.token_to_id(x + "</w>").to_bytes(4, "little") for x in ",."}
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, found in zip(words, encoded, strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of a word of letters alone, which is one piece to the model; None for any other word."""
+        word = word.lower() if word.isascii() else "".join(c.lower() for c in normalize("NFC", word))
+        if not word.isalpha():
+            return None
+        found = self.known.get(word)
+        if found is None:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+            found = b"".join(x.id.to_bytes(4, "little") for x in self.model.tokenize(spelled))
+            self.known[word] = found
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  No token spans white space, so a text's ids are its words' ids in order."""
+        if len(self.known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         split = [unspaced(x) for x in texts]
         new = {w for words in split for w in words if w not in known}
-        # A word of plain letters before a full stop or comma has the ids of both parts.
-        parted = {w: w[:-1].lower() for w in new if w[-1] in ",." and w.isascii() and w[:-1].isalpha()}
-        whole = {w: w.lower() for w in new if w.isascii() and w.isalpha()}
-        need = (new - parted.keys() - whole.keys()) | {*parted.values(), *whole.values(), ",", "."}
-        self._learn([w for w in need if w not in known])
-        for word, core in parted.items():
-            known[word] = known[core] + known[word[-1]]
-        for word, core in whole.items():
-            known[word] = known[core]
+        others = []
+        for word in new:
+            ids = self._letters(word)
+            if ids is None and word[-1] in ",.":
+                ids = self._letters(word[:-1])
+                ids = ids and ids + self.marks[word[-1]]
+            if ids is None:
+                others.append(word)
+            else:
+                known[word] = ids
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, "<u4").tobytes()
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:

@@ -224,7 +224,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("starts"))
     )
-    marks = repeats.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full")
+    marks = repeats.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full").transform(checkpointed)
     marked = documents.join(marks.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return marked.mapInArrow(_without(window), f"{fields}, kept_text string, n_words long, n_removed long")

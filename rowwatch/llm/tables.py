@@ -7,7 +7,20 @@ from pyspark.sql import DataFrame
 from rowwatch.session import shared_dir
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows`` written once and read back from ``spark.checkpoint.dir``; a lost executor takes nothing with it."""
+    """``rows`` written once and read back from ``spark.checkpoint.dir``; a lost executor takes nothing with it.
+
+    The shuffle files behind a finished table are of no further use and go at
+    once, which keeps a job's disk need to that of its largest step.
+    """
+    conf = rows.sparkSession.conf
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    before = conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        return rows.checkpoint()
+    finally:
+        conf.set(_CLEAN_UP, before)
