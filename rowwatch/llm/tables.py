@@ -21,6 +21,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     before = conf.get(_CLEAN_UP, "false")
     conf.set(_CLEAN_UP, "true")
     try:
-        return rows.checkpoint()
+        return rows.select("*").checkpoint()  # a new query, as the setting counts from its creation
     finally:
         conf.set(_CLEAN_UP, before)
