@@ -2,11 +2,13 @@
 
     spark-submit rowwatch/cli.py daily  /data/dns-extract --as-of 1566324000 --out /reports/daily.json
     spark-submit rowwatch/cli.py run integrity_violations /data/dns-extract --out /reports/violations
+    spark-submit rowwatch/cli.py run set_lookup /data/dns-extract --set set_id=59753 --show 20
 
 ``daily`` and ``monthly`` run the two scheduled audits; ``run`` runs any plan
-by its name (``list`` prints them).  Results are written to ``--out`` as
-Parquet, or as JSON lines when the path ends in ``.json``, or shown when no
-path is given.  The session comes from spark-submit's configuration; written
+by its name (``list`` prints them), with its parameters given by ``--set``.  The
+scheduled audits run for the present unless ``--as-of`` names an instant.
+Results are written whole to ``--out``, as a folder of Parquet files, or of JSON
+lines when the path ends in ``.json``; ``--show N`` prints N rows as a preview.  The session comes from spark-submit's configuration; written
 tables go under ``spark.checkpoint.dir`` or ``rowwatch.lake.dir``.
 """
 
@@ -19,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowwatch.functions.time import audit_clock
 from rowwatch.plans import daily, integrity, ledger, profiling, rules, sinks, streams, volume
 
 _MODULES = (daily, integrity, ledger, profiling, rules, sinks, streams, volume)
@@ -35,13 +38,18 @@ def plans() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def _write(df: DataFrame, out: str | None) -> None:
-    if out is None:
-        df.show(50, truncate=False)
-    elif out.endswith(".json"):
-        df.coalesce(1).write.mode("errorifexists").json(out)
-    else:
-        df.write.mode("errorifexists").parquet(out)
+def _write(df: DataFrame, out: str | None, show: int | None) -> None:
+    if out is not None:
+        writer = df.write.mode("errorifexists")
+        (writer.json if out.endswith(".json") else writer.parquet)(out)
+    if show is not None:
+        df.show(show, truncate=False)
+
+
+def _parameter(text: str) -> tuple[str, int | str]:
+    """``name=value``; a whole number becomes one."""
+    name, _, value = text.partition("=")
+    return name, int(value) if value.lstrip("-").isdigit() else value
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -51,29 +59,36 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     for command in ("daily", "monthly"):
         p = sub.add_parser(command, help=f"run the {command} audit")
         p.add_argument("source_dir")
-        p.add_argument("--as-of", type=int, help="audit instant, epoch seconds (default: the plan's)")
+        p.add_argument("--as-of", type=int, help="audit instant, epoch seconds (default: now)")
         p.add_argument("--out")
+        p.add_argument("--show", type=int, metavar="N")
     p = sub.add_parser("run", help="run one plan by name")
     p.add_argument("plan")
     p.add_argument("source_dir")
-    p.add_argument("--as-of", type=int)
+    p.add_argument("--as-of", type=int, help="audit instant, epoch seconds (default: the plan's)")
+    p.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     p.add_argument("--out")
+    p.add_argument("--show", type=int, metavar="N")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(plans()))
         return 0
+    if args.out is None and args.show is None:
+        parser.error("give --out for the whole result, --show N for a preview, or both")
     session = spark if spark is not None else SparkSession.builder.appName("rowwatch").getOrCreate()
     name = {"daily": "daily_audit", "monthly": "monthly_audit"}.get(args.command, getattr(args, "plan", None))
     fn = plans().get(name)
     if fn is None:
         parser.error(f"unknown plan {name!r}; see 'list'")
-    kwargs = {}
+    kwargs = dict(getattr(args, "set", []))
     if args.as_of is not None:
-        if "as_of" not in inspect.signature(fn).parameters:
-            parser.error(f"plan {name!r} takes no --as-of")
         kwargs["as_of"] = args.as_of
-    _write(fn(session, args.source_dir, **kwargs), args.out)
+    elif args.command != "run":
+        kwargs["as_of"] = audit_clock()
+    if unknown := kwargs.keys() - inspect.signature(fn).parameters.keys():
+        parser.error(f"plan {name!r} takes no {', '.join(sorted(unknown))}")
+    _write(fn(session, args.source_dir, **kwargs), args.out, args.show)
     return 0
 
 

@@ -266,6 +266,35 @@ def live_archive_overlap(live: DataFrame, archive: DataFrame, spec: AuditSpec =
     )
 
 
+def expiring_signatures(sets: DataFrame, signatures: DataFrame, as_of: int, days: int) -> DataFrame:
+    """``(zone_id, signer_name, expiring, sets, next_expiration)`` for signatures about to expire.
+
+    Counts signatures whose expiration lies after ``as_of`` and at most ``days``
+    later.  A signer's letters A-Z are lower case and its name ends in a dot.
+    A signature without a set, or a set without a zone, counts under no zone.
+    """
+    lower = F.translate("signer_name", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    soon = signatures.where((F.col("expiration") > as_of) & (F.col("expiration") <= as_of + days * 86400)).select(
+        "set_id", F.when(lower.endswith("."), lower).otherwise(F.concat(lower, F.lit("."))).alias("signer_name"), "expiration"
+    )
+    zones = sets.select(F.col("id").alias("set_id"), "zone_id")
+    return soon.join(zones, "set_id", "left").groupBy("zone_id", "signer_name").agg(
+        F.count(F.lit(1)).alias("expiring"),
+        F.count_distinct("set_id").alias("sets"),
+        F.min("expiration").alias("next_expiration"),
+    )
+
+
+def newest_signed_set(
+    root: DataFrame, payload: DataFrame, signatures: DataFrame, spec: AuditSpec = DNS_SPEC
+) -> int:
+    """The largest id of a parent with both routed payload and a signature; -1 when there is none."""
+    parents = root.select(F.col(spec.id_col).alias("id"), route(spec.type_col, spec).alias("payload"))
+    served = parents.join(payload.select(F.col("set_id").alias("id"), "payload"), ["id", "payload"], "left_semi")
+    signed = served.join(signatures.select(F.col(spec.parent_col).alias("id")), "id", "left_semi")
+    return signed.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
+
+
 def signed_set_rows(
     root: DataFrame,
     payload: DataFrame,

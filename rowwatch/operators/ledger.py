@@ -156,18 +156,26 @@ def delta_history(ledger: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger stored at ``path``."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_SCHEMA.names)
+    """The ledger stored at ``path``; of a run that was counted again, only the newest counts."""
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    newest = rows.groupBy("run_id", "table_name", "snapshot_ts").agg(F.max(F.struct("id", "no_of_rows")).alias("_n"))
+    return newest.select("run_id", "table_name", "snapshot_ts", "_n.id", "_n.no_of_rows").select(*LEDGER_SCHEMA.names)
 
 
 def ensure_ledger(spark: SparkSession, path: str, seed: DataFrame | None = None) -> DataFrame:
-    """Create the ledger at ``path`` if it is absent, importing ``seed`` rows."""
+    """Create the ledger at ``path`` if it is absent, importing ``seed`` rows.
+
+    A folder without a row is what a stopped creation leaves, so the seed is
+    imported into it.
+    """
     try:
-        return read_ledger(spark, path)
+        ledger = read_ledger(spark, path)
+        if seed is None or not ledger.isEmpty():
+            return ledger
     except AnalysisException:
         pass
     rows = seed if seed is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-    rows.select(*LEDGER_SCHEMA.names).coalesce(1).write.mode("errorifexists").parquet(path)
+    rows.select(*LEDGER_SCHEMA.names).coalesce(1).write.mode("append").parquet(path)
     return read_ledger(spark, path)
 
 
@@ -175,9 +183,8 @@ def resolve_run(ledger: DataFrame, as_of: int) -> tuple[int, int, bool, int | No
     """``(run_id, first_id, recorded, previous_run)`` for a snapshot taken at ``as_of``.
 
     When the newest run's rows all carry ``as_of`` as their snapshot time, this
-    is a retry of that run: it keeps the run id and its rows are already
-    recorded (a run is committed whole).  Otherwise the run id is the largest
-    plus 1.  ``previous_run`` is the run below it (None when there is none).
+    is a retry of that run, which keeps its run id.  Otherwise the run id is
+    the largest plus 1.  ``previous_run`` is the run below it (None when there is none).
     One aggregate of the ledger answers all of it, except the run below a
     retried run, which takes a second.
     """
@@ -191,7 +198,7 @@ def resolve_run(ledger: DataFrame, as_of: int) -> tuple[int, int, bool, int | No
     newest = int(top["hi"]["run_id"])
     if top["hi"]["snapshot_ts"] == as_of and -top["lo"]["neg"] == as_of:
         below = ledger.where(F.col("run_id") < F.lit(newest)).agg(F.max("run_id")).first()[0]
-        return newest, 0, True, None if below is None else int(below)
+        return newest, int(top["max_id"] or 0) + 1, True, None if below is None else int(below)
     return newest + 1, int(top["max_id"] or 0) + 1, False, newest
 
 
@@ -205,14 +212,12 @@ def append_snapshot(
     """Append one ledger row per monitored table for the run taken at ``as_of``.
 
     ``counts`` has ``(table_name, row_count)``; the counting runs inside the
-    one write job.  A retry of a run whose rows were committed appends
-    nothing and reuses its run id.  Returns ``(run_id, previous_run)``, where
+    one write job.  A retry of the newest run counts again under its
+    run id, and its new rows take the place of the old ones.  Returns ``(run_id, previous_run)``, where
     ``previous_run`` is None on the first run.
     """
     ledger = read_ledger(spark, path)
-    run_id, first_id, recorded, previous = resolve_run(ledger, as_of)
-    if recorded:
-        return run_id, previous
+    run_id, first_id, _, previous = resolve_run(ledger, as_of)
     rows = counts.select(
         (F.lit(first_id - 1) + F.array_position(_names(spec), F.col("table_name"))).alias("id"),
         F.lit(run_id).cast("long").alias("run_id"),

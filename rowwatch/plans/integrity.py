@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowwatch.operators import integrity as I
 from rowwatch.operators import rules as R
-from rowwatch.plans.common import RunInputs
+from rowwatch.plans.common import DEFAULT_AS_OF, RunInputs
 from rowwatch.plans.rules import INTEGRITY_GATE_SQL
 from rowwatch.sources.tables import SourceTables
 from rowwatch.spec import DNS_SPEC, AuditSpec
@@ -46,7 +46,7 @@ def _side_findings(
     run = RunInputs(spark, source_dir, spec)
     root = spec.root.archive if archive else spec.root.live
     inserted = run.inserted_rows(root) if scope == "recent" else None
-    classified = classify_side(run.tables, archive, scope, inserted)
+    classified = classify_side(run.tables, archive, scope, inserted, with_links=False)
     return I.class_counts(classified), run
 
 
@@ -102,15 +102,34 @@ def live_archive_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.live_archive_overlap(tables.table("rrset"), tables.table("exp_rrset"))
 
 
+def signature_expiry_horizon(
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Live signatures that expire within ``days`` after ``as_of``, per zone and signer."""
+    tables = SourceTables.parquet(spark, source_dir)
+    return I.expiring_signatures(tables.table("rrset"), tables.table("rrsig"), as_of, days)
+
+
+SIGNATURE_EXPIRY_HORIZON_SQL = f"""
+SELECT r.zone_id, CASE WHEN lower(s.signer_name) LIKE '%.' THEN lower(s.signer_name)
+                       ELSE lower(s.signer_name) || '.' END AS signer_name,
+       count(*) AS expiring, count(DISTINCT s.set_id) AS sets, min(s.expiration) AS next_expiration
+FROM rrsig s LEFT JOIN rrset r ON r.id = s.set_id
+WHERE s.expiration > {DEFAULT_AS_OF} AND s.expiration <= {DEFAULT_AS_OF} + 7 * 86400
+GROUP BY 1, 2
+"""
+
+
 def signed_set_rows(spark: SparkSession, source_dir: str, set_id: int | None = None) -> DataFrame:
     """The join of one live set with its routed payload rows and its signatures.
 
-    By default the set is the newest one that has a signature.
+    By default the set is the newest one that has both.
     """
     tables = SourceTables.parquet(spark, source_dir)
     side = tables.side(False)
-    sid = set_id if set_id is not None else side["signatures"].select(F.max("set_id")).scalar()
-    return I.signed_set_rows(side["root"], side["payload"], side["signatures"], sid)
+    if set_id is None:
+        set_id = I.newest_signed_set(side["root"], side["payload"], side["signatures"])
+    return I.signed_set_rows(side["root"], side["payload"], side["signatures"], set_id)
 
 
 def recent_set_sample(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
@@ -123,9 +142,8 @@ def recent_set_sample(spark: SparkSession, source_dir: str, n: int = 1, seed: in
 def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
     """Spot-check drawn recent parents on both sides and classify each.
 
-    The drawn ids (at most ``n`` per side) are broadcast; each side is
-    classified over its recent range only, so children outside it are
-    skipped at the scan.
+    The drawn ids, at most ``n`` per side, filter every input at its scan, so
+    nothing else is classified.
     """
     run = RunInputs(spark, source_dir)
     tables = run.tables
@@ -133,11 +151,15 @@ def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, se
     out = []
     for side, archive, name in (("live", False, "rrset"), ("archive", True, "exp_rrset")):
         ins = run.inserted_rows(name)
-        drawn = I.sample_recent({name: tables.monitored(name)}, {name: ins}, n, seed).select(
-            F.col("id").alias("_drawn")
+        drawn = [r["id"] for r in I.sample_recent({name: tables.monitored(name)}, {name: ins}, n, seed).collect()]
+        parts = tables.side(archive)
+        picked = I.classify(
+            parts["root"].where(F.col("id").isin(drawn)),
+            parts["payload"].where(F.col("set_id").isin(drawn)),
+            parts["signatures"].where(F.col("set_id").isin(drawn)),
+            tables.monitored("rrset_exp_rel").where(F.col("exp_set_id").isin(drawn)) if archive else None,
+            None,
         )
-        classified = classify_side(tables, archive, "recent", ins)
-        picked = classified.join(F.broadcast(drawn), F.col("id") == F.col("_drawn"), "left_semi")
         out.append(picked.select(F.lit(side).alias("side"), "id", "class", "linked"))
     return out[0].unionByName(out[1]).where(F.coalesce(gate_open, F.lit(False)))
 
@@ -221,7 +243,9 @@ SIGNED_SET_ROWS_SQL = f"""
 SELECT p.id, p.rr_type FROM rrset p
 JOIN rr_data c ON c.set_id = p.id AND c.rr_table = {_ROUTE_SQL.replace('rr_type', 'p.rr_type')}
 JOIN rrsig s ON s.set_id = c.set_id
-WHERE p.id = (SELECT max(set_id) FROM rrsig)
+WHERE p.id = (SELECT max(q.id) FROM rrset q
+              JOIN rr_data d ON d.set_id = q.id AND d.rr_table = {_ROUTE_SQL.replace('rr_type', 'q.rr_type')}
+              WHERE q.id IN (SELECT set_id FROM rrsig))
 """
 
 

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rowwatch.operators.counts import table_row_counts
 from rowwatch.operators.profiling import per_zone, zone_list_names
@@ -102,12 +103,15 @@ def append_run_marker(
     """Append a run marker ``(id, as_of, as_of)`` to the run table at ``runs_path``.
 
     The id defaults to one more than the largest.  Nothing is appended when a
-    row with that id exists.  Returns the table read back.
+    row with that id exists, or without an id when a marker of that instant
+    does.  Returns the table read back.
     """
     schema = DNS_SCHEMAS["run_stats"]
     runs = spark.read.schema(schema).parquet(runs_path)
     if marker_id is None:
-        wanted = runs.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"))
+        marked = F.max((F.col("started") == as_of) & (F.col("ended") == as_of))
+        wanted = runs.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"), marked.alias("marked"))
+        wanted = wanted.where(~F.coalesce("marked", F.lit(False))).select("id")
     else:
         wanted = spark.range(1).select(F.lit(marker_id).cast("long").alias("id"))
     marker = wanted.join(runs.select("id"), "id", "left_anti").select(
@@ -125,11 +129,16 @@ def run_marker_insert(
 ) -> DataFrame:
     """Append a crawler run marker whose start and end are the audit time.
 
-    The run table is landed into a fresh folder first, since the source
-    extract is read-only; the marker is appended there and the table read back.
+    The source extract is read-only, so the run table is landed once into the
+    written-table folder of the source; later markers are appended there.
     """
-    target = fresh_folder(spark, "run-stats")
-    read_parquet_table(spark, source_dir, "run_stats").write.parquet(target)
+    target = f"{lake_for(spark, source_dir)}/run_stats"
+    try:
+        landed = not spark.read.schema(DNS_SCHEMAS["run_stats"]).parquet(target).isEmpty()
+    except AnalysisException:
+        landed = False
+    if not landed:
+        read_parquet_table(spark, source_dir, "run_stats").write.mode("append").parquet(target)
     return append_run_marker(spark, target, as_of, marker_id)
 
 

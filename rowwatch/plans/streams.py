@@ -7,6 +7,7 @@ running a plan again resumes where it stopped and adds only new files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowwatch.session import lake_for
 from rowwatch.sources.schemas import DNS_SCHEMAS
@@ -14,10 +15,12 @@ from rowwatch.streaming.counters import daily_additions, run_complete, running_i
 
 
 def insert_counter_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Running count of rows inserted into the archived-set table, fed as a stream."""
+    """Running count of rows inserted into the archived-set table, fed as a stream; 0 before the first row."""
     base = f"{lake_for(spark, source_dir)}/streams/insert_counter"
     stream = table_stream(spark, source_dir, "exp_rrset", DNS_SCHEMAS["exp_rrset"], max_files)
-    return run_complete(spark, running_insert_count(stream, "exp_rrset"), f"{base}/out", f"{base}/checkpoint")
+    counted = run_complete(spark, running_insert_count(stream, "exp_rrset"), f"{base}/out", f"{base}/checkpoint")
+    received = F.coalesce(F.max("inserted_rows"), F.lit(0)).cast("long")
+    return counted.agg(received.alias("inserted_rows")).select(F.lit("exp_rrset").alias("table_name"), "inserted_rows")
 
 
 INSERT_COUNTER_STREAM_SQL = "SELECT 'exp_rrset' AS table_name, count(*) AS inserted_rows FROM exp_rrset"

@@ -116,11 +116,12 @@ def monthly_volume_history(
 
 
 def zone_volume_check(
-    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days"
+    spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, lookback: str = "days",
+    tolerance: int = DNS_SPEC.tolerance,
 ) -> DataFrame:
-    """Each zone's new sets this month against its own three-month average."""
+    """Each zone's new sets this month against its own three-month average, within ``tolerance``."""
     return V.zone_volume(
-        rrset(spark, source_dir), as_of, DNS_SPEC.tolerance, DNS_SPEC.lookback_days, _calendar(lookback)
+        rrset(spark, source_dir), as_of, tolerance, DNS_SPEC.lookback_days, _calendar(lookback)
     )
 
 

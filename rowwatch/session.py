@@ -13,10 +13,11 @@ import hashlib
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-LAKE_FORMAT = "v2"
+LAKE_FORMAT = "v3"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,9 +54,11 @@ def lake_for(spark: SparkSession, source_dir: str) -> str:
     """The written-table folder that belongs to one source folder.
 
     It is stable for a source, so re-running a job finds its own ledger and
-    retries a run instead of starting a second copy of it.
+    retries a run instead of starting a second copy of it.  A URI names the
+    same source wherever the job starts; a plain path is made absolute.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    source = source_dir.rstrip("/") if urlparse(source_dir).scheme else os.path.abspath(source_dir)
+    key = hashlib.sha1(source.encode()).hexdigest()[:16]
     return f"{lake_root(spark)}/rowwatch-lake-{LAKE_FORMAT}-{key}"
 
 

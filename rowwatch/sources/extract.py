@@ -43,10 +43,10 @@ def _compatible(declared: DataType, found: DataType) -> bool:
 def check_parquet(spark: SparkSession, path: str, schema: StructType) -> None:
     """Raise :class:`UnreadableTable` unless ``path`` holds every declared column with a fitting type.
 
-    Only the files' footers are read.
+    The footers of all its files are read, so a truncated file is found as well.
     """
     try:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        found = {f.name: f.dataType for f in spark.read.option("mergeSchema", "true").parquet(path).schema.fields}
     except Exception as err:
         raise UnreadableTable(f"{path}: {err}") from err
     for field in schema.fields:

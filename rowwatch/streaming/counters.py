@@ -3,7 +3,7 @@
 A table's files are read as a stream; each micro-batch updates a small
 aggregate state kept in the checkpoint (one row per table, or one per day
 of first sighting), and the complete result is appended to the sink after
-every batch, tagged with the batch id.  A restart resumes from the checkpoint: files already counted
+every batch, in a partition of its own.  A restart resumes from the checkpoint: files already counted
 are not read again, and files that arrived meanwhile are counted once.
 There is no watermark because no row may be dropped: a late row still
 belongs to its own day, and the state grows only with the number of days.
@@ -58,14 +58,14 @@ def run_complete(
     """Run a streaming aggregate over everything available now, then return its current result.
 
     Complete output mode emits the whole (small) result after each batch;
-    each emission is appended to the sink tagged with its batch id, and
+    each emission is appended to the sink in a partition for its batch, and
     nothing is ever deleted.  The current result is the newest batch's rows.
     A batch replayed after a failure appends the very same rows again, so
     identical rows are counted once.
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_batch", F.lit(epoch).cast("long")).coalesce(1).write.mode("append").parquet(sink)
+        batch.withColumn("_batch", F.lit(epoch).cast("long")).coalesce(1).write.mode("append").partitionBy("_batch").parquet(sink)
 
     query = (
         aggregate.writeStream.outputMode("complete")
