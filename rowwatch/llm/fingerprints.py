@@ -145,7 +145,7 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     count, = keyed.agg(F.count("*")).first()
     blocks = min(MOST_BLOCKS, max(1, count // BLOCK_ROWS))
     found = keyed.select(F.percentile_approx("_order", [i / blocks for i in range(1, blocks)] or [0.5], 10 * blocks)).first()[0]
-    splits = [-float("inf"), *sorted({-float(x) for x in found or []}), float("inf")]
+    splits = [-float("inf"), *sorted({-float(x) for x in found or [0]}), float("inf")]
     split = Bucketizer(splits=splits, inputCol="_key", outputCol="_split")
     keyed = split.transform(keyed.withColumn("_key", -F.col("_order").cast("double"))).drop("_key")
     # The largest id of every block, in descending order; the block before it borrows that row.

@@ -218,8 +218,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     )
     windows = texts.join(spans, "doc_id").mapInArrow(_windows(window), WINDOWS).transform(checkpointed)
     earliest = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # A table of its own, so that Spark can split the join where one passage is in very many documents.
+    earliest = earliest.where("first < last").drop("last").transform(checkpointed)
     repeats = (
-        windows.join(earliest.where("first < last"), ["high", "low"])
+        windows.join(earliest, ["high", "low"])
         .where("doc_id > first")
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("starts"))
