@@ -22,6 +22,7 @@ from rowwatch.llm.tables import checkpointed
 
 LEAST_PAGES = 8  # different pages that a path needs before it is judged
 LEAST_IMPORTANCE = 0.4
+SENT_BYTES = 64 << 20  # of path names that every task may receive
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -171,6 +172,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
     rows = rows.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "host")
     dull = uninformative_paths(rows).transform(checkpointed)
-    # The site's few paths are usually small enough for Spark to send to every task; else both sides are joined by host.
+    size, = dull.agg(F.sum(F.expr("octet_length(host) + octet_length(concat_ws(' ', dull))"))).first()
+    if (size or 0) <= SENT_BYTES:
+        dull = F.broadcast(dull)  # pages stay where they are; beyond this size they are shuffled by host
     texts = rows.join(dull, "host", "left").mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
