@@ -8,26 +8,28 @@ the more it reads like the target.
 Counts come from every document.  The models keep bigrams that make up at least
 one in ``KEPT_BIGRAMS`` of all words, so never more than that many; rarer ones
 back off.  This bounds what scoring tasks receive at any corpus size.
+
+Texts are split once.  From then on a document is the two-byte numbers of its
+words, which is what meets the target's ids and what both models read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowwatch.llm.tables import checkpointed
-from rowwatch.llm.words import word_slices
+from rowwatch.llm.words import byte_slices, word_slices
 
-VOCABULARY = 1 << 15  # with number 0 for every other word and for the beginning of a text
+VOCABULARY = 1 << 15  # below 1 << 16, so that a number takes two bytes; with number 0 for every other word and for the beginning of a text
 KEPT_BIGRAMS = 8_000_000
 DISCOUNT = 0.7
 _FLUSH = 3_000_000
-_TABLE_BITS = 20
 
 
 class Vocabulary:
@@ -50,8 +52,11 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[starts], np.add.reduceat(count[order], starts) if len(starts) else count
 
 
-def _count(of_slice, names: list[str], kind: pa.DataType):
-    """Counts of what ``of_slice`` finds, summed within a task before they are shuffled."""
+Found = Iterator[tuple[np.ndarray, np.ndarray]]  # keys, and for each whether it lies in a target document
+
+
+def _count(find: Callable[[pa.RecordBatch], Found], key_name: str, kind: pa.DataType):
+    """Counts ``n`` of what ``find`` yields, and ``t`` in target documents, summed within a task before they are shuffled."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[np.ndarray] = []
@@ -60,39 +65,60 @@ def _count(of_slice, names: list[str], kind: pa.DataType):
 
         def flush() -> pa.RecordBatch:
             key, count = _summed(keys, counts)
-            return pa.RecordBatch.from_arrays([pa.array(key).cast(kind), *(pa.array(c) for c in count.T)], names)
+            return pa.RecordBatch.from_arrays([pa.array(key).cast(kind), *(pa.array(c) for c in count.T)], [key_name, "n", "t"])
 
         for batch in batches:
-            target = np.array([bool(x) for x in batch.column("target").to_pylist()])
-            for row, end, words in word_slices(batch.column("text")):
-                found, text = of_slice(words)
-                values = np.stack([np.ones(len(found), np.int64), target[row:end][text].astype(np.int64)], axis=1)
-                key, count = _summed([found], [values])
+            for found, target in find(batch):
+                key, count = _summed([found], [np.stack([np.ones(len(found), np.int64), target.astype(np.int64)], axis=1)])
                 keys.append(key)
                 counts.append(count)
                 held += len(key)
-            if held > _FLUSH:
-                key, count = _summed(keys, counts)
-                keys, counts, held = [key], [count], len(key)
-                if held > _FLUSH // 2:
-                    yield flush()
-                    keys, counts, held = [], [], 0
+                if held > _FLUSH:
+                    key, count = _summed(keys, counts)
+                    keys, counts, held = [key], [count], len(key)
+                    if held > _FLUSH // 2:
+                        yield flush()
+                        keys, counts, held = [], [], 0
         if keys:
             yield flush()
 
     return run
 
 
-def _words(words) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes(lower=True).view(np.int64), np.repeat(np.arange(len(words.first) - 1), words.counts())
+def _words(batch: pa.RecordBatch) -> Found:
+    for _, _, words in word_slices(batch.column("text")):
+        hashes = words.hashes(lower=True).view(np.int64)
+        yield hashes, np.zeros(len(hashes), bool)
+
+
+def _numbered(vocabulary: Vocabulary):
+    """Each text as the numbers of its words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, words in word_slices(batch.column("text")):
+                numbers = vocabulary.numbers(words.hashes(lower=True)).astype("<u2")
+                ends = pa.py_buffer((2 * words.first).astype(np.int32))
+                made = pa.Array.from_buffers(pa.binary(), end - row, [None, ends, pa.py_buffer(numbers)])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), made], ["doc_id", "numbers"])
+
+    return run
+
+
+def _bigrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
+    """Previous number * VOCABULARY + number of each word, the words of each text, and the texts' rows."""
+    for row, end, data, offsets in byte_slices(column):
+        own = data.view("<u2").astype(np.int64)
+        before = np.concatenate([[0], own[:-1]])[: len(own)]
+        counts = np.diff(offsets) // 2
+        before[offsets[:-1][counts > 0] // 2] = 0
+        yield before * VOCABULARY + own, counts, row, end
 
 
-def _numbered(words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number and that of the word before it in the text."""
-    own = vocabulary.numbers(words.hashes(lower=True))
-    before = np.concatenate([[0], own[:-1]])[: len(own)]
-    before[words.first[:-1][words.counts() > 0]] = 0
-    return before, own
+def _pairs(batch: pa.RecordBatch) -> Found:
+    target = batch.column("target").to_numpy(zero_copy_only=False)
+    for pairs, counts, row, end in _bigrams(batch.column("numbers")):
+        yield pairs, np.repeat(target[row:end], counts)
 
 
 @dataclass
@@ -121,48 +147,43 @@ def _model(bigrams: np.ndarray, counts: np.ndarray, previous: np.ndarray, words:
 
 def _losses(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, *models = shared.value
+        models: list[Model] = shared.value
+        kept = models[0].bigrams
         for batch in batches:
-            counts, losses = [], [[], []]
-            for row, end, words in word_slices(batch.column("text")):
-                before, own = _numbered(words, vocabulary)
-                key = before * VOCABULARY + own
-                text = np.repeat(np.arange(end - row), words.counts())
-                at = np.minimum(np.searchsorted(models[0].bigrams, key), max(0, len(models[0].bigrams) - 1))
-                known = models[0].bigrams[at] == key if len(models[0].bigrams) else np.zeros(len(key), bool)
-                for model, loss in zip(models, losses, strict=True):
-                    each = model.backing_off[before] + model.alone[own]
+            for pairs, counts, row, end in _bigrams(batch.column("numbers")):
+                text = np.repeat(np.arange(end - row), counts)
+                at = np.minimum(np.searchsorted(kept, pairs), max(0, len(kept) - 1))
+                known = kept[at] == pairs if len(kept) else np.zeros(len(pairs), bool)
+                losses = []
+                for model in models:
+                    each = model.backing_off[pairs // VOCABULARY] + model.alone[pairs % VOCABULARY]
                     if known.any():
                         each[known] = model.after[at[known]]
-                    loss.append(-np.bincount(text, each, end - row) / np.maximum(words.counts(), 1))
-                counts.append(words.counts())
-            n = np.concatenate(counts) if counts else np.zeros(0, np.int64)
-            target, background = (np.concatenate(x) if x else np.zeros(0) for x in losses)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.array(target), pa.array(background), pa.array(target - background)],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"],
-            )
+                    losses.append(-np.bincount(text, each, end - row) / np.maximum(counts, 1))
+                target, background = losses
+                ids = batch.column("doc_id").slice(row, end - row)
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *map(pa.array, (counts, target, background, target - background))],
+                    ["doc_id", "n_words", "target_loss", "background_loss", "score"],
+                )
 
     return run
 
 
-def cross_entropy_difference(documents: DataFrame, target: Column) -> DataFrame:
+def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` for every row.
 
-    The background model counts all documents, the target model those where
-    ``target`` holds (null: does not).  Losses are natural logarithms per word;
-    words are separated by ASCII white space, and A-Z count as a-z.  Texts
-    without words, and null texts, have losses and score 0.
+    The background model counts all documents, the target model those whose
+    ``doc_id`` is in ``target``.  Losses are natural logarithms per word; words
+    are separated by ASCII white space, and A-Z count as a-z.  Texts without
+    words, and null texts, have losses and score 0.  Repeated rows of an id
+    each count and each give a row; a row without an id is never a target.
     """
     spark = documents.sparkSession
-    texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("string").alias("text"),
-        F.coalesce(target, F.lit(False)).alias("target"),
-    )
-    anyone = texts.select("text", F.lit(False).alias("target"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent = (
-        anyone.mapInArrow(_count(_words, ["word", "n", "t"], pa.int64()), "word long, n long, t long")
+        texts.select("text")
+        .mapInArrow(_count(_words, "word", pa.int64()), "word long, n long, t long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word")
@@ -170,14 +191,15 @@ def cross_entropy_difference(documents: DataFrame, target: Column) -> DataFrame:
         .toArrow()
     )
     vocabulary = Vocabulary(frequent.column("word").to_numpy().view(np.uint64))
-
-    def pairs(words) -> tuple[np.ndarray, np.ndarray]:
-        before, own = _numbered(words, vocabulary)
-        return before * VOCABULARY + own, np.repeat(np.arange(len(words.first) - 1), words.counts())
-
+    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    numbered = (
+        texts.mapInArrow(_numbered(vocabulary), "doc_id long, numbers binary")
+        .join(chosen, "doc_id", "left")
+        .withColumn("target", F.coalesce("target", F.lit(False)))
+        .transform(checkpointed)
+    )
     bigrams = (
-        texts.select("text", "target")
-        .mapInArrow(_count(pairs, ["pair", "n", "t"], pa.int32()), "pair int, n long, t long")
+        numbered.mapInArrow(_count(_pairs, "pair", pa.int32()), "pair int, n long, t long")
         .groupBy("pair")
         .agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
         .transform(checkpointed)
@@ -198,7 +220,7 @@ def cross_entropy_difference(documents: DataFrame, target: Column) -> DataFrame:
     models = [
         _model(pair[order], kept.column(c).to_numpy()[order], previous[:, i], words[:, i]) for c, i in (("t", 1), ("n", 0))
     ]
-    shared = spark.sparkContext.broadcast((vocabulary, *models))
-    return texts.select("doc_id", "text").mapInArrow(
-        _losses(shared), "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    return numbered.mapInArrow(
+        _losses(spark.sparkContext.broadcast(models)),
+        "doc_id long, n_words long, target_loss double, background_loss double, score double",
     )

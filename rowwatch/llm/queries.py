@@ -38,9 +38,8 @@ def benchmark_leak_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, against all documents."""
-    labels = _table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    documents = _table(spark, source_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return cross_entropy_difference(documents, F.col("quality") == 1)
+    good = _table(spark, source_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(_table(spark, source_dir, "documents"), good)
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,8 +102,11 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS
 
 
 def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) of runs of texts with at most ``limit`` bytes, or one text."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """(first row, end row, bytes, offsets) of runs of texts with at most ``limit`` bytes, or one text.
+
+    The column may also be binary.
+    """
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, ends, data = column.buffers()
     n = len(column)
     offsets = np.frombuffer(ends, np.int64)[column.offset : column.offset + n + 1] if n else np.zeros(1, np.int64)

@@ -24,7 +24,6 @@ from rowwatch.llm.queries import word_tokenizer
 from rowwatch.llm.repeated_passages import remove_repeated_passages
 from rowwatch.llm.sharding import balanced_shards
 from rowwatch.llm.toxicity import fit_classifier, toxicity_scores
-from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, bytes long, key string"  # two columns with names that operators use themselves
 
@@ -192,11 +191,11 @@ def test_domain_scores(spark, documents, texts, empty):
     rng = random.Random(2)
     rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randint(0, 30)}" for _ in range(80)), i % 2, "") for i in range(60)]
     table = spark.createDataFrame(rows, SCHEMA)
-    scores = {r["doc_id"]: r["score"] for r in cross_entropy_difference(table, F.col("bytes") == 1).collect()}
+    scores = {r["doc_id"]: r["score"] for r in cross_entropy_difference(table, table.where("bytes = 1")).collect()}
     assert max(s for i, s in scores.items() if i % 2) < min(s for i, s in scores.items() if not i % 2)
-    odd = {r["doc_id"]: r["score"] for r in cross_entropy_difference(documents, F.lit(None).cast("boolean")).collect()}
+    odd = {r["doc_id"]: r["score"] for r in cross_entropy_difference(documents, empty).collect()}
     assert odd.keys() == texts.keys() and odd[1] == odd[2] == odd[3] == 0
-    assert cross_entropy_difference(empty, F.lit(True)).count() == 0
+    assert cross_entropy_difference(empty, documents).count() == 0
 
 
 def test_toxicity(spark, documents, texts, empty):
