@@ -10,7 +10,9 @@ one in ``KEPT_BIGRAMS`` of all words, so never more than that many; rarer ones
 back off.  This bounds what scoring tasks receive at any corpus size.
 
 Texts are split once.  From then on a document is the two-byte numbers of its
-words, which is what meets the target's ids and what both models read.
+words, which is what both models read.  A bitmap of the target's hashed ids, of
+one size for any corpus, tells most other documents apart where they lie; only
+the rest are shuffled to meet the ids themselves.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from rowwatch.llm.words import byte_slices, word_slices
 VOCABULARY = 1 << 15  # below 1 << 16, so that a number takes two bytes; with number 0 for every other word and for the beginning of a text
 KEPT_BIGRAMS = 8_000_000
 DISCOUNT = 0.7
+BITMAP_BITS = 1 << 26
+ID_BIT = f"1 + pmod(xxhash64(doc_id), {BITMAP_BITS})"
 _FLUSH = 3_000_000
 
 
@@ -91,16 +95,30 @@ def _words(batch: pa.RecordBatch) -> Found:
         yield hashes, np.zeros(len(hashes), bool)
 
 
-def _numbered(vocabulary: Vocabulary):
-    """Each text as the numbers of its words."""
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """``BITMAP_BITS`` bits, of which each id sets the one that its hash names."""
+    made = np.zeros((BITMAP_BITS // 32_768, 4_096), np.uint8)  # Spark's bitmaps have 32,768 bits each
+    bit = F.expr(ID_BIT)
+    parts = ids.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    for number, bits in parts.collect():
+        made[number - 1] = np.frombuffer(bits, np.uint8)
+    return made.reshape(-1)
+
+
+def _numbered(shared):
+    """Each text as the numbers of its words, and whether it may be a target document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, bitmap = shared.value
         for batch in batches:
+            bit = batch.column("bit").to_numpy() - 1
+            likely = pa.array((bitmap[bit >> 3] >> (bit & 7)) & 1 == 1)
             for row, end, words in word_slices(batch.column("text")):
                 numbers = vocabulary.numbers(words.hashes(lower=True)).astype("<u2")
                 ends = pa.py_buffer((2 * words.first).astype(np.int32))
                 made = pa.Array.from_buffers(pa.binary(), end - row, [None, ends, pa.py_buffer(numbers)])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), made], ["doc_id", "numbers"])
+                ids, maybe = (c.slice(row, end - row) for c in (batch.column("doc_id"), likely))
+                yield pa.RecordBatch.from_arrays([ids, made, maybe], ["doc_id", "numbers", "maybe"])
 
     return run
 
@@ -191,15 +209,18 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
         .toArrow()
     )
     vocabulary = Vocabulary(frequent.column("word").to_numpy().view(np.uint64))
-    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    shared = spark.sparkContext.broadcast((vocabulary, _bitmap(chosen)))
     numbered = (
-        texts.mapInArrow(_numbered(vocabulary), "doc_id long, numbers binary")
-        .join(chosen, "doc_id", "left")
-        .withColumn("target", F.coalesce("target", F.lit(False)))
+        texts.withColumn("bit", F.expr(ID_BIT))
+        .mapInArrow(_numbered(shared), "doc_id long, numbers binary, maybe boolean")
         .transform(checkpointed)
     )
+    others = numbered.where("NOT maybe").select("numbers", F.lit(False).alias("target"))
+    likely = numbered.where("maybe").join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
     bigrams = (
-        numbered.mapInArrow(_count(_pairs, "pair", pa.int32()), "pair int, n long, t long")
+        others.unionByName(likely.select("numbers", F.coalesce("target", F.lit(False)).alias("target")))
+        .mapInArrow(_count(_pairs, "pair", pa.int32()), "pair int, n long, t long")
         .groupBy("pair")
         .agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
         .transform(checkpointed)
