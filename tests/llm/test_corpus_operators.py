@@ -196,6 +196,9 @@ def test_domain_scores(spark, documents, texts, empty):
     odd = {r["doc_id"]: r["score"] for r in cross_entropy_difference(documents, empty).collect()}
     assert odd.keys() == texts.keys() and odd[1] == odd[2] == odd[3] == 0
     assert cross_entropy_difference(empty, documents).count() == 0
+    repeated = spark.createDataFrame([(None, "a1 a2", 1, ""), (1, "a1 a2", 1, ""), (1, "a1 a2", 1, "")], SCHEMA)
+    rows = cross_entropy_difference(repeated, repeated).collect()
+    assert sorted(str(r["doc_id"]) for r in rows) == ["1", "1", "None"] and len({r["score"] for r in rows}) == 1
 
 
 def test_toxicity(spark, documents, texts, empty):
