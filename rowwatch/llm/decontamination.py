@@ -4,10 +4,11 @@
 2. A randomised singular value decomposition of the passages' TF-IDF matrix
    gives a latent space.  Its products with the matrix run as Spark tasks; only
    the small factor is orthogonalised on the driver.
-3. Every stretch of every document is projected into that space and compared by
-   cosine with every benchmark passage.
+3. The rarest words of each passage, which carry its answer, are looked up in
+   every document.  A stretch that holds most of them is a candidate, however
+   common the passage is and whatever stands around it.
 4. A candidate counts when the longest common subsequence covers most of the
-   passage and when its rarest words, which carry its answer, occur as well.
+   passage.  Its likeness to the passage is measured in the latent space.
 
 The benchmark is the query set: it is handled in blocks of a fixed number of
 passages, so what tasks receive is bounded however large it grows.
@@ -32,8 +33,6 @@ PASSAGE = 2 * STRETCH
 PASSAGES_AT_ONCE = 4_000
 RANK = 96
 TERM_BITS = 20
-COMMON = 0.2  # words in a larger share of documents weigh nothing
-LEAST_COSINE = 0.3
 LEAST_COVERAGE = 0.7
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
@@ -153,11 +152,44 @@ class _Queries:
 
     items: list[int]
     words: list[list[int]]
-    answers: list[set[int]]
+    needed: np.ndarray  # answer words that a candidate for each passage holds
+    answers: np.ndarray  # ascending hashes of all answer words
+    first: np.ndarray  # answer word i belongs to passages[first[i] : first[i + 1]]
+    passages: np.ndarray
+    marked: np.ndarray  # whether a term is that of an answer word
     number: np.ndarray
-    projected: np.ndarray  # terms x rank, weights included
+    weights: np.ndarray
+    space: np.ndarray
     vectors: np.ndarray  # passages x rank, length 1
 
+    def cosine(self, passage: int, words: np.ndarray) -> float:
+        at, values = _weighted(words, self.number, self.weights)
+        vector = values @ self.space[at]
+        return float(vector @ self.vectors[passage] / max(np.linalg.norm(vector), 1e-9))
+
+
+def _candidates(queries: _Queries, hashes: np.ndarray, start: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches with enough of a passage's answer words from one stretch before to two after, and the passage."""
+    at = np.flatnonzero(queries.marked[_term(hashes)])
+    word = np.minimum(np.searchsorted(queries.answers, hashes[at]), len(queries.answers) - 1)
+    same = queries.answers[word] == hashes[at]
+    at, word = at[same], word[same]
+    size = len(queries.answers)
+    met = np.unique((np.searchsorted(start, at, side="right") - 1) * size + word)
+    stretch, word = met // size, met % size
+    owners = queries.first[word + 1] - queries.first[word]
+    each = np.repeat(np.arange(len(met)), owners)
+    passage = queries.passages[np.arange(len(each)) + np.repeat(queries.first[word] - np.cumsum(owners) + owners, owners)]
+    stretch, word = stretch[each], word[each]
+    keys = []
+    for shift in (-2, -1, 0, 1):
+        near = np.clip(stretch + shift, 0, len(start) - 1)
+        own = text[near] == text[stretch]
+        keys.append(((near * len(queries.items) + passage) * size + word)[own])
+    found, counts = np.unique(np.unique(np.concatenate(keys)) // size, return_counts=True)
+    found = found[counts >= queries.needed[found % len(queries.items)]]
+    yield from zip((found // len(queries.items)).tolist(), (found % len(queries.items)).tolist(), strict=True)
+
 
 def _search(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,30 +205,17 @@ def _search(shared):
                     continue
                 text = np.repeat(np.arange(end - row), stretches)
                 start = words.first[text] + STRETCH * (np.arange(begins[-1]) - begins[text])
-                terms = queries.number[_term(hashes)]
-                at = np.flatnonzero(terms >= 0)
-                sums = np.zeros((begins[-1] + 1, queries.projected.shape[1]), np.float32)
-                place = np.searchsorted(start, at, side="right") - 1
-                if len(at):
-                    first = np.flatnonzero(np.diff(place, prepend=-1))
-                    sums[place[first]] = np.add.reduceat(queries.projected[terms[at]], first)
-                same = np.append(text[1:] == text[:-1], False)
-                sums[:-1][same] += sums[1:][same]
-                norms = np.linalg.norm(sums[:-1], axis=1, keepdims=True)
-                sums = sums[:-1] / np.maximum(norms, 1e-9)
-                for block in range(0, len(queries.items), 500):
-                    cosine = sums @ queries.vectors[block : block + 500].T
-                    for i, j in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
-                        q = block + int(j)
-                        key = (row + int(text[i]), queries.items[q])
-                        low = max(int(start[i]) - STRETCH, int(words.first[text[i]]))
-                        near = hashes[low : min(int(start[i]) + 3 * STRETCH, int(words.first[text[i] + 1]))].tolist()
-                        answer = queries.answers[q]
-                        if len(answer.intersection(near)) < LEAST_ANSWER * len(answer):
-                            continue
-                        coverage = common_subsequence(queries.words[q], near) / len(queries.words[q])
-                        if coverage >= LEAST_COVERAGE and coverage > found.get(key, (0, 0))[1]:
-                            found[key] = (float(cosine[i, j]), coverage, low - int(words.first[text[i]]))
+                for i, q in _candidates(queries, hashes, start, text):
+                    key = (row + int(text[i]), queries.items[q])
+                    first, last = (int(x) for x in words.first[text[i] : text[i] + 2])
+                    low = max(int(start[i]) - STRETCH, first)
+                    near = hashes[low : min(int(start[i]) + 3 * STRETCH, last)].tolist()
+                    coverage = common_subsequence(queries.words[q], near) / len(queries.words[q])
+                    best = found.get(key, (0, 0))
+                    if coverage >= LEAST_COVERAGE and coverage >= best[1]:
+                        cosine = queries.cosine(q, hashes[start[i] : min(int(start[i]) + PASSAGE, last)])
+                        if (coverage, cosine) > (best[1], best[0]):
+                            found[key] = (cosine, coverage, low - first)
             rows = [(ids[r], item, *values) for (r, item), values in found.items()]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
@@ -236,30 +255,35 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         counts = dict(texts.mapInArrow(_document_frequency(terms), "term long, n long").groupBy("term").agg(F.sum("n")).collect())
         total = max(1, counts.pop(-1, 0))
         seen = np.array([counts.get(int(t), 0) for t in terms])
-        rarity = np.log(total / np.maximum(seen, 1)) if total > 20 else np.full(len(terms), 10.0)
-        weights = np.maximum(rarity + np.log(COMMON), 0)
-        if not weights.any():
-            weights = np.ones(len(terms))
+        weights = np.log1p(total / np.maximum(seen, 1))  # positive for a word of every document, too
         number = np.full(1 << TERM_BITS, -1, np.int64)
-        number[terms[weights > 0]] = np.arange((weights > 0).sum())
-        weights = weights[weights > 0]
+        number[terms] = np.arange(len(terms))
         space = latent_space(part, number, weights)
-        rare = dict(zip(terms.tolist(), rarity.tolist(), strict=True))
-        vectors, answers = [], []
-        for own in words:
+        vectors, owners, needed = [], [], []
+        for i, own in enumerate(words):
             at, values = _weighted(own, number, weights)
             vector = values @ space[at]
             vectors.append(vector / max(np.linalg.norm(vector), 1e-9))
-            by_rarity = sorted(set(own.tolist()), key=lambda w: (-rare[w >> (64 - TERM_BITS)], w))
-            answers.append(set(by_rarity[:ANSWER_WORDS]))
+            by_rarity = sorted(set(own.tolist()), key=lambda w: (-weights[number[w >> (64 - TERM_BITS)]], w))
+            owners += [(word, i) for word in by_rarity[:ANSWER_WORDS]]
+            needed.append(LEAST_ANSWER * len(by_rarity[:ANSWER_WORDS]))
+        owners.sort()
+        answers, first = np.unique(np.array([word for word, _ in owners], np.uint64), return_index=True)
+        marked = np.zeros(1 << TERM_BITS, bool)
+        marked[_term(answers)] = True
         shared = spark.sparkContext.broadcast(
             _Queries(
                 rows.column("item_id").to_pylist(),
                 [w.tolist() for w in words],
+                np.array(needed),
                 answers,
+                np.append(first, len(owners)),
+                np.array([i for _, i in owners]),
+                marked,
                 number,
-                (space * weights[:, None]).astype(np.float32),
-                np.array(vectors, np.float32),
+                weights,
+                space,
+                np.array(vectors),
             )
         )
         leaks = leaks.unionByName(texts.mapInArrow(_search(shared), LEAKS))

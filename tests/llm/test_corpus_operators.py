@@ -187,6 +187,16 @@ def test_benchmark_leaks(spark, documents, texts, empty):
     assert common_subsequence([1, 2, 3, 4], [9, 1, 3, 2, 4]) == 3
 
 
+def test_benchmark_leaks_in_many_documents(spark):
+    rng = random.Random(6)
+    items = {i: " ".join(f"q{i}x{j}" for j in range(20)) for i in range(5)}
+    fill = lambda n: " ".join(f"f{rng.randint(0, 900)}" for _ in range(n))
+    rows = [(i, f"{fill(40)} {items[0]} {fill(60)}" if i % 3 == 0 else fill(120), 1, "") for i in range(90)]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found == {(i, 0) for i in range(0, 90, 3)}
+
+
 def test_domain_scores(spark, documents, texts, empty):
     rng = random.Random(2)
     rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randint(0, 30)}" for _ in range(80)), i % 2, "") for i in range(60)]
