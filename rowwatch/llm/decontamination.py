@@ -84,10 +84,10 @@ def _document_frequency(terms: np.ndarray):
 
 
 def _weighted(words: np.ndarray, number: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a passage's weighted terms and their TF-IDF values, scaled to length 1."""
+    """Positions of a passage's weighted terms and their TF-IDF values, repeats damped, scaled to length 1."""
     found = number[_term(words.astype(np.uint64))]
     at, counts = np.unique(found[found >= 0], return_counts=True)
-    values = counts * weights[at]
+    values = (1 + np.log(counts)) * weights[at]
     norm = np.linalg.norm(values)
     return at, values / norm if norm else values
 

@@ -197,6 +197,17 @@ def test_benchmark_leaks_in_many_documents(spark):
     assert found == {(i, 0) for i in range(0, 90, 3)}
 
 
+def test_short_benchmark_items_between_repeated_lines(spark):
+    rng = random.Random(7)
+    items = [[f"q{rng.randint(0, 20_000)}" for _ in range(15)] for _ in range(3_000)]
+    lines = [" ".join(items[1_000 + i][:5] * 6) for i in range(40)]
+    rows = [(i, f"{line} {' '.join(items[i])} {line}", 1, "") for i, line in enumerate(lines)]
+    rows += [(100 + i, " ".join(f"f{rng.randint(0, 900)}" for _ in range(150)), 1, "") for i in range(200)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found == {(i, i) for i in range(40)}
+
+
 def test_domain_scores(spark, documents, texts, empty):
     rng = random.Random(2)
     rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randint(0, 30)}" for _ in range(80)), i % 2, "") for i in range(60)]
