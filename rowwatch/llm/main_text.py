@@ -47,15 +47,16 @@ _ASIDE_WORDS = frozenset(
     "recommended comment comments respond disqus reply replies pagination pager widget complementary contentinfo search".split()
 )
 _PLAIN = frozenset("html body main article p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody thead tr td th figure".split())
+_NEVER, _MAYBE, _ALWAYS = range(3)  # whether an element stands beside the main text; _MAYBE: unless it holds most of it
 _CLOSED_BY = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
               "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"])}
 
 Block = tuple[str, str, bool, bool]
 
 
-def _opened(tag: str, rest: str) -> tuple[str, bool]:
+def _opened(tag: str, rest: str) -> tuple[str, int]:
     """An element's presentation for its path, and whether it stands beside the main text."""
-    aside = tag in _ASIDE_TAGS
+    aside = tag in _ASIDE_TAGS and tag != "form"
     names: list[str] = []
     if rest:
         for found in _PRESENTATION.finditer(rest):
@@ -64,25 +65,51 @@ def _opened(tag: str, rest: str) -> tuple[str, bool]:
                 names += _NAME.findall(value)
             elif kind == "hidden" or (kind == "aria-hidden" and value == "true") or "display:none" in value.replace(" ", ""):
                 aside = True
-    return f"{tag}.{'.'.join(names)}" if names else tag, aside or not _ASIDE_WORDS.isdisjoint(names)
+    shown = f"{tag}.{'.'.join(names)}" if names else tag
+    if tag in ("html", "body"):
+        return shown, _NEVER
+    named = tag == "form" or (tag not in ("main", "article") and not _ASIDE_WORDS.isdisjoint(names))
+    return shown, _ALWAYS if aside else _MAYBE if named else _NEVER
+
+
+def _without_asides(blocks: list[Block], asides: list[list[int]]) -> list[Block]:
+    """Blocks outside ``asides``, the numbers of enclosing elements that a form or a name sets apart.
+
+    Such an element stays when it holds most of the articles' text, or of the
+    page's where articles are only a small part: it is then a frame around the page.
+    """
+    if not any(asides):
+        return blocks
+    in_articles = sum(len(b[1]) for b in blocks if b[2])
+    elsewhere = sum(len(b[1]) for b, own in zip(blocks, asides, strict=True) if not b[2] and not own)
+    held: dict[int, int] = {}
+    total = 0
+    for block, own in zip(blocks, asides, strict=True):
+        if block[2] or in_articles <= elsewhere:
+            total += len(block[1])
+            for number in own:
+                held[number] = held.get(number, 0) + len(block[1])
+    return [b for b, own in zip(blocks, asides, strict=True) if all(2 * held.get(number, 0) > total for number in own)]
 
 
 def page_blocks(html: str) -> list[Block]:
     """Text blocks outside elements of known other purpose: path, text, in an article, plain."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, presentation, stands beside the text
+    asides: list[list[int]] = []
+    stack: list[tuple[str, str, int, int]] = []  # tag, presentation, stands beside the text, place in the page
     words: list[str] = []
     at = 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
-        if text and not any(x[2] for x in stack):
+        if text and not any(x[2] == _ALWAYS for x in stack):
             tags = {x[0] for x in stack}
             article = "article" in tags or "main" in tags
             if "header" not in tags or article:
                 path = "/".join(x[1] for x in stack)
                 blocks.append((path, text, article, all(x[1] in _PLAIN for x in stack if x[0] not in ("article", "main", "body", "html"))))
+                asides.append([x[3] for x in stack if x[2] == _MAYBE])
 
     for found in _MARKUP.finditer(html):
         words.append(html[at : found.start()])
@@ -103,7 +130,7 @@ def page_blocks(html: str) -> list[Block]:
             shown, aside = _opened(tag, found["rest"])
             if aside:  # an inline element that is hidden or beside the text opens a block of its own
                 close_block()
-                stack.append((tag, shown, True))
+                stack.append((tag, shown, aside, at))
             continue
         close_block()
         if found["end"]:
@@ -113,10 +140,10 @@ def page_blocks(html: str) -> list[Block]:
         elif tag not in _EMPTY:
             while stack and stack[-1][0] in _CLOSED_BY.get(tag, ()):
                 stack.pop()
-            stack.append((tag, *_opened(tag, found["rest"])))
+            stack.append((tag, *_opened(tag, found["rest"]), at))
     words.append(html[at:])
     close_block()
-    return blocks
+    return _without_asides(blocks, asides)
 
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from rowwatch.llm.decontamination import benchmark_leaks, common_subsequence
 from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, merge, resemblance
-from rowwatch.llm.main_text import main_texts
+from rowwatch.llm.main_text import main_texts, page_blocks
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import fill_sequences, pack_documents
 from rowwatch.llm.queries import word_tokenizer
@@ -249,3 +249,15 @@ def test_main_texts(spark):
     found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "A & B\nFirst é line\nSecond line\nBody 3"
     assert found[20] == "" and found[21] == "plain text"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><p>{}</p></body>",
+    "<article class='post comments-open'><p>{}</p><div class='comments'>Nice</div></article>",
+    "<body><form id='page'><div class='ad'>Buy</div><p>{}</p></form></body>",
+    "<div class='has-sidebar'><article><p>{}</p></article></div><div class='comments'>Nice</div>",
+    "<p>{}</p><div class='related'><article>Other</article></div><form>Send</form>",
+])
+def test_names_of_frames_do_not_remove_the_page(page):
+    text = "The whole text of the page."
+    assert [b[1] for b in page_blocks(page.format(text))] == [text]
