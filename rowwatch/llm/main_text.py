@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -146,15 +147,29 @@ def page_blocks(html: str) -> list[Block]:
     return _without_asides(blocks, asides)
 
 
+def _number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Path and text of every block that only its site's pages can judge."""
+    """Path and text of every block that only its site's pages can judge; copies of a page have one ``page``.
+
+    Each path of a page also has one row without content.
+    """
     for batch in batches:
         rows: list[tuple] = []
-        pages = zip(*(batch.column(c).to_pylist() for c in ("host", "html")), strict=True)
-        for host, html in pages:
-            rows += [(host, path, text) for path, text, _, plain in page_blocks(html or "") if not plain]
-        columns = list(zip(*rows, strict=True)) or [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "path", "content"])
+        for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html")), strict=True):
+            blocks = page_blocks(html or "")
+            judged = {(path, text) for path, text, _, plain in blocks if not plain}
+            if judged:
+                page = _number("\n".join(f"{b[0]}\n{b[1]}" for b in blocks))
+                rows += [(host, page, path, _number(text)) for path, text in judged]
+                rows += [(host, page, path, None) for path in {path for path, _ in judged}]
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "path", "content"]
+        )
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,15 +189,18 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def uninformative_paths(pages: DataFrame) -> DataFrame:
     """``host, dull``: paths of each host whose blocks say the same on most pages.
 
-    A text on n of m pages has entropy log n / log m; a path's importance is one
-    minus the mean entropy of its texts.
+    A text on n of m different pages has entropy log n / log m; a path's
+    importance is one minus the mean entropy of its texts.
     """
-    blocks = pages.select("host", "html").mapInArrow(_features, "host string, path string, content string")
-    texts = blocks.groupBy("host", "path", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n"))
+    blocks = pages.select("host", "html").mapInArrow(_features, "host string, page long, path string, content long")
+    texts = blocks.distinct().groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    text = F.col("content").isNotNull()
     paths = texts.groupBy("host", "path").agg(
-        F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("spread")
+        F.max(F.when(~text, F.col("n"))).alias("m"),
+        F.sum(F.when(text, F.col("n"))).alias("blocks"),
+        F.sum(F.when(text, F.col("n") * F.log("n"))).alias("spread"),
     )
-    importance = 1 - F.col("spread") / F.col("m") / F.log("m")
+    importance = 1 - F.col("spread") / F.col("blocks") / F.log("m")
     dull = paths.where(F.col("m") >= LEAST_PAGES).where(importance < LEAST_IMPORTANCE)
     return dull.groupBy("host").agg(F.collect_list("path").alias("dull"))
 

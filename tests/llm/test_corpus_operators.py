@@ -261,3 +261,14 @@ def test_main_texts(spark):
 def test_names_of_frames_do_not_remove_the_page(page):
     text = "The whole text of the page."
     assert [b[1] for b in page_blocks(page.format(text))] == [text]
+
+
+PAGES = "page_id long, url string, html string"
+
+
+def test_copies_of_a_page_are_not_template_text(spark):
+    page = lambda name: "<div class='post'>" + "".join(f"<div>{name} {i}</div>" for i in range(10)) + "</div>"
+    rows = [(i, f"http://b.example/{i}", page("copy" if i < 400 else f"own {i}")) for i in range(420)]
+    rows += [(i, f"http://c.example/{i}", page("copy")) for i in range(500, 600)]
+    found = main_texts(spark.createDataFrame(rows, PAGES)).collect()
+    assert len(found) == 520 and all(r["text"].count("\n") == 9 for r in found)
