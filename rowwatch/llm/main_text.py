@@ -2,8 +2,9 @@
 
 Each page is read into text blocks, each with its path of enclosing elements
 and their presentation (tag, classes, id).  Pages of one host are merged path by
-path: a path whose blocks say the same on most pages carries little information
-and is removed from every page of the host.  Elements whose purpose is known
+path: a path whose blocks say and look the same on most pages carries little
+information and is removed from every page of the host, as is a single text that
+most pages repeat at one path.  Elements whose purpose is known
 (navigation, forms, advertising, comments and the like) go on any host, and
 plain paragraphs of an article always stay, so copied pages keep their text.
 """
@@ -16,13 +17,14 @@ from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowwatch.llm.tables import checkpointed
 
 LEAST_PAGES = 8  # different pages that a path needs before it is judged
 LEAST_IMPORTANCE = 0.4
+CONTENT_SHARE = 0.9  # of a path's importance; the rest is that of its presentation
 SENT_BYTES = 64 << 20  # of path names that every task may receive
 
 _MARKUP = re.compile(
@@ -94,7 +96,7 @@ def _without_asides(blocks: list[Block], asides: list[list[int]]) -> list[Block]
 
 
 def page_blocks(html: str) -> list[Block]:
-    """Text blocks outside elements of known other purpose: path, text, in an article, plain."""
+    """Text blocks outside elements of known other purpose: path, text, in an article, plain there."""
     blocks: list[Block] = []
     asides: list[list[int]] = []
     stack: list[tuple[str, str, int, int]] = []  # tag, presentation, stands beside the text, place in the page
@@ -109,7 +111,7 @@ def page_blocks(html: str) -> list[Block]:
             article = "article" in tags or "main" in tags
             if "header" not in tags or article:
                 path = "/".join(x[1] for x in stack)
-                blocks.append((path, text, article, all(x[1] in _PLAIN for x in stack if x[0] not in ("article", "main", "body", "html"))))
+                blocks.append((path, text, article, article and all(x[1] in _PLAIN for x in stack if x[0] not in ("article", "main", "body", "html"))))
                 asides.append([x[3] for x in stack if x[2] == _MAYBE])
 
     for found in _MARKUP.finditer(html):
@@ -154,7 +156,8 @@ def _number(text: str) -> int:
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Path and text of every block that only its site's pages can judge; copies of a page have one ``page``.
 
-    Each path of a page also has one row without content.
+    Each path of a page also has one row of kind 'page' and one of kind 'look',
+    the presentation of all blocks that share its enclosing element.
     """
     for batch in batches:
         rows: list[tuple] = []
@@ -163,12 +166,18 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             judged = {(path, text) for path, text, _, plain in blocks if not plain}
             if judged:
                 page = _number("\n".join(f"{b[0]}\n{b[1]}" for b in blocks))
-                rows += [(host, page, path, _number(text)) for path, text in judged]
-                rows += [(host, page, path, None) for path in {path for path, _ in judged}]
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64()]
+                rows += [(host, page, path, "text", _number(text)) for path, text in judged]
+                looks: dict[str, list[str]] = {}
+                for path, *_ in blocks:
+                    around, _, own = path.rpartition("/")
+                    looks.setdefault(around, []).append(own)
+                for path in {path for path, _ in judged}:
+                    look = _number(" ".join(looks[path.rpartition("/")[0]]))
+                    rows += [(host, page, path, "page", 0), (host, page, path, "look", look)]
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "path", "content"]
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "path", "kind", "content"]
         )
 
 
@@ -178,7 +187,8 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, dull in zip(batch.column("html").to_pylist(), batch.column("dull").to_pylist(), strict=True):
             blocks = page_blocks(html or "")
             if dull:
-                blocks = [b for b in blocks if b[3] or b[0] not in dull]
+                known = set(dull)
+                blocks = [b for b in blocks if b[3] or (b[0] not in known and f"{b[0]} {_number(b[1])}" not in known)]
             article = [b for b in blocks if b[2]]
             texts.append("\n".join(b[1] for b in article or blocks))
         yield pa.RecordBatch.from_arrays(
@@ -187,22 +197,30 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def uninformative_paths(pages: DataFrame) -> DataFrame:
-    """``host, dull``: paths of each host whose blocks say the same on most pages.
+    """``host, dull``: paths of each host whose blocks are the same on most pages, and path and number of such texts.
 
-    A text on n of m different pages has entropy log n / log m; a path's
-    importance is one minus the mean entropy of its texts.
+    A text, or a presentation, on n of m different pages has entropy
+    log n / log m; importance is one minus the mean entropy.
     """
-    blocks = pages.select("host", "html").mapInArrow(_features, "host string, page long, path string, content long")
-    texts = blocks.distinct().groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    text = F.col("content").isNotNull()
-    paths = texts.groupBy("host", "path").agg(
-        F.max(F.when(~text, F.col("n"))).alias("m"),
-        F.sum(F.when(text, F.col("n"))).alias("blocks"),
-        F.sum(F.when(text, F.col("n") * F.log("n"))).alias("spread"),
-    )
-    importance = 1 - F.col("spread") / F.col("blocks") / F.log("m")
-    dull = paths.where(F.col("m") >= LEAST_PAGES).where(importance < LEAST_IMPORTANCE)
-    return dull.groupBy("host").agg(F.collect_list("path").alias("dull"))
+    blocks = pages.select("host", "html").mapInArrow(_features, "host string, page long, path string, kind string, content long")
+    seen = blocks.distinct().groupBy("host", "path", "kind", "content").agg(F.count("*").alias("n")).transform(checkpointed)
+
+    def total(kind: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, value))
+
+    n = F.col("n")
+    paths = seen.groupBy("host", "path").agg(
+        total("page", n).alias("m"),
+        *(total(kind, n * F.log("n")).alias(f"{kind}_spread") for kind in ("text", "look")),
+        total("text", n).alias("texts"),
+    ).where(F.col("m") >= LEAST_PAGES)
+    content = 1 - F.col("text_spread") / F.col("texts") / F.log("m")
+    presentation = 1 - F.col("look_spread") / F.col("m") / F.log("m")
+    importance = CONTENT_SHARE * content + (1 - CONTENT_SHARE) * presentation
+    repeated = seen.where((F.col("kind") == "text") & (2 * n > LEAST_PAGES)).join(paths, ["host", "path"]).where(2 * n > F.col("m"))
+    dull = paths.where(importance < LEAST_IMPORTANCE).select("host", F.col("path").alias("key"))
+    dull = dull.unionByName(repeated.select("host", F.concat_ws(" ", "path", "content").alias("key")))
+    return dull.groupBy("host").agg(F.collect_list("key").alias("dull"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -272,3 +272,10 @@ def test_copies_of_a_page_are_not_template_text(spark):
     rows += [(i, f"http://c.example/{i}", page("copy")) for i in range(500, 600)]
     found = main_texts(spark.createDataFrame(rows, PAGES)).collect()
     assert len(found) == 520 and all(r["text"].count("\n") == 9 for r in found)
+
+
+def test_plain_text_that_a_site_repeats_goes(spark):
+    page = "<body><ul><li>Home<li>News</ul><p>Notice to all</p><p>Own {0}</p><p>More {0}</p></body>"
+    rows = [(i, f"http://d.example/{i}", page.format(i)) for i in range(20)]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: f"Own {i}\nMore {i}" for i in range(20)}
