@@ -1,18 +1,15 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are bigram models over one vocabulary, smoothed alike: absolute
+Both models are bigram models over all words, smoothed alike: absolute
 discounting that backs off to single words.  A document's score is its loss per
 word under the target model minus that under the background model; the lower,
 the more it reads like the target.
 
-Counts come from every document.  The models keep bigrams that make up at least
-one in ``KEPT_BIGRAMS`` of all words, so never more than that many; rarer ones
-back off.  This bounds what scoring tasks receive at any corpus size.
-
-Texts are split once.  From then on a document is the two-byte numbers of its
-words, which is what both models read.  A bitmap of the target's hashed ids, of
-one size for any corpus, tells most other documents apart where they lie; only
-the rest are shuffled to meet the ids themselves.
+The models grow with the corpus and no task holds a whole one.  Documents are
+put together in chunks of a few megabytes.  Each chunk sends its different
+bigrams, then its different words, with their counts to tasks that each sum one
+range of hashes, and gets the sums of just these back.  However frequent a
+bigram is, a chunk sends it once.
 """
 
 from __future__ import annotations
@@ -22,166 +19,152 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowwatch.llm.tables import checkpointed
-from rowwatch.llm.words import byte_slices, word_slices
+from rowwatch.llm.words import SLICE_BYTES, byte_slices, mix, split
 
-VOCABULARY = 1 << 15  # below 1 << 16, so that a number takes two bytes; with number 0 for every other word and for the beginning of a text
-KEPT_BIGRAMS = 8_000_000
+LEAST_COUNT = 2  # rarer bigrams back off to single words, at any size of the corpus
 DISCOUNT = 0.7
-BITMAP_BITS = 1 << 26
-ID_BIT = f"1 + pmod(xxhash64(doc_id), {BITMAP_BITS})"
-_FLUSH = 3_000_000
-
-
-class Vocabulary:
-    """Numbers of the most frequent words, by hash."""
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.hashes = np.concatenate([np.zeros(1, np.uint64), np.sort(hashes)])
+RANGE_BYTES = 16 << 20  # of text for each range of hashes
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.hashes, hashes)
-        at[at == len(self.hashes)] = 0
-        return np.where(self.hashes[at] == hashes, at, 0)
+CHUNK = "chunk long, doc_id array<long>, target array<boolean>, data binary, ends binary, n long, t long"
+PARTS = "part int, chunk long, keys binary, counts binary"
+SUMS = "part int, chunk long, sums binary, found long"
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
-    return key[starts], np.add.reduceat(count[order], starts) if len(starts) else count
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for row, end, data, offsets in byte_slices(batch.column("text"), 2 * SLICE_BYTES):
+            ends = pa.array([0, end - row], pa.int32())
+            ids, target = (pa.ListArray.from_arrays(ends, batch.column(c).slice(row, end - row)) for c in ("doc_id", "target"))
+            texts = [pa.array([x.tobytes()], pa.binary()) for x in (data, offsets.astype(np.int64))]
+            counts = split(data, offsets).counts()
+            chosen = batch.column("target").slice(row, end - row).to_numpy(zero_copy_only=False)
+            totals = [pa.array([int(x.sum())], pa.int64()) for x in (counts, counts[chosen])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), ids, target, *texts, *totals], ["chunk", "doc_id", "target", "data", "ends", "n", "t"]
+            )
+            number += 1
 
 
-Found = Iterator[tuple[np.ndarray, np.ndarray]]  # keys, and for each whether it lies in a target document
-
-
-def _count(find: Callable[[pa.RecordBatch], Found], key_name: str, kind: pa.DataType):
-    """Counts ``n`` of what ``find`` yields, and ``t`` in target documents, summed within a task before they are shuffled."""
+@dataclass
+class _Chunk:
+    """A chunk's different bigrams and words, by ascending hash, and where they occur."""
+
+    n_words: np.ndarray  # of each text
+    text: np.ndarray  # of each word
+    target: np.ndarray  # whether each word lies in a target document
+    pairs: np.ndarray
+    pair: np.ndarray  # place in ``pairs`` of each word with the one before it
+    words: np.ndarray  # 0 is the beginning of a text
+    before: np.ndarray  # places in ``words``
+    word: np.ndarray
+
+
+def _read(batch: pa.RecordBatch, i: int) -> _Chunk:
+    data, ends = (np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in (("data", np.uint8), ("ends", np.int64)))
+    found = split(data, ends)
+    hashes, counts = found.hashes(lower=True), found.counts()
+    before = np.concatenate([np.zeros(1, np.uint64), hashes])[: len(hashes)]
+    before[found.first[:-1][counts > 0]] = 0
+    pairs, pair = np.unique(mix(before * np.uint64(3) + hashes), return_inverse=True)
+    words, places = np.unique(np.concatenate([before, hashes]), return_inverse=True)
+    text = np.repeat(np.arange(len(counts)), counts)
+    target = np.array(batch.column("target")[i].as_py(), bool)[text]
+    return _Chunk(counts, text, target, pairs, pair, words, places[: len(hashes)], places[len(hashes) :])
+
+
+def _sums(batch: pa.RecordBatch, column: str, i: int, kind: type) -> np.ndarray:
+    """What all chunks together have of each of the chunk's keys, a column for each count."""
+    parts = batch.column(column)[i].as_py() or []
+    return np.frombuffer(b"".join(x["sums"] for x in parts), kind)
+
+
+def _pair_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    chunk = _read(batch, i)
+    counts = [np.bincount(chunk.pair, weights, len(chunk.pairs)) for weights in (None, chunk.target)]
+    return chunk.pairs, np.stack(counts, axis=1).astype(np.uint32)
+
+
+def _word_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """For both models: how often each word occurs, precedes another, and what its kept bigrams take of that."""
+    chunk = _read(batch, i)
+    pairs = _sums(batch, "pairs", i, np.uint32).reshape(-1, 2).astype(float)
+    made = []
+    for model, weights in enumerate((np.ones(len(chunk.word)), chunk.target.astype(float))):
+        share = np.where(pairs[:, 0] >= LEAST_COUNT, np.maximum(pairs[:, model] - DISCOUNT, 0) / np.maximum(pairs[:, model], 1), 0)
+        for places, values in ((chunk.word, weights), (chunk.before, weights), (chunk.before, weights * share[chunk.pair])):
+            made.append(np.bincount(places, values, len(chunk.words)))
+    return chunk.words, np.stack(made, axis=1)
+
+
+def _parts(count: Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]], ranges: int):
+    """Each chunk's counts, cut into ranges of hashes."""
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
-        held = 0
-
-        def flush() -> pa.RecordBatch:
-            key, count = _summed(keys, counts)
-            return pa.RecordBatch.from_arrays([pa.array(key).cast(kind), *(pa.array(c) for c in count.T)], [key_name, "n", "t"])
-
         for batch in batches:
-            for found, target in find(batch):
-                key, count = _summed([found], [np.stack([np.ones(len(found), np.int64), target.astype(np.int64)], axis=1)])
-                keys.append(key)
-                counts.append(count)
-                held += len(key)
-                if held > _FLUSH:
-                    key, count = _summed(keys, counts)
-                    keys, counts, held = [key], [count], len(key)
-                    if held > _FLUSH // 2:
-                        yield flush()
-                        keys, counts, held = [], [], 0
-        if keys:
-            yield flush()
+            for i, chunk in enumerate(batch.column("chunk").to_pylist()):
+                keys, counts = count(batch, i)
+                cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+                rows = [(n, a, b) for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([n for n, _, _ in rows], pa.int32()),
+                        pa.array([chunk] * len(rows), pa.int64()),
+                        *(pa.array([x[a:b].tobytes() for _, a, b in rows], pa.binary()) for x in (keys, counts)),
+                    ],
+                    ["part", "chunk", "keys", "counts"],
+                )
 
     return run
 
 
-def _words(batch: pa.RecordBatch) -> Found:
-    for _, _, words in word_slices(batch.column("text")):
-        hashes = words.hashes(lower=True).view(np.int64)
-        yield hashes, np.zeros(len(hashes), bool)
-
-
-def _bitmap(ids: DataFrame) -> np.ndarray:
-    """``BITMAP_BITS`` bits, of which each id sets the one that its hash names."""
-    made = np.zeros((BITMAP_BITS // 32_768, 4_096), np.uint8)  # Spark's bitmaps have 32,768 bits each
-    bit = F.expr(ID_BIT)
-    parts = ids.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
-    for number, bits in parts.collect():
-        made[number - 1] = np.frombuffer(bits, np.uint8)
-    return made.reshape(-1)
-
-
-def _numbered(shared):
-    """Each text as the numbers of its words, and whether it may be a target document."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, bitmap = shared.value
-        for batch in batches:
-            bit = batch.column("bit").to_numpy() - 1
-            likely = pa.array((bitmap[bit >> 3] >> (bit & 7)) & 1 == 1)
-            for row, end, words in word_slices(batch.column("text")):
-                numbers = vocabulary.numbers(words.hashes(lower=True)).astype("<u2")
-                ends = pa.py_buffer((2 * words.first).astype(np.int32))
-                made = pa.Array.from_buffers(pa.binary(), end - row, [None, ends, pa.py_buffer(numbers)])
-                ids, maybe = (c.slice(row, end - row) for c in (batch.column("doc_id"), likely))
-                yield pa.RecordBatch.from_arrays([ids, made, maybe], ["doc_id", "numbers", "maybe"])
+def _summed(kind: type, columns: int):
+    def run(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, kind) for x in table.column("counts").to_pylist()]).reshape(-1, columns)
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.stack([np.bincount(place, counts[:, i], len(found)) for i in range(columns)], axis=1).astype(kind)
+        ends = np.cumsum([0, *map(len, keys)])
+        made = [sums[place[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        sizes = [len(found)] + [0] * (len(keys) - 1)
+        return pa.table(
+            [table.column("part"), table.column("chunk"), pa.array(made, pa.binary()), pa.array(sizes, pa.int64())],
+            ["part", "chunk", "sums", "found"],
+        )
 
     return run
 
 
-def _bigrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
-    """Previous number * VOCABULARY + number of each word, the words of each text, and the texts' rows."""
-    for row, end, data, offsets in byte_slices(column):
-        own = data.view("<u2").astype(np.int64)
-        before = np.concatenate([[0], own[:-1]])[: len(own)]
-        counts = np.diff(offsets) // 2
-        before[offsets[:-1][counts > 0] // 2] = 0
-        yield before * VOCABULARY + own, counts, row, end
-
-
-def _pairs(batch: pa.RecordBatch) -> Found:
-    target = batch.column("target").to_numpy(zero_copy_only=False)
-    for pairs, counts, row, end in _bigrams(batch.column("numbers")):
-        yield pairs, np.repeat(target[row:end], counts)
-
+def _with_sums(chunks: DataFrame, sums: DataFrame, name: str) -> DataFrame:
+    own = sums.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "sums"))).alias(name))
+    return chunks.join(own, "chunk", "left")
 
-@dataclass
-class Model:
-    """Log probabilities of kept bigrams, of single words, and of backing off after each word."""
-
-    bigrams: np.ndarray  # ascending previous * VOCABULARY + word
-    after: np.ndarray
-    alone: np.ndarray
-    backing_off: np.ndarray
-
-
-def _model(bigrams: np.ndarray, counts: np.ndarray, previous: np.ndarray, words: np.ndarray) -> Model:
-    """``previous``, ``words``: how often each vocabulary word precedes another word and occurs."""
-    alone = (words + 0.5) / (words.sum() + 0.5 * len(words))
-    before = bigrams // VOCABULARY
-    kept = np.maximum(counts - DISCOUNT, 0) / np.maximum(previous[before], 1)
-    left = np.clip(1 - np.bincount(before, kept, len(words)), 1e-6, 1)
-    return Model(
-        bigrams,
-        np.log(kept + left[before] * alone[bigrams % VOCABULARY]).astype(np.float32),
-        np.log(alone).astype(np.float32),
-        np.log(left).astype(np.float32),
-    )
 
-
-def _losses(shared):
+def _losses(n_words: list[int], vocabulary: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models: list[Model] = shared.value
-        kept = models[0].bigrams
         for batch in batches:
-            for pairs, counts, row, end in _bigrams(batch.column("numbers")):
-                text = np.repeat(np.arange(end - row), counts)
-                at = np.minimum(np.searchsorted(kept, pairs), max(0, len(kept) - 1))
-                known = kept[at] == pairs if len(kept) else np.zeros(len(pairs), bool)
+            for i in range(batch.num_rows):
+                chunk = _read(batch, i)
+                pairs = _sums(batch, "pairs", i, np.uint32).reshape(-1, 2).astype(float)[chunk.pair]
+                words = _sums(batch, "words", i, np.float64).reshape(-1, 2, 3)
                 losses = []
-                for model in models:
-                    each = model.backing_off[pairs // VOCABULARY] + model.alone[pairs % VOCABULARY]
-                    if known.any():
-                        each[known] = model.after[at[known]]
-                    losses.append(-np.bincount(text, each, end - row) / np.maximum(counts, 1))
-                target, background = losses
-                ids = batch.column("doc_id").slice(row, end - row)
+                for model, total in enumerate(n_words):
+                    occurs, precedes, taken = words[:, model].T
+                    alone = (occurs[chunk.word] + 0.5) / (total + 0.5 * vocabulary)
+                    times = np.maximum(precedes, 1)
+                    left = np.clip(1 - taken / times, 1e-6, 1)[chunk.before]
+                    kept = np.where(pairs[:, 0] >= LEAST_COUNT, np.maximum(pairs[:, model] - DISCOUNT, 0), 0) / times[chunk.before]
+                    each = -np.log(kept + left * alone)
+                    losses.append(np.bincount(chunk.text, each, len(chunk.n_words)) / np.maximum(chunk.n_words, 1))
+                background, target = losses
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *map(pa.array, (counts, target, background, target - background))],
+                    [batch.column("doc_id")[i].values, *map(pa.array, (chunk.n_words, target, background, target - background))],
                     ["doc_id", "n_words", "target_loss", "background_loss", "score"],
                 )
 
@@ -197,51 +180,25 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
     words, and null texts, have losses and score 0.  Repeated rows of an id
     each count and each give a row; a row without an id is never a target.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    frequent = (
-        texts.select("text")
-        .mapInArrow(_count(_words, "word", pa.int64()), "word long, n long, t long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(VOCABULARY - 1)
-        .toArrow()
-    )
-    vocabulary = Vocabulary(frequent.column("word").to_numpy().view(np.uint64))
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    shared = spark.sparkContext.broadcast((vocabulary, _bitmap(chosen)))
-    numbered = (
-        texts.withColumn("bit", F.expr(ID_BIT))
-        .mapInArrow(_numbered(shared), "doc_id long, numbers binary, maybe boolean")
+    marked = texts.join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
+    chunks = (
+        marked.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+        .mapInArrow(_chunks, CHUNK)
         .transform(checkpointed)
     )
-    others = numbered.where("NOT maybe").select("numbers", F.lit(False).alias("target"))
-    likely = numbered.where("maybe").join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
-    bigrams = (
-        others.unionByName(likely.select("numbers", F.coalesce("target", F.lit(False)).alias("target")))
-        .mapInArrow(_count(_pairs, "pair", pa.int32()), "pair int, n long, t long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-        .transform(checkpointed)
-    )
-
-    def totals(word: str) -> np.ndarray:
-        """Counts of both models for each vocabulary number."""
-        made = np.zeros((VOCABULARY, 2))
-        for number, n, t in bigrams.groupBy(F.expr(word)).agg(F.sum("n"), F.sum("t")).collect():
-            made[number] = n, t
-        return made
-
-    previous, words = totals(f"pair DIV {VOCABULARY}"), totals(f"pair % {VOCABULARY}")
-    least = max(2, -(-int(words[:, 0].sum()) // KEPT_BIGRAMS))
-    kept = bigrams.where(F.col("n") >= least).toArrow()
-    pair = kept.column("pair").to_numpy().astype(np.int64)
-    order = np.argsort(pair)
-    models = [
-        _model(pair[order], kept.column(c).to_numpy()[order], previous[:, i], words[:, i]) for c, i in (("t", 1), ("n", 0))
-    ]
-    return numbered.mapInArrow(
-        _losses(spark.sparkContext.broadcast(models)),
+    size, *n_words = (x or 0 for x in chunks.agg(F.sum(F.octet_length("data")), F.sum("n"), F.sum("t")).first())
+    ranges = 1 + size // RANGE_BYTES
+
+    def summed(rows: DataFrame, count: Callable, kind: type, columns: int) -> DataFrame:
+        parts = rows.mapInArrow(_parts(count, ranges), PARTS)
+        return parts.groupBy("part").applyInArrow(_summed(kind, columns), SUMS).transform(checkpointed)
+
+    with_pairs = _with_sums(chunks, summed(chunks, _pair_counts, np.uint32, 2), "pairs")
+    words = summed(with_pairs, _word_counts, np.float64, 6)
+    vocabulary = words.agg(F.sum("found")).first()[0] or 0
+    return _with_sums(with_pairs, words, "words").mapInArrow(
+        _losses(n_words, vocabulary),
         "doc_id long, n_words long, target_loss double, background_loss double, score double",
     )

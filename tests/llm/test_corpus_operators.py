@@ -279,3 +279,12 @@ def test_plain_text_that_a_site_repeats_goes(spark):
     rows = [(i, f"http://d.example/{i}", page.format(i)) for i in range(20)]
     found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, PAGES)).collect()}
     assert found == {i: f"Own {i}\nMore {i}" for i in range(20)}
+
+
+def test_domain_scores_know_rare_words(spark):
+    common = " ".join(f"w{i}" for i in range(40_000))
+    rows = [(i, common, 1, "") for i in range(3)] + [(10 + i, f"r{i % 2} s{i % 2}", i % 2, "") for i in range(4)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {r["doc_id"]: r["score"] for r in cross_entropy_difference(table, table.where("doc_id IN (11, 13)")).collect()}
+    assert found[11] == found[13] < found[10] == found[12]
+    assert found[10] - found[11] > 3
