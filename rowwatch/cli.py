@@ -22,9 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rowwatch.functions.time import audit_clock
-from rowwatch.plans import daily, integrity, ledger, profiling, rules, sinks, streams, volume
+from rowwatch.plans import daily, history, integrity, ledger, profiling, rules, sinks, streams, volume, zones
 
-_MODULES = (daily, integrity, ledger, profiling, rules, sinks, streams, volume)
+_MODULES = (daily, history, integrity, ledger, profiling, rules, sinks, streams, volume, zones)
 
 
 def plans() -> dict[str, Callable[..., DataFrame]]:

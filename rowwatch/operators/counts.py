@@ -7,6 +7,8 @@ All counts come out of a single grouped aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from rowwatch.functions.status import union_all
 from rowwatch.sources.tables import SourceTables
 
 
-def table_row_counts(tables: SourceTables) -> DataFrame:
-    """``(table_name, row_count)`` for every monitored table, repeated rows included.
+def table_row_counts(tables: SourceTables, names: Sequence[str] | None = None) -> DataFrame:
+    """``(table_name, row_count)`` for the named monitored tables (default: all), repeated rows included.
 
     Each source table contributes one narrow row per stored row, tagged with
     the monitored table it belongs to (a whole-table tag reads no columns).
@@ -24,8 +26,9 @@ def table_row_counts(tables: SourceTables) -> DataFrame:
     every table.  Zero rows for every name make empty tables count 0.
     """
     spec = tables.spec
+    counted = spec.monitored if names is None else names
     by_source: dict[str, list[str]] = {}
-    for name in spec.monitored:
+    for name in counted:
         by_source.setdefault(spec.source_of(name).table, []).append(name)
     parts = []
     for source, names in by_source.items():
@@ -41,8 +44,8 @@ def table_row_counts(tables: SourceTables) -> DataFrame:
             parts.append(
                 df.where(f"`{col}` IN ({values})").selectExpr(f"map({tags})[`{col}`] AS table_name", "1 AS n")
             )
-    names = ", ".join(f"'{n}'" for n in spec.monitored)
-    zeros = tables.spark.range(1).selectExpr(f"explode(array({names})) AS table_name", "0 AS n")
+    listed = ", ".join(f"'{n}'" for n in counted)
+    zeros = tables.spark.range(1).selectExpr(f"explode(CAST(array({listed}) AS array<string>)) AS table_name", "0 AS n")
     return (
         union_all([*parts, zeros])
         .groupBy("table_name")

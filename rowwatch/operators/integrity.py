@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowwatch.functions.names import plain_name
 from rowwatch.functions.status import FAIL, PASS, SKIP, text, union_all
 from rowwatch.spec import DNS_SPEC, AuditSpec
 
@@ -238,22 +239,15 @@ def orphan_children(
 ) -> DataFrame:
     """``(table_name, id, set_id)`` of child rows whose parent is not in ``root``.
 
-    Two phases keep a hot parent id from landing in one task.  First the
-    children's distinct parent ids (the map-side combine collapses a hot id
-    to one row per task) are anti-joined with the root's ids, which gives the
-    orphan ids.  Then the child rows are semi-joined with those ids, a set
-    adaptive execution broadcasts when it is small, so the child tables are
-    not shuffled at all; every repeated child row is kept.
+    One anti join over a single scan of each table.  Both sides are stored rows,
+    so adaptive execution can split a parent id that holds many of them.
     """
     tagged = union_all(
         [df.select(F.lit(name).alias("table_name"), F.col(spec.id_col).alias("id"),
                    F.col(spec.parent_col).alias("set_id"))
          for name, df in children.items()]
-    )
-    wanted = tagged.select(F.col("set_id").alias("_k")).distinct()
-    parents = root.select(F.col(spec.id_col).alias("_pid"))
-    orphans = wanted.join(parents, F.col("_k") == F.col("_pid"), "left_anti")
-    return tagged.join(orphans, F.col("set_id") == F.col("_k"), "left_semi")
+    ).where("set_id IS NOT NULL")
+    return tagged.join(root.select(F.col(spec.id_col).alias("_pid")), F.col("set_id") == F.col("_pid"), "left_anti")
 
 
 def live_archive_overlap(live: DataFrame, archive: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
@@ -273,9 +267,8 @@ def expiring_signatures(sets: DataFrame, signatures: DataFrame, as_of: int, days
     later.  A signer's letters A-Z are lower case and its name ends in a dot.
     A signature without a set, or a set without a zone, counts under no zone.
     """
-    lower = F.translate("signer_name", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     soon = signatures.where((F.col("expiration") > as_of) & (F.col("expiration") <= as_of + days * 86400)).select(
-        "set_id", F.when(lower.endswith("."), lower).otherwise(F.concat(lower, F.lit("."))).alias("signer_name"), "expiration"
+        "set_id", plain_name("signer_name").alias("signer_name"), "expiration"
     )
     zones = sets.select(F.col("id").alias("set_id"), "zone_id")
     return soon.join(zones, "set_id", "left").groupBy("zone_id", "signer_name").agg(
@@ -358,21 +351,12 @@ def sample_recent(
 
 
 def sets_without_zone(sets: DataFrame, zones: DataFrame, spec: AuditSpec = DNS_SPEC) -> DataFrame:
-    """``(id, zone_id, problem)`` for parent rows with no zone id or one no zone row has.
-
-    The distinct zone ids in use (a hot zone collapses in the map-side
-    combine) are anti-joined with the zone table; the parent rows are then
-    semi-joined with the unknown ids, which adaptive execution broadcasts
-    when they are few, so the parent table is never shuffled by zone.
-    """
+    """``(id, zone_id, problem)`` for parent rows with no zone id or one no zone row has: one anti join."""
     rows = sets.select(F.col(spec.id_col).alias("id"), F.col(spec.zone_col).alias("zone_id"))
-    used = rows.where(F.col("zone_id").isNotNull()).select(F.col("zone_id").alias("_z")).distinct()
-    unknown = used.join(zones.select(F.col(spec.id_col).alias("_zid")), F.col("_z") == F.col("_zid"), "left_anti")
-    missing = rows.where(F.col("zone_id").isNull()).unionByName(
-        rows.join(unknown, F.col("zone_id") == F.col("_z"), "left_semi")
-    )
     problem = F.when(F.col("zone_id").isNull(), F.lit("no_zone_id")).otherwise(F.lit("unknown_zone"))
-    return missing.select("id", "zone_id", problem.alias("problem"))
+    return rows.join(
+        zones.select(F.col(spec.id_col).alias("_zid")), F.col("zone_id") == F.col("_zid"), "left_anti"
+    ).select("id", "zone_id", problem.alias("problem"))
 
 
 def misfiled_payload(
@@ -382,20 +366,12 @@ def misfiled_payload(
 
     ``payload_rows`` has ``(id, set_id, payload)``.  ``expected`` is the routed
     table, NULL when the set's type has no route (then every row is
-    misfiled).  Rows whose set is missing are orphans, not misfiled.  The
-    distinct ``(set_id, payload)`` pairs are judged against the parents
-    first (a hot set collapses in the map-side combine); the payload rows are
-    then semi-joined with the misfiled pairs.
+    misfiled).  Rows whose set is missing are orphans, not misfiled.  One join
+    over a single scan of each table; adaptive execution splits a hot set.
     """
-    parents = sets.select(
-        F.col(spec.id_col).alias("_sid"), route(spec.type_col, spec).alias("expected")
-    )
-    pairs = payload_rows.select(F.col("set_id").alias("_ps"), F.col("payload").alias("_pp")).distinct()
-    bad = pairs.join(parents, F.col("_ps") == F.col("_sid")).where(
-        F.col("expected").isNull() | (F.col("expected") != F.col("_pp"))
-    ).select("_ps", "_pp", "expected")
-    rows = payload_rows.join(
-        bad, (F.col("set_id") == F.col("_ps")) & (F.col("payload") == F.col("_pp")), "inner"
+    parents = sets.select(F.col(spec.id_col).alias("_sid"), route(spec.type_col, spec).alias("expected"))
+    rows = payload_rows.join(parents, F.col("set_id") == F.col("_sid")).where(
+        F.col("expected").isNull() | (F.col("expected") != F.col("payload"))
     )
     return rows.select(
         F.lit(table_name).alias("table_name"), F.col("id").cast("long"), F.col("set_id").cast("long"),

@@ -54,7 +54,7 @@ def zone_month_end(ledger: DataFrame, zone_table: str = "zone") -> DataFrame:
 
 def audit_days(spark: SparkSession, days: list[dt.date]) -> DataFrame:
     """A one-column frame ``audit_day`` of the given dates, built without a Python scan."""
-    return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("audit_day"))
+    return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("audit_day"))
 
 
 SLOTS = ("m0", "m1", "m2", "m3")

@@ -9,6 +9,8 @@ gives the same answer whenever it runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from rowwatch.spec import DNS_SPEC, AuditSpec
 DEFAULT_AS_OF = 1566324000
 DEFAULT_MONTH = "2019-07"
 
+# What the rules count: the root pair alone, or with all child pairs.
+ROOT_TABLES = (DNS_SPEC.root.live, DNS_SPEC.root.archive)
+FAMILY_TABLES = DNS_SPEC.paired_tables
+
 
 def tables_of(spark: SparkSession, source_dir: str, spec: AuditSpec = DNS_SPEC) -> SourceTables:
     return SourceTables.parquet(spark, source_dir, spec)
@@ -39,14 +45,18 @@ class RunInputs:
     """The counts and deltas of the run the next audit would record.
 
     Current counts come from the tables, previous counts from the ledger's
-    newest run, and the run id is the next one; nothing is written.
+    newest run, and the run id is the next one; nothing is written.  ``counted``
+    names the monitored tables a job needs; the others are then not read, and
+    their inserted rows are NULL.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, spec: AuditSpec = DNS_SPEC):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, spec: AuditSpec = DNS_SPEC, counted: Sequence[str] | None = None
+    ):
         self.spec = spec
         self.tables = tables_of(spark, source_dir, spec)
         self.ledger = ledger_of(spark, source_dir)
-        self.counts = table_row_counts(self.tables)
+        self.counts = table_row_counts(self.tables, counted)
         self.previous = previous_counts(self.counts, self.ledger)
         self.deltas = with_inserted(self.previous, spec)
         self.ins = run_inserts(self.deltas, spec)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowwatch.operators import integrity as I
 from rowwatch.operators import rules as R
-from rowwatch.plans.common import DEFAULT_AS_OF, RunInputs
+from rowwatch.plans.common import DEFAULT_AS_OF, ROOT_TABLES, RunInputs
 from rowwatch.plans.rules import INTEGRITY_GATE_SQL
 from rowwatch.sources.tables import SourceTables
 from rowwatch.spec import DNS_SPEC, AuditSpec
@@ -43,7 +43,7 @@ def classify_side(
 def _side_findings(
     spark: SparkSession, source_dir: str, archive: bool, scope: str, spec: AuditSpec = DNS_SPEC
 ) -> tuple[DataFrame, RunInputs]:
-    run = RunInputs(spark, source_dir, spec)
+    run = RunInputs(spark, source_dir, spec, ROOT_TABLES)
     root = spec.root.archive if archive else spec.root.live
     inserted = run.inserted_rows(root) if scope == "recent" else None
     classified = classify_side(run.tables, archive, scope, inserted, with_links=False)
@@ -64,7 +64,7 @@ def archive_integrity_check(spark: SparkSession, source_dir: str, scope: str = "
 
 def archive_link_check(spark: SparkSession, source_dir: str, scope: str = "all") -> DataFrame:
     """Fail when archived parents in scope have no link row pointing at them."""
-    run = RunInputs(spark, source_dir)
+    run = RunInputs(spark, source_dir, counted=ROOT_TABLES)
     tables = run.tables
     root = tables.monitored("exp_rrset")
     bounds = I.recent_range(root, run.inserted_rows("exp_rrset")) if scope == "recent" else None
@@ -134,31 +134,38 @@ def signed_set_rows(spark: SparkSession, source_dir: str, set_id: int | None = N
 
 def recent_set_sample(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
     """Randomly drawn, repeatable ids among each root table's newest inserted ids."""
-    run = RunInputs(spark, source_dir)
+    run = RunInputs(spark, source_dir, counted=ROOT_TABLES)
     roots = {"rrset": run.tables.monitored("rrset"), "exp_rrset": run.tables.monitored("exp_rrset")}
     return I.sample_recent(roots, {k: run.inserted_rows(k) for k in roots}, n, seed)
 
 
+LISTED_IDS = 200
+
+
 def sampled_integrity_check(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
     """Spot-check drawn recent parents on both sides and classify each.
 
-    The drawn ids, at most ``n`` per side, filter every input at its scan, so
-    nothing else is classified.
+    Only the drawn ids, at most ``n`` per side, are classified.  Up to
+    ``LISTED_IDS`` of them filter every input at its scan; more are joined.
     """
-    run = RunInputs(spark, source_dir)
+    run = RunInputs(spark, source_dir, counted=ROOT_TABLES)
     tables = run.tables
     gate_open = R.integrity_gate(run.ins).select(F.max(F.col("status") == F.lit("PASS"))).scalar()
     out = []
     for side, archive, name in (("live", False, "rrset"), ("archive", True, "exp_rrset")):
         ins = run.inserted_rows(name)
-        drawn = [r["id"] for r in I.sample_recent({name: tables.monitored(name)}, {name: ins}, n, seed).collect()]
+        drawn = I.sample_recent({name: tables.monitored(name)}, {name: ins}, n, seed).select(F.col("id").alias("drawn"))
+        listed = [r["drawn"] for r in drawn.collect()] if n <= LISTED_IDS else None
+
+        def only_drawn(rows: DataFrame, key: str) -> DataFrame:
+            if listed is not None:
+                return rows.where(F.col(key).isin(listed))
+            return rows.join(drawn, F.col(key) == F.col("drawn"), "left_semi")
+
         parts = tables.side(archive)
         picked = I.classify(
-            parts["root"].where(F.col("id").isin(drawn)),
-            parts["payload"].where(F.col("set_id").isin(drawn)),
-            parts["signatures"].where(F.col("set_id").isin(drawn)),
-            tables.monitored("rrset_exp_rel").where(F.col("exp_set_id").isin(drawn)) if archive else None,
-            None,
+            only_drawn(parts["root"], "id"), only_drawn(parts["payload"], "set_id"), only_drawn(parts["signatures"], "set_id"),
+            only_drawn(tables.monitored("rrset_exp_rel"), "exp_set_id") if archive else None,
         )
         out.append(picked.select(F.lit(side).alias("side"), "id", "class", "linked"))
     return out[0].unionByName(out[1]).where(F.coalesce(gate_open, F.lit(False)))

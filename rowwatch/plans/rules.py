@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowwatch.operators import rules as R
 from rowwatch.operators.deltas import run_inserts
 from rowwatch.operators.ledger import delta_history
-from rowwatch.plans.common import DEFAULT_AS_OF, RunInputs, ledger_of
+from rowwatch.plans.common import DEFAULT_AS_OF, FAMILY_TABLES, ROOT_TABLES, RunInputs, ledger_of
 from rowwatch.plans.ledger import DELTAS_SQL, LEDGER_DELTA_HISTORY_SQL
 from rowwatch.sources.tables import read_parquet_table
 from rowwatch.spec import DNS_SPEC
@@ -20,48 +20,48 @@ from rowwatch.spec import DNS_SPEC
 
 def dropped_rows_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag monitored tables whose inserted-row count is negative."""
-    return R.rows_dropped(RunInputs(spark, source_dir).ins)
+    return R.rows_dropped(RunInputs(spark, source_dir, counted=DNS_SPEC.drop_checked).ins)
 
 
 def root_has_children_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """When live sets arrived, at least one child table must also have grown."""
-    return R.root_has_children(RunInputs(spark, source_dir).ins)
+    return R.root_has_children(RunInputs(spark, source_dir, counted=FAMILY_TABLES).ins)
 
 
 def idle_root_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """When no live sets arrived, no child table may have changed."""
-    return R.idle_root(RunInputs(spark, source_dir).ins)
+    return R.idle_root(RunInputs(spark, source_dir, counted=FAMILY_TABLES).ins)
 
 
 def child_without_root_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fail a child table that grew while the live set table did not."""
-    return R.child_has_root(RunInputs(spark, source_dir).ins)
+    return R.child_has_root(RunInputs(spark, source_dir, counted=FAMILY_TABLES).ins)
 
 
 def stats_stall_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warn when live sets grew but a statistics table received no rows."""
-    return R.stats_stalled(RunInputs(spark, source_dir).ins)
+    return R.stats_stalled(RunInputs(spark, source_dir, counted=(*ROOT_TABLES, *DNS_SPEC.stats)).ins)
 
 
 def link_without_root_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fail when the link table grew while the live set table did not."""
-    return R.link_has_root(RunInputs(spark, source_dir).ins)
+    return R.link_has_root(RunInputs(spark, source_dir, counted=(*ROOT_TABLES, DNS_SPEC.link)).ins)
 
 
 def integrity_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decide whether referential integrity may be checked this run."""
-    return R.integrity_gate(RunInputs(spark, source_dir).ins)
+    return R.integrity_gate(RunInputs(spark, source_dir, counted=ROOT_TABLES).ins)
 
 
 def freshness_check(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Warn when no live set was re-observed on the audit day."""
-    run = RunInputs(spark, source_dir)
+    run = RunInputs(spark, source_dir, counted=FAMILY_TABLES)
     return R.freshness(run.tables.monitored("rrset"), as_of, run.run_id, R.idle_root(run.ins))
 
 
 def archive_lifetime_check(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Warn when archived sets last seen this month include some never re-observed."""
-    run = RunInputs(spark, source_dir)
+    run = RunInputs(spark, source_dir, counted=FAMILY_TABLES)
     return R.archive_lifetime(run.tables.monitored("exp_rrset"), as_of, run.run_id, R.idle_root(run.ins))
 
 
@@ -69,7 +69,7 @@ def link_populated_check(
     spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, match_year: bool = False
 ) -> DataFrame:
     """Fail when no link row of the current month of year has its archived-set id set."""
-    run = RunInputs(spark, source_dir)
+    run = RunInputs(spark, source_dir, counted=())
     return R.link_populated(run.tables.monitored("rrset_exp_rel"), as_of, run.run_id, match_year)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -14,6 +14,7 @@ from rowwatch.plans.common import DEFAULT_AS_OF, rrset
 from rowwatch.session import fresh_folder, lake_for
 from rowwatch.sources.extract import check_parquet, land
 from rowwatch.sources.files import export_quoted_csv, read_quoted_csv
+from rowwatch.sources.releases import current_release, new_release, publish
 from rowwatch.sources.schemas import DNS_SCHEMAS, MONITORED_SOURCES, QUEUE_SCHEMA
 from rowwatch.sources.tables import SourceTables, read_parquet_table
 
@@ -24,43 +25,47 @@ def monitored_table_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns ``(table_name, rows_landed)`` for the 19 monitored tables, read
     from the landed copy; it equals the source's count row for row.
     """
-    target = f"{lake_for(spark, source_dir)}/landed/{uuid.uuid4().hex}"
-
-    def reader(name):
-        return lambda: read_parquet_table(spark, source_dir, name)
+    root = f"{lake_for(spark, source_dir)}/landed"
 
     def check(name):
         return lambda: check_parquet(spark, f"{source_dir}/{name}.parquet", DNS_SCHEMAS[name])
 
-    land(
-        readers={n: reader(n) for n in MONITORED_SOURCES},
-        target=target,
-        checks={n: check(n) for n in MONITORED_SOURCES},
-    )
-    landed = table_row_counts(SourceTables.parquet(spark, target))
-    return landed.select("table_name", F.col("row_count").alias("rows_landed"))
+    return _land(spark, SourceTables.parquet(spark, source_dir), root, {n: check(n) for n in MONITORED_SOURCES})
 
 
-def land_source_tables(
-    spark: SparkSession, tables: SourceTables, target: str, names: tuple[str, ...] = MONITORED_SOURCES
-) -> DataFrame:
-    """Land the named source tables of any source under ``target`` and count the landed copies.
+def land_source_tables(spark: SparkSession, tables: SourceTables, root: str) -> DataFrame:
+    """Land the tables of any source under ``root`` and count the landed copies.
 
     Each table is first read with its declared schema and its columns are
     resolved, so an unreadable table fails the job before anything is
-    written.  Returns ``(table_name, rows_landed)`` for the monitored tables.
+    written.  Returns ``(table_name, rows_landed)`` for the monitored tables;
+    :func:`landed_tables` opens them.
     """
-    def reader(name):
-        return lambda: tables.table(name)
-
     def check(name):
         return lambda: tables.table(name).schema
 
-    land({n: reader(n) for n in names}, target, {n: check(n) for n in names})
-    landed = table_row_counts(SourceTables.parquet(spark, target, tables.spec))
+    return _land(spark, tables, root, {n: check(n) for n in MONITORED_SOURCES})
+
+
+def _land(spark: SparkSession, tables: SourceTables, root: str, checks: dict) -> DataFrame:
+    def reader(name):
+        return lambda: tables.table(name)
+
+    folder = new_release(root)
+    land({n: reader(n) for n in MONITORED_SOURCES}, folder, checks)
+    publish(spark, root, folder)
+    landed = table_row_counts(SourceTables.parquet(spark, folder, tables.spec))
     return landed.select("table_name", F.col("row_count").alias("rows_landed"))
 
 
+def landed_tables(spark: SparkSession, root: str) -> SourceTables:
+    """The newest complete landing under ``root``; one that failed half-way is never seen."""
+    folder = current_release(spark, root)
+    if folder is None:
+        raise FileNotFoundError(f"no complete landing under {root}")
+    return SourceTables.parquet(spark, folder)
+
+
 def queue_lines(lines: DataFrame, reason: int = 1) -> DataFrame:
     """Queue rows ``(name, mon_reason)`` from lines, exactly as given (no trimming or dedup)."""
     return lines.select(F.col("value").alias("name"), F.lit(reason).cast("int").alias("mon_reason"))
@@ -97,49 +102,65 @@ def zone_count_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_quoted_csv(spark, path, counts.schema)
 
 
+def with_markers(runs: DataFrame, markers: DataFrame) -> DataFrame:
+    """The run table with the markers appended to it.
+
+    A marker keeps its id until the source gives the same id to a run of its
+    own; it then takes the next one above the source's that no marker has.
+    """
+    taken = runs.select(F.col("id").alias("_taken"))
+    clash = F.col("id") == F.col("_taken")
+    kept = markers.join(taken, clash, "left_anti")
+    largest = F.coalesce(runs.select(F.max("id")).scalar(), F.lit(0))
+    free = (
+        markers.agg(F.count("*").alias("n")).where("n > 0")
+        .select(F.explode(F.sequence(largest + 1, largest + F.col("n"))).alias("id"))
+        .join(kept.select("id"), "id", "left_anti")
+    )
+    # Both windows hold one row per marker.
+    moved = markers.join(taken, clash, "left_semi").select(
+        "started", "ended", F.row_number().over(Window.orderBy("id", "started")).alias("place")
+    ).join(free.withColumn("place", F.row_number().over(Window.orderBy("id"))), "place")
+    return runs.unionByName(kept).unionByName(moved.select("id", "started", "ended"))
+
+
 def append_run_marker(
-    spark: SparkSession, runs_path: str, as_of: int, marker_id: int | None = None
+    spark: SparkSession, runs: DataFrame, markers_path: str, as_of: int, marker_id: int | None = None
 ) -> DataFrame:
-    """Append a run marker ``(id, as_of, as_of)`` to the run table at ``runs_path``.
+    """Append a run marker ``(id, as_of, as_of)``; returns ``runs`` with all markers.
 
-    The id defaults to one more than the largest.  Nothing is appended when a
-    row with that id exists, or without an id when a marker of that instant
-    does.  Returns the table read back.
+    The markers have a table of their own at ``markers_path``, so rows that
+    ``runs`` gains later are there at the next call.  The id defaults to one more
+    than the largest of both.  Nothing is appended when a row with a given id
+    exists, or without one when an earlier call has marked that instant.
     """
     schema = DNS_SCHEMAS["run_stats"]
-    runs = spark.read.schema(schema).parquet(runs_path)
+
+    def stored() -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(markers_path)
+        except AnalysisException:  # no marker yet
+            return spark.createDataFrame([], schema)
+
+    markers = stored()
+    known = with_markers(runs, markers)
     if marker_id is None:
-        marked = F.max((F.col("started") == as_of) & (F.col("ended") == as_of))
-        wanted = runs.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"), marked.alias("marked"))
-        wanted = wanted.where(~F.coalesce("marked", F.lit(False))).select("id")
+        repeated = not markers.where(F.col("started") == as_of).isEmpty()
+        marker_id = known.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     else:
-        wanted = spark.range(1).select(F.lit(marker_id).cast("long").alias("id"))
-    marker = wanted.join(runs.select("id"), "id", "left_anti").select(
-        F.col("id").cast("long"), F.lit(as_of).cast("long").alias("started"),
-        F.lit(as_of).cast("long").alias("ended"),
-    )
-    row = marker.collect()
-    if row:
-        spark.createDataFrame(row, schema).write.mode("append").parquet(runs_path)
-    return spark.read.schema(schema).parquet(runs_path)
+        repeated = not known.where(F.col("id") == marker_id).isEmpty()
+    if repeated:
+        return known
+    spark.createDataFrame([(marker_id, as_of, as_of)], schema).coalesce(1).write.mode("append").parquet(markers_path)
+    return with_markers(runs, stored())
 
 
 def run_marker_insert(
     spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, marker_id: int | None = None
 ) -> DataFrame:
-    """Append a crawler run marker whose start and end are the audit time.
-
-    The source extract is read-only, so the run table is landed once into the
-    written-table folder of the source; later markers are appended there.
-    """
-    target = f"{lake_for(spark, source_dir)}/run_stats"
-    try:
-        landed = not spark.read.schema(DNS_SCHEMAS["run_stats"]).parquet(target).isEmpty()
-    except AnalysisException:
-        landed = False
-    if not landed:
-        read_parquet_table(spark, source_dir, "run_stats").write.mode("append").parquet(target)
-    return append_run_marker(spark, target, as_of, marker_id)
+    """Append a crawler run marker whose start and end are the audit time."""
+    runs = read_parquet_table(spark, source_dir, "run_stats")
+    return append_run_marker(spark, runs, f"{lake_for(spark, source_dir)}/run_markers", as_of, marker_id)
 
 
 # ---- the same results in SQL -------------------------------------------------------------

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowwatch.functions.time import date_of, lookback_months, month_bounds, parse_month
+from rowwatch.functions.time import date_of, lookback_months, month_bounds, next_month, parse_month
 from rowwatch.operators import volume as V
 from rowwatch.plans.common import DEFAULT_AS_OF, ledger_of, rrset
 from rowwatch.session import lake_for
@@ -90,24 +90,23 @@ def monthly_audit(
     return write_report(spark, {"volume": _audit(spark, source_dir, as_of, lookback)}, folder)["volume"]
 
 
-# First and last month the replay covers by default.
-HISTORY_START = "2018-01"
-HISTORY_END = "2019-08"
-
-
 def monthly_volume_history(
-    spark: SparkSession, source_dir: str, start: str = HISTORY_START, end: str = HISTORY_END, lookback: str = "days"
+    spark: SparkSession, source_dir: str, start: str | None = None, end: str | None = None, lookback: str = "days"
 ) -> DataFrame:
     """Replay the monthly audit for every month, each audited at 00:00 UTC on its 15th.
 
+    By default the months run from the first to the last sighting of a new set.
     All months are judged in one plan: one grouped scan of the parent table,
     one of the ledger, and joins on the month key.
     """
-    first, last = parse_month(start), parse_month(end)
-    days, m = [], first
-    while m <= last:
-        days.append(m.replace(day=15))
-        m = (m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1))
+    ends = rrset(spark, source_dir).agg(F.min("first_seen"), F.max("first_seen")).first()
+    days: list[dt.date] = []
+    if ends[0] is not None:
+        month = parse_month(start or date_of(ends[0]))
+        last = parse_month(end or date_of(ends[1]))
+        while month <= last:
+            days.append(month.replace(day=15))
+            month = next_month(month)
     added = V.monthly_added(rrset(spark, source_dir))
     zones = V.zone_month_end(ledger_of(spark, source_dir), DNS_SPEC.zone)
     return V.volume_audit(
@@ -174,10 +173,10 @@ EXPECTED_VOLUME_BAND_SQL = (
 
 MONTHLY_VOLUME_CHECK_SQL = f"SELECT month, actual, lo, hi, status FROM ({MONTHLY_AUDIT_SQL})"
 
-MONTHLY_VOLUME_HISTORY_SQL = _volume_sql(
-    f"SELECT (DATE '{HISTORY_START}-15' + INTERVAL (i) MONTH)::DATE AS d "
-    f"FROM range(0, 20) t(i)"
-)
+MONTHLY_VOLUME_HISTORY_SQL = _volume_sql(f"""
+SELECT unnest(generate_series(min({_MONTH_OF.format(c='first_seen')}), max({_MONTH_OF.format(c='first_seen')}), INTERVAL 1 MONTH))::DATE
+       + 14 AS d FROM rrset
+""")
 
 TRAILING_VOLUME_BASELINE_SQL = f"""
 WITH d AS ({_AS_OF_DAY_SQL}),

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from rowwatch.operators import ledger as L
 from rowwatch.operators.integrity import expiring_signatures
 from rowwatch.operators.profiling import seen_after, seen_before, seen_within
-from rowwatch.plans.sinks import run_marker_insert
+from rowwatch.plans.rules import integrity_gate, link_without_root_check
+from rowwatch.plans.sinks import land_source_tables, landed_tables, run_marker_insert
 from rowwatch.plans.streams import insert_counter_stream
 from rowwatch.session import lake_for
 from rowwatch.sources.extract import UnreadableTable, check_parquet
-from rowwatch.sources.schemas import DNS_SCHEMAS
+from rowwatch.sources.schemas import DNS_SCHEMAS, MONITORED_SOURCES
+from rowwatch.sources.tables import SourceTables
+from tests.conftest import data_dir
 
 SET = "id long, zone_id long, owner_name string, rr_type int, ttl int, first_seen long, last_seen long"
 
@@ -54,6 +57,48 @@ def test_markers_stay_and_do_not_repeat(spark, scratch):
     assert [tuple(r) for r in rows] == [(3, 1, 2), (4, 100, 100), (5, 200, 200)]
 
 
+def test_rows_that_the_source_gains_stand_beside_the_markers(spark, scratch):
+    def source_gains(*row):
+        spark.createDataFrame([row], DNS_SCHEMAS["run_stats"]).write.mode("append").parquet(f"{scratch}/run_stats.parquet")
+
+    def rows(**given):
+        return sorted(map(tuple, run_marker_insert(spark, scratch, **given).collect()))
+
+    source_gains(1, 100, 100)  # starts and ends at the marker's instant, yet is no marker
+    assert rows(as_of=100) == [(1, 100, 100), (2, 100, 100)]
+    source_gains(2, 150, 160)
+    source_gains(3, 170, 180)
+    assert rows(as_of=100) == [(1, 100, 100), (2, 150, 160), (3, 170, 180), (4, 100, 100)]
+    assert rows(as_of=200)[3:] == [(4, 100, 100), (5, 200, 200)]
+    assert rows(as_of=300, marker_id=3) == rows(as_of=200)
+
+
+def test_readers_never_see_half_a_landing(spark, scratch):
+    """A made-up source whose zone table has a sound footer and damaged rows."""
+    for name in MONITORED_SOURCES:
+        rows = [(1, "a." * 2000, 0, 1)] if name == "dns_zone" else []
+        spark.createDataFrame(rows, DNS_SCHEMAS[name]).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    source = SourceTables.parquet(spark, scratch)
+    land_source_tables(spark, source, f"{scratch}/landed")
+    whole = landed_tables(spark, f"{scratch}/landed").folder
+    part = next(f for f in os.listdir(f"{scratch}/dns_zone.parquet") if f.startswith("part"))
+    with open(f"{scratch}/dns_zone.parquet/{part}", "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 60)
+    os.remove(f"{scratch}/dns_zone.parquet/.{part}.crc")
+    with pytest.raises(Exception, match="(?i)parquet|read|FAILED"):
+        land_source_tables(spark, source, f"{scratch}/landed")
+    assert landed_tables(spark, f"{scratch}/landed").folder == whole
+
+
+def test_rules_read_only_what_they_count(spark):
+    def read(plan):
+        return {os.path.basename(f).removesuffix(".parquet") for f in plan(spark, f"{data_dir()}/sf0.001").inputFiles()}
+
+    assert read(integrity_gate) == {"rrset", "exp_rrset", "row_count_ledger"}
+    assert read(link_without_root_check) == {"rrset", "exp_rrset", "rrset_exp_rel", "row_count_ledger"}
+
+
 def test_every_part_is_checked(spark, scratch):
     folder = f"{scratch}/dns_zone.parquet"
     spark.range(20).selectExpr("id", "'z.' AS zone_name", "id AS added", "1 AS mon_reason").repartition(2).write.parquet(folder)

@@ -19,7 +19,7 @@ from rowwatch.functions.time import (
     utc_date,
     utc_month,
 )
-from rowwatch.sources.jdbc import count_query, custom_schema
+from rowwatch.sources.jdbc import bounds_query, count_query, custom_schema
 from rowwatch.sources.schemas import DNS_SCHEMAS
 
 
@@ -51,7 +51,8 @@ def test_audit_clock_reads_now():
 
 def test_jdbc_options():
     assert custom_schema(DNS_SCHEMAS["run_stats"]) == "id BIGINT, started BIGINT, ended BIGINT"
-    assert count_query("SS_RR") == "(SELECT COUNT(*) AS row_count FROM SS_RR) counted"
+    assert count_query("records") == "(SELECT COUNT(*) AS row_count FROM records) counted"
+    assert bounds_query("records", "id") == "(SELECT MIN(id) AS low, MAX(id) AS high FROM records) bounds"
     assert count_query("crawl", "stat_table", "o'k") == (
         "(SELECT COUNT(*) AS row_count FROM crawl WHERE stat_table = 'o''k') counted"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from rowwatch.plans import daily, integrity, ledger, profiling, rules, sinks, streams, volume
+from rowwatch.plans import daily, history, integrity, ledger, profiling, rules, sinks, streams, volume, zones
 from tests.conftest import data_dir, duck_for, normalized
 
 CASES = [
@@ -84,6 +84,17 @@ CASES = [
     (sinks.run_marker_insert, sinks.RUN_MARKER_INSERT_SQL),
     (streams.insert_counter_stream, streams.INSERT_COUNTER_STREAM_SQL),
     (streams.daily_additions_stream, streams.DAILY_ADDITIONS_STREAM_SQL),
+    (streams.live_integrity_stream, streams.LIVE_INTEGRITY_STREAM_SQL),
+    (history.expired_set_archiving, history.EXPIRED_SET_ARCHIVING_SQL),
+    (history.set_history_build, history.SET_HISTORY_SQL),
+    (history.record_change_log, history.RECORD_CHANGE_LOG_SQL),
+    (history.signature_coverage_gaps, history.SIGNATURE_COVERAGE_GAPS_SQL),
+    (history.consistent_release_build, history.CONSISTENT_RELEASE_SQL),
+    (history.ledger_reconciliation, history.LEDGER_RECONCILIATION_SQL),
+    (history.crawler_run_report, history.CRAWLER_RUN_REPORT_SQL),
+    (zones.zone_security_status, zones.ZONE_SECURITY_STATUS_SQL),
+    (zones.closest_parent_zone, zones.CLOSEST_PARENT_ZONE_SQL),
+    (zones.volume_change_points, zones.VOLUME_CHANGE_POINTS_SQL),
 ]
 
 EXTRACTS = ["sf0.001", "sf0.01", "odd"]
