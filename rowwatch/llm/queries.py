@@ -11,6 +11,7 @@ from rowwatch.llm.byte_pairs import token_counts
 from rowwatch.llm.decontamination import benchmark_leaks
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import edited_fingerprints
+from rowwatch.llm.host_trust import ALLOW, BLOCK, Rule, judged_urls
 from rowwatch.llm.main_text import main_texts
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import pack_documents
@@ -90,3 +91,11 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 per cent common shingles of five words."""
     return near_duplicates(_table(spark, source_dir, "documents"), percent=85)
+
+
+URL_RULES = (Rule(BLOCK, "net"), Rule(ALLOW, "example.net", "/en/"), Rule(BLOCK, "example.com", "/de/"), Rule(ALLOW, "org", "/fr/"))
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules on its URL or else by the links between hosts."""
+    return judged_urls(_table(spark, source_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
