@@ -10,15 +10,18 @@
 4. Inside each loose group full shingle sets confirm the links, and connected
    components of confirmed links give the result.
 
-Groups larger than a task should hold are cut into chunks, and each pair of
-chunks is a task of its own; every pair of members still meets.  Tasks return
-a spanning forest of the links they find, never all pairs.
+A group larger than a task should hold is cut into chunks.  Each chunk is linked
+in itself and with one representative of the group, which joins a group of near
+copies at once.  Members that are still apart from the group's largest part then
+meet all chunks, so every pair that could join two parts is compared, and the
+rows sent grow with the group and not with its square.  Tasks return a spanning
+forest of the links they find, never all pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,22 +92,45 @@ def _sign(width: int):
     return run
 
 
-def _chunked(members: DataFrame, group: str, weight: str, most: int) -> DataFrame:
-    """Members with a column ``task``: one value for each pair of chunks of a group.
+def _group_components(members: DataFrame, most: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected components of ``members (grp, doc_id, weight)`` by the links inside each group.
 
-    A group whose weights sum to at most ``most`` is one chunk and one task.
+    ``linked`` takes ``(task, doc_id)`` and returns the links it finds within
+    each task.  A task holds members of about ``most`` weight, or twice that.
     """
-    sizes = members.groupBy(group).agg(
-        F.count("*").alias("_n"), F.ceil(F.sum(weight) / F.lit(most)).cast("int").alias("_chunks")
+    groups = (
+        members.groupBy("grp")
+        .agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / F.lit(most)).cast("int").alias("chunks"), F.min("doc_id").alias("first"))
+        .where("n > 1")
+        .drop("n")
+        .transform(checkpointed)
+    )
+    large = groups.where("chunks > 1")
+    chunk, every_chunk = F.expr("CAST(pmod(xxhash64(doc_id), chunks) AS INT)"), F.explode(F.expr("sequence(0, chunks - 1)"))
+    first = large.withColumn("doc_id", F.col("first")).withColumn("own", chunk).withColumn("chunk", every_chunk).where("chunk <> own")
+    tasks = members.join(groups, "grp").withColumn("chunk", chunk).select("grp", "chunk", "doc_id").unionByName(
+        first.select("grp", "chunk", "doc_id")
     )
-    own = F.expr("CAST(pmod(xxhash64(doc_id), _chunks) AS INT)")
-    return (
-        members.join(sizes.where("_n > 1"), group)
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.expr("sequence(0, _chunks - 1)")))
-        .withColumn("task", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-        .drop("_n", "_chunks", "_own", "_other")
+    links = linked(tasks.select(F.xxhash64("grp", "chunk").alias("task"), "doc_id")).transform(checkpointed)
+    parts = connected_components(links)
+    if large.isEmpty():
+        return parts
+
+    cut = members.join(large, "grp").withColumn("chunk", chunk).join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "grp", "doc_id", "weight", "chunk", "chunks", F.coalesce("component", "doc_id").alias("part")
+    ).transform(checkpointed)
+    largest = cut.groupBy("grp", "part").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
+    apart = cut.join(largest, "grp").where("part <> largest").transform(checkpointed)
+    if apart.isEmpty():
+        return parts
+    shares = apart.groupBy("grp").agg(F.ceil(F.sum("weight") / F.lit(most)).cast("int").alias("shares"))
+    staying = cut.join(shares, "grp").withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
+    asking = (
+        apart.join(shares, "grp").withColumn("share", F.expr("CAST(pmod(xxhash64(doc_id, 1), shares) AS INT)")).withColumn("chunk", every_chunk)
     )
+    again = staying.select("grp", "chunk", "share", "doc_id").unionByName(asking.select("grp", "chunk", "share", "doc_id")).distinct()
+    more = linked(again.select(F.xxhash64("grp", "chunk", "share").alias("task"), "doc_id"))
+    return connected_components(links.unionByName(more))
 
 
 def _loose_links(least: float):
@@ -135,29 +161,46 @@ def _loose_links(least: float):
 
 
 def set_links(values: np.ndarray, ranges: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sets: 100 * intersection >= percent * union."""
+    """A spanning forest of the links between sets: 100 * intersection >= percent * union.
+
+    Only sets without a link yet are looked for, so a group of near copies is
+    done after its first set.  Whenever half of them have found one, the lists of
+    holders are thinned out.
+    """
     n = np.diff(ranges)
     _, terms = np.unique(values, return_inverse=True)
-    holder = np.repeat(np.arange(len(n)), n)[np.argsort(terms, kind="stable")]
-    posting = np.concatenate([[0], np.cumsum(np.bincount(terms))])
+    kinds = int(terms.max()) + 1 if len(terms) else 0
+    order = np.argsort(terms, kind="stable")
+    holder, held = np.repeat(np.arange(len(n)), n)[order], terms[order]
     links: list[tuple[int, int]] = []
     open_ = np.ones(len(n), bool)
-    for root in range(len(n)):
-        if not open_[root]:
+    left, thinned = len(n), 2 * len(n) + 1
+    queue: list[int] = []
+    root = 0
+    while left:
+        if 2 * left < thinned:
+            keep = open_[holder]
+            holder, held, thinned = holder[keep], held[keep], left
+            posting = np.searchsorted(held, np.arange(kinds + 1))
+        if not queue:
+            while not open_[root]:
+                root += 1
+            open_[root] = False
+            left -= 1
+            queue.append(root)
+        at = queue.pop()
+        own = terms[ranges[at] : ranges[at + 1]]
+        sizes = posting[own + 1] - posting[own]
+        ends = np.cumsum(sizes)
+        if not len(ends) or not ends[-1]:
             continue
-        open_[root] = False
-        queue = [root]
-        while queue:
-            at = queue.pop()
-            own = terms[ranges[at] : ranges[at + 1]]
-            sizes = posting[own + 1] - posting[own]
-            ends = np.cumsum(sizes)
-            where = np.arange(ends[-1]) + np.repeat(posting[own] - ends + sizes, sizes)
-            shared = np.bincount(holder[where], minlength=len(n))
-            hits = np.flatnonzero(open_ & (100 * shared >= percent * (n[at] + n - shared)))
-            open_[hits] = False
-            links += [(at, int(x)) for x in hits]
-            queue += hits.tolist()
+        where = np.arange(ends[-1]) + np.repeat(posting[own] - ends + sizes, sizes)
+        found, shared = np.unique(holder[where], return_counts=True)
+        hits = found[open_[found] & (100 * shared >= percent * (n[at] + n[found] - shared))]
+        open_[hits] = False
+        left -= len(hits)
+        links += [(at, int(x)) for x in hits]
+        queue += hits.tolist()
     return links
 
 
@@ -194,7 +237,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     smallest id that links reach; ``kept`` marks that document.  A-Z count as
     a-z.  A text with fewer words is one shingle.  Documents without words, or
     with null text, have no shingles and stand alone.  Repeated rows of one id
-    each give a row; a row without an id is its own component (null) and kept.
+    each give a row; an id with several texts is linked by any of them.  A row
+    without an id is its own component (null) and kept.
     """
     estimate = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (2 * FUNCTIONS)) ** 0.5
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -205,24 +249,29 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
         .agg(F.min("doc_id").alias("class_id"))
         .transform(checkpointed)
     )
-    members = signed.select("doc_id", "n_shingles", "bands", "signature").join(
-        classes.select(F.col("class_id").alias("doc_id")), "doc_id"
-    ).dropDuplicates(["doc_id"])
-    banded = members.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    bucketed = banded.join(shared, "band").join(members.select("doc_id", "signature"), "doc_id")
-    loose = _by_task(_chunked(bucketed.withColumn("one", F.lit(1)), "band", "one", BUCKET_ROWS)).select(
-        "task", "doc_id", "signature"
-    )
-    groups = connected_components(loose.mapInArrow(_loose_links(estimate), LINKS))
-
-    grouped = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("loose")).join(
-        members.select("doc_id", "n_shingles"), "doc_id"
-    )
-    tasks = _chunked(grouped, "loose", "n_shingles", CHUNK_SHINGLES).select("doc_id", "task")
-    texts = tasks.join(documents, "doc_id")
-    links = _by_task(texts).select("task", "doc_id", "text").mapInArrow(_confirmed_links(width, percent), LINKS)
-    components = connected_components(links)
+    members = signed.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id").where("n_shingles > 0").select(
+        "doc_id", "n_shingles", "bands", "signature", "set_high", "set_low"
+    ).dropDuplicates(["doc_id", "set_high", "set_low"])
+    banded = members.select("doc_id", F.explode("bands").alias("grp")).withColumn("weight", F.lit(1))
+
+    def loosely(tasks: DataFrame) -> DataFrame:
+        rows = tasks.join(members.select("doc_id", "signature"), "doc_id")
+        return _by_task(rows).select("task", "doc_id", "signature").mapInArrow(_loose_links(estimate), LINKS)
+
+    def surely(tasks: DataFrame) -> DataFrame:
+        rows = tasks.join(documents, "doc_id")
+        return _by_task(rows).select("task", "doc_id", "text").mapInArrow(_confirmed_links(width, percent), LINKS)
+
+    groups = _group_components(banded, BUCKET_ROWS, loosely)
+    sizes = members.groupBy("doc_id").agg(F.sum("n_shingles").alias("weight"))
+    grouped = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")).join(sizes, "doc_id")
+    components = _group_components(grouped, CHUNK_SHINGLES, surely)
+    texts = signed.where("n_shingles > 0").groupBy("doc_id").agg(F.min("set_high").alias("a"), F.max("set_high").alias("b"))
+    several = texts.where("a <> b").select("doc_id").transform(checkpointed)
+    if not several.isEmpty():
+        own = signed.join(several, "doc_id").join(classes, ["set_high", "set_low"]).select("doc_id", "class_id")
+        same = own.join(own.groupBy("doc_id").agg(F.min("class_id").alias("b")), "doc_id").select(F.col("class_id").alias("a"), "b")
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(same))
 
     named = classes.join(
         components.select(F.col("node").alias("class_id"), "component"), "class_id", "left"

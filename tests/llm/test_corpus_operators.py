@@ -18,6 +18,7 @@ from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, merge, resemblance
 from rowwatch.llm.main_text import main_texts, page_blocks
+from rowwatch.llm import near_duplicates as near
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import fill_sequences, pack_documents
 from rowwatch.llm.queries import word_tokenizer
@@ -84,6 +85,66 @@ def test_near_duplicates(documents, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def components_by_hand(rows, percent=85):
+    sets = [shingle_set(text) for _, text in rows]
+    part = [i for i, _ in rows]
+    for _ in rows:
+        before = list(part)
+        for a, (i, _) in enumerate(rows):
+            for b, (j, _) in enumerate(rows):
+                both = len(sets[a] & sets[b])
+                if part[a] != part[b] and (i == j or both and 100 * both >= percent * len(sets[a] | sets[b])):
+                    part[a] = part[b] = min(part[a], part[b])
+        if part == before:
+            break
+    return part
+
+
+def test_near_copies_in_chunks(spark, monkeypatch):
+    """Groups far larger than a task's share: near copies, chains of edits, and strangers with much in common."""
+    monkeypatch.setattr(near, "BUCKET_ROWS", 6)
+    monkeypatch.setattr(near, "CHUNK_SHINGLES", 700)
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(500)}" for _ in range(100)]
+    rows, chained = [], list(base)
+    for i in range(90):
+        words = list(base)
+        if i % 3 == 1:  # a chain: each text is near the one before, its ends are far apart
+            chained[i] = f"x{i}"
+            words = list(chained)
+        elif i % 3 == 2:
+            for at in rng.sample(range(100), i % 5):
+                words[at] = f"y{i}"
+        rows.append((rng.randrange(10**6), " ".join(words)))
+    want = dict(zip([i for i, _ in rows], components_by_hand(rows), strict=True))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == want
+    assert 1 < len(set(want.values())) < 60
+
+
+def test_work_on_near_copies_grows_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(near, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(near, "CHUNK_SHINGLES", 5000)
+    sent = {}
+    real = near._by_task
+
+    for size in (300, 1200):
+        counted = []
+        monkeypatch.setattr(near, "_by_task", lambda rows, counted=counted: counted.append(rows.count()) or real(rows))
+        rows = [(i, " ".join(f"w{k}" for k in range(100)) + f" end{i}") for i in range(size)]
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert found.where("component_id <> 0").isEmpty()
+        sent[size] = sum(counted)
+    assert sent[1200] < 5 * sent[300]
+
+
+def test_several_texts_of_one_id(spark):
+    text = {n: " ".join(f"{n}{i}" for i in range(60)) for n in "abc"}
+    rows = [(5, text["a"]), (5, text["b"]), (7, text["a"] + " x"), (8, text["b"] + " x"), (9, text["c"]), (1, text["c"]), (9, text["a"])]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(i, 1) for i in sorted(i for i, _ in rows)]
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 40)] + [(5, 3), (7, 5), (2, 2)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
