@@ -233,8 +233,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``coverage`` is the share of the item's words (of one passage of a long
     item) found in order near ``first_word`` of the document; ``similarity`` is
     the cosine in latent space.  Case and punctuation are ignored.
-    Null and empty texts hold and match nothing.  Repeated rows of an id give
-    repeated pairs.  An empty benchmark or empty documents give no pairs.
+    Null and empty texts hold and match nothing.  Rows of one id count as one
+    document, and so do all rows without an id.  An empty benchmark or empty documents give no pairs.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -288,8 +288,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
         leaks = leaks.unionByName(texts.mapInArrow(_search(shared), LEAKS))
     best = F.max_by(F.struct("similarity", "first_word"), "coverage").alias("best")
-    if blocks <= 1:
-        return leaks
     return leaks.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), best).select(
         "doc_id", "item_id", "best.similarity", "coverage", "best.first_word"
     )

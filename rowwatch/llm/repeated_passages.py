@@ -156,13 +156,13 @@ def _windows(window: int):
     return run
 
 
-def _without(window: int):
-    """Texts without the words that repeated windows cover."""
+def _without(window: int, copied: str, begins: str):
+    """Texts without the words that repeated windows cover, or whole copies, as two columns of these names say."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, totals, removed = [], [], []
-            rows = zip(*(batch.column(c).to_pylist() for c in ("text", "copy", "starts")), strict=True)
+            rows = zip(*(batch.column(c).to_pylist() for c in ("text", copied, begins)), strict=True)
             for text, copy, starts in rows:
                 words = (text or "").encode().split()
                 gone = 0
@@ -181,7 +181,7 @@ def _without(window: int):
                 totals.append(len(words))
                 removed.append(gone)
             new = {"kept_text": texts, "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
-            old = {c: batch.column(c) for c in batch.schema.names if c not in ("copy", "starts")}
+            old = {c: batch.column(c) for c in batch.schema.names if c not in (copied, begins)}
             yield pa.RecordBatch.from_pydict(old | new)
 
     return run
@@ -195,14 +195,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     space and compared byte for byte; windows are judged on the texts given,
     not on what is left.  ``kept_text`` joins the words that stay by one space.
     Null and empty texts have no words.  A row without an id stays as it is and
-    removes nothing elsewhere.  Columns of these three names are replaced.
+    removes nothing elsewhere; so does one whose id also bears another text, as
+    there is no telling which was meant.  Equal rows of one id are one document.
+    Columns of these three names are replaced; others are kept, whatever their names.
     """
     documents = documents.drop("kept_text", "n_words", "n_removed")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    # Whole copies: every window of the text already starts in the first copy.
     keyed = texts.select("doc_id", F.md5("text").alias("key"))
+    ends = keyed.groupBy("doc_id").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    unclear = ends.where("low < high").select("doc_id").transform(checkpointed)
+    if not unclear.isEmpty():
+        texts, keyed = (rows.join(unclear, "doc_id", "left_anti") for rows in (texts, keyed))
+
+    # Whole copies: every window of the text already starts in the first copy.
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = (
         keyed.join(firsts.where("first < last"), "key").where("doc_id > first").select("doc_id").distinct()
@@ -226,7 +233,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("starts"))
     )
-    marks = repeats.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full").transform(checkpointed)
-    marked = documents.join(marks.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    marks = repeats.join(copies.withColumn("copied", F.lit(True)), "doc_id", "full").transform(checkpointed)
+    # Longer than any column of the documents, so no name can clash.
+    free = "_" * (1 + max(map(len, documents.columns)))
+    marks = marks.select(
+        F.col("doc_id").alias(f"{free}id"), F.col("copied").alias(f"{free}copied"), F.col("starts").alias(f"{free}starts")
+    )
+    marked = documents.join(marks, F.col("doc_id") == F.col(f"{free}id"), "left").drop(f"{free}id")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return marked.mapInArrow(_without(window), f"{fields}, kept_text string, n_words long, n_removed long")
+    without = _without(window, f"{free}copied", f"{free}starts")
+    return marked.mapInArrow(without, f"{fields}, kept_text string, n_words long, n_removed long")

@@ -18,6 +18,7 @@ from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, merge, resemblance
 from rowwatch.llm.main_text import main_texts, page_blocks
+from rowwatch.llm import decontamination
 from rowwatch.llm import near_duplicates as near
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import fill_sequences, pack_documents
@@ -167,6 +168,29 @@ def test_repeated_passages(documents, texts, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_of_odd_rows(spark):
+    """An id with two texts, equal rows of one id, and columns named like what the operator uses inside."""
+    text = {n: " ".join(f"{n}{i}" for i in range(80)) for n in "abc"}
+    rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (3, text["b"] + " x"), (4, text["c"]), (4, text["c"]), (5, "y " + text["c"])]
+    made = spark.createDataFrame([(*row, "s", 1, 2) for row in rows], "doc_id long, text string, copy string, starts int, doc_ids int")
+    found = remove_repeated_passages(made).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["copy"], r["starts"]) for r in found) == sorted(
+        (i, len(t.split()), 80 if i == 5 else 0, "s", 1) for i, t in rows)
+
+
+def test_pairs_are_the_same_for_one_block_and_several(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(25))) for i in range(12)]
+    rows = [(i % 9 if i % 5 else None, f"before {text} after") for i, text in items] * 2
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for at_once in (4000, 5):
+        monkeypatch.setattr(decontamination, "PASSAGES_AT_ONCE", at_once)
+        found.append(sorted(((r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents, benchmark).collect()), key=repr))
+    assert found[0] == found[1] == sorted({(i, item) for (i, _), (item, _) in zip(rows, items, strict=False)}, key=repr)
+
+
 def test_shards(documents, texts, empty):
     rows = balanced_shards(documents, 4).collect()
     sums, slots, shard_of = defaultdict(int), defaultdict(list), {}
