@@ -30,8 +30,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Repeated rows of one document become one; rows without an id stay.
     """
-    copies = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"])
+    copies = near_duplicates(docs, percent=80).where("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that neither contain nor paraphrase a benchmark item."""
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked"), "left_anti")
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
