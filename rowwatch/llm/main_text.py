@@ -4,7 +4,7 @@ Each page is read into text blocks, each with its path of enclosing elements
 and their presentation (tag, classes, id).  Pages of one host are merged path by
 path: a path whose blocks say and look the same on most pages carries little
 information and is removed from every page of the host, as is a single text that
-most pages repeat at one path.  Elements whose purpose is known
+most pages repeat at one path, unless it heads text of the page's own.  Elements whose purpose is known
 (navigation, forms, advertising, comments and the like) go on any host, and
 plain paragraphs of an article always stay, so copied pages keep their text.
 """
@@ -181,14 +181,37 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+_HEADING = re.compile(r"h[1-6]\b")
+
+
+def _informative(blocks: list[tuple], dull: set[str]) -> list[tuple]:
+    """The blocks without those that the site repeats.
+
+    A repeated heading stays when the next block stays and lies in the element
+    around the heading: it then heads text of the page's own, such as the list
+    under "Ingredients".
+    """
+    kept: list[tuple] = []
+    after = ""  # path of the next block, if that stays
+    for block in reversed(blocks):
+        path, text, _, plain = block
+        if not plain and (path in dull or f"{path} {_number(text)}" in dull):
+            around, _, own = path.rpartition("/")
+            if not (_HEADING.match(own) and after.startswith(f"{around}/")):
+                after = ""
+                continue
+        after = path
+        kept.append(block)
+    return kept[::-1]
+
+
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, dull in zip(batch.column("html").to_pylist(), batch.column("dull").to_pylist(), strict=True):
             blocks = page_blocks(html or "")
             if dull:
-                known = set(dull)
-                blocks = [b for b in blocks if b[3] or (b[0] not in known and f"{b[0]} {_number(b[1])}" not in known)]
+                blocks = _informative(blocks, set(dull))
             article = [b for b in blocks if b[2]]
             texts.append("\n".join(b[1] for b in article or blocks))
         yield pa.RecordBatch.from_arrays(

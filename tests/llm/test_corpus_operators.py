@@ -373,3 +373,18 @@ def test_domain_scores_know_rare_words(spark):
     found = {r["doc_id"]: r["score"] for r in cross_entropy_difference(table, table.where("doc_id IN (11, 13)")).collect()}
     assert found[11] == found[13] < found[10] == found[12]
     assert found[10] - found[11] > 3
+
+
+def test_repeated_headings_stay_over_own_text(spark):
+    """Made-up recipe pages without an article element: equal headings, menus and notices on every page."""
+    rng = random.Random(4)
+    some = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(12))
+    rows, want = [], {}
+    for i in range(20):
+        title, items, method = some(), [some() for _ in range(3)], some()
+        rows.append((i, f"http://cook.test/{i}", f"""<body><div class="top"><h2>Cook's corner</h2></div><div><h3>All recipes</h3><ul><li>Soups</li><li>Cakes</li></ul></div>
+            <div class="page"><h1>{title}</h1><h2>Ingredients</h2><ul>{"".join(f"<li>{x}</li>" for x in items)}</ul><h2>Method</h2><p>{method}</p></div>
+            <div class="end"><h2>Newsletter</h2><p>Write to us.</p></div></body>"""))
+        want[i] = "\n".join([title, "Ingredients", *items, "Method", method])
+    found = main_texts(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == want
