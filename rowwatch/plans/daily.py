@@ -3,7 +3,7 @@
 1. Read the monitored tables with their declared schemas.
 2. Create the ledger if it is absent, count every monitored table and
    append the counts as one run, before any rule runs.  A retry of a run
-   whose rows were already committed reuses its run id and appends nothing.
+   at the same instant counts again under its run id; readers see the newest counts.
 3. Derive the run's inserted rows from the ledger's own rows for this run
    and the one before it, so the rules never see a recount, and write them
    as the run's delta report.
