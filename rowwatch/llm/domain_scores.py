@@ -9,7 +9,7 @@ The models grow with the corpus and no task holds a whole one.  Documents are
 put together in chunks of a few megabytes.  Each chunk sends its different
 bigrams, then its different words, with their counts to tasks that each sum one
 range of hashes, and gets the sums of just these back.  However frequent a
-bigram is, a chunk sends it once.
+bigram is, a chunk sends it once.  Texts, hashes and counts are stored packed.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +29,32 @@ from rowwatch.llm.words import SLICE_BYTES, byte_slices, mix, split
 
 LEAST_COUNT = 2  # rarer bigrams back off to single words, at any size of the corpus
 DISCOUNT = 0.7
-RANGE_BYTES = 16 << 20  # of text for each range of hashes
+RANGE_WORDS = 2_500_000  # of all texts, for each range of hashes
 
 CHUNK = "chunk long, doc_id array<long>, target array<boolean>, data binary, ends binary, n long, t long"
 PARTS = "part int, chunk long, keys binary, counts binary"
 SUMS = "part int, chunk long, sums binary, found long"
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed rows of numbers: all first bytes, then all second ones, as the upper bytes are mostly 0."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpack(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    rows = np.ascontiguousarray(planes.reshape(columns * np.dtype(kind).itemsize, -1).T)
+    return rows.view(kind).reshape(-1, columns)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for row, end, data, offsets in byte_slices(batch.column("text"), 2 * SLICE_BYTES):
             ends = pa.array([0, end - row], pa.int32())
             ids, target = (pa.ListArray.from_arrays(ends, batch.column(c).slice(row, end - row)) for c in ("doc_id", "target"))
-            texts = [pa.array([x.tobytes()], pa.binary()) for x in (data, offsets.astype(np.int64))]
+            texts = [pa.array([_pack(x)], pa.binary()) for x in (data, offsets.astype(np.int64))]
             counts = split(data, offsets).counts()
             chosen = batch.column("target").slice(row, end - row).to_numpy(zero_copy_only=False)
             totals = [pa.array([int(x.sum())], pa.int64()) for x in (counts, counts[chosen])]
@@ -66,7 +79,7 @@ class _Chunk:
 
 
 def _read(batch: pa.RecordBatch, i: int) -> _Chunk:
-    data, ends = (np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in (("data", np.uint8), ("ends", np.int64)))
+    data, ends = (_unpack(batch.column(c)[i].as_py(), kind)[:, 0] for c, kind in (("data", np.uint8), ("ends", np.int64)))
     found = split(data, ends)
     hashes, counts = found.hashes(lower=True), found.counts()
     before = np.concatenate([np.zeros(1, np.uint64), hashes])[: len(hashes)]
@@ -78,22 +91,22 @@ def _read(batch: pa.RecordBatch, i: int) -> _Chunk:
     return _Chunk(counts, text, target, pairs, pair, words, places[: len(hashes)], places[len(hashes) :])
 
 
-def _sums(batch: pa.RecordBatch, column: str, i: int, kind: type) -> np.ndarray:
+def _sums(batch: pa.RecordBatch, column: str, i: int, kind: type, columns: int) -> np.ndarray:
     """What all chunks together have of each of the chunk's keys, a column for each count."""
     parts = batch.column(column)[i].as_py() or []
-    return np.frombuffer(b"".join(x["sums"] for x in parts), kind)
+    return np.concatenate([np.zeros((0, columns), kind), *(_unpack(x["sums"], kind, columns) for x in parts)])
 
 
 def _pair_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
     chunk = _read(batch, i)
     counts = [np.bincount(chunk.pair, weights, len(chunk.pairs)) for weights in (None, chunk.target)]
-    return chunk.pairs, np.stack(counts, axis=1).astype(np.uint32)
+    return chunk.pairs, np.stack(counts, axis=1).astype(np.uint64)
 
 
 def _word_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
     """For both models: how often each word occurs, precedes another, and what its kept bigrams take of that."""
     chunk = _read(batch, i)
-    pairs = _sums(batch, "pairs", i, np.uint32).reshape(-1, 2).astype(float)
+    pairs = _sums(batch, "pairs", i, np.uint64, 2).astype(float)
     made = []
     for model, weights in enumerate((np.ones(len(chunk.word)), chunk.target.astype(float))):
         share = np.where(pairs[:, 0] >= LEAST_COUNT, np.maximum(pairs[:, model] - DISCOUNT, 0) / np.maximum(pairs[:, model], 1), 0)
@@ -116,7 +129,8 @@ def _parts(count: Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]]
                     [
                         pa.array([n for n, _, _ in rows], pa.int32()),
                         pa.array([chunk] * len(rows), pa.int64()),
-                        *(pa.array([x[a:b].tobytes() for _, a, b in rows], pa.binary()) for x in (keys, counts)),
+                        pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+                        pa.array([_pack(counts[a:b]) for _, a, b in rows], pa.binary()),
                     ],
                     ["part", "chunk", "keys", "counts"],
                 )
@@ -126,12 +140,12 @@ def _parts(count: Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]]
 
 def _summed(kind: type, columns: int):
     def run(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, kind) for x in table.column("counts").to_pylist()]).reshape(-1, columns)
+        keys = [np.cumsum(_unpack(x, np.uint64)[:, 0], dtype=np.uint64) for x in table.column("keys").to_pylist()]
+        counts = np.concatenate([_unpack(x, kind, columns) for x in table.column("counts").to_pylist()])
         found, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.stack([np.bincount(place, counts[:, i], len(found)) for i in range(columns)], axis=1).astype(kind)
         ends = np.cumsum([0, *map(len, keys)])
-        made = [sums[place[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        made = [_pack(sums[place[a:b]]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         sizes = [len(found)] + [0] * (len(keys) - 1)
         return pa.table(
             [table.column("part"), table.column("chunk"), pa.array(made, pa.binary()), pa.array(sizes, pa.int64())],
@@ -151,8 +165,8 @@ def _losses(n_words: list[int], vocabulary: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk = _read(batch, i)
-                pairs = _sums(batch, "pairs", i, np.uint32).reshape(-1, 2).astype(float)[chunk.pair]
-                words = _sums(batch, "words", i, np.float64).reshape(-1, 2, 3)
+                pairs = _sums(batch, "pairs", i, np.uint64, 2).astype(float)[chunk.pair]
+                words = _sums(batch, "words", i, np.float64, 6).reshape(-1, 2, 3)
                 losses = []
                 for model, total in enumerate(n_words):
                     occurs, precedes, taken = words[:, model].T
@@ -188,14 +202,14 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
         .mapInArrow(_chunks, CHUNK)
         .transform(checkpointed)
     )
-    size, *n_words = (x or 0 for x in chunks.agg(F.sum(F.octet_length("data")), F.sum("n"), F.sum("t")).first())
-    ranges = 1 + size // RANGE_BYTES
+    n_words = [x or 0 for x in chunks.agg(F.sum("n"), F.sum("t")).first()]
+    ranges = 1 + n_words[0] // RANGE_WORDS
 
     def summed(rows: DataFrame, count: Callable, kind: type, columns: int) -> DataFrame:
         parts = rows.mapInArrow(_parts(count, ranges), PARTS)
         return parts.groupBy("part").applyInArrow(_summed(kind, columns), SUMS).transform(checkpointed)
 
-    with_pairs = _with_sums(chunks, summed(chunks, _pair_counts, np.uint32, 2), "pairs")
+    with_pairs = _with_sums(chunks, summed(chunks, _pair_counts, np.uint64, 2), "pairs")
     words = summed(with_pairs, _word_counts, np.float64, 6)
     vocabulary = words.agg(F.sum("found")).first()[0] or 0
     return _with_sums(with_pairs, words, "words").mapInArrow(

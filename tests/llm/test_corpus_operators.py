@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, merge, resemblance
 from rowwatch.llm.main_text import main_texts, page_blocks
-from rowwatch.llm import decontamination
+from rowwatch.llm import decontamination, domain_scores
 from rowwatch.llm import near_duplicates as near
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import fill_sequences, pack_documents
@@ -366,6 +367,40 @@ def test_plain_text_that_a_site_repeats_goes(spark):
     assert found == {i: f"Own {i}\nMore {i}" for i in range(20)}
 
 
+def test_losses_equal_a_direct_computation(documents, texts, monkeypatch):
+    monkeypatch.setattr(domain_scores, "RANGE_WORDS", 5_000)  # several ranges of hashes
+    chosen = {i for i in texts if i % 3 == 0}
+    split = {i: (t or "").translate({c: c + 32 for c in range(65, 91)}).split() for i, t in texts.items()}
+    pairs_of = {i: list(zip([None, *words], words, strict=False)) for i, words in split.items()}
+    everywhere = Counter(pair for pairs in pairs_of.values() for pair in pairs)
+    vocabulary = 1 + len({w for words in split.values() for w in words})  # the beginning of a text counts as one
+
+    def losses(ids) -> dict[int, float]:
+        pairs = Counter(pair for i in ids for pair in pairs_of[i])
+        words, before = Counter(), Counter()
+        for (first, second), n in pairs.items():
+            words[second] += n
+            before[first] += n
+        taken = Counter()
+        for (first, _), n in ((pair, n) for pair, n in pairs.items() if everywhere[pair] >= 2):
+            taken[first] += n - 0.7
+        found = {}
+        for i, own in pairs_of.items():
+            each = []
+            for first, second in own:
+                times = max(before[first], 1)
+                kept = max(pairs[first, second] - 0.7, 0) if everywhere[first, second] >= 2 else 0
+                alone = (words[second] + 0.5) / (words.total() + 0.5 * vocabulary)
+                each.append(-math.log(kept / times + min(max(1 - taken[first] / times, 1e-6), 1) * alone))
+            found[i] = sum(each) / max(len(each), 1)
+        return found
+
+    background, target = losses(texts), losses(chosen)
+    rows = cross_entropy_difference(documents, documents.where("doc_id % 3 = 0")).collect()
+    assert {r["doc_id"]: r["target_loss"] for r in rows} == pytest.approx(target)
+    assert {r["doc_id"]: r["background_loss"] for r in rows} == pytest.approx(background)
+
+
 def test_domain_scores_know_rare_words(spark):
     common = " ".join(f"w{i}" for i in range(40_000))
     rows = [(i, common, 1, "") for i in range(3)] + [(10 + i, f"r{i % 2} s{i % 2}", i % 2, "") for i in range(4)]
