@@ -9,7 +9,9 @@ The models grow with the corpus and no task holds a whole one.  Documents are
 put together in chunks of a few megabytes.  Each chunk sends its different
 bigrams, then its different words, with their counts to tasks that each sum one
 range of hashes, and gets the sums of just these back.  However frequent a
-bigram is, a chunk sends it once.  Texts, hashes and counts are stored packed.
+bigram is, a chunk sends it once.  Texts, hashes and counts are stored packed,
+and what is summed for each word in single precision, which moves a loss by
+less than a millionth.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ LEAST_COUNT = 2  # rarer bigrams back off to single words, at any size of the co
 DISCOUNT = 0.7
 RANGE_WORDS = 2_500_000  # of all texts, for each range of hashes
 
-CHUNK = "chunk long, doc_id array<long>, target array<boolean>, data binary, ends binary, n long, t long"
+CHUNK = "chunk long, texts array<struct<doc_id: long, n: long>>, data binary, ends binary"
 PARTS = "part int, chunk long, keys binary, counts binary"
 SUMS = "part int, chunk long, sums binary, found long"
 
@@ -52,15 +54,11 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for row, end, data, offsets in byte_slices(batch.column("text"), 2 * SLICE_BYTES):
-            ends = pa.array([0, end - row], pa.int32())
-            ids, target = (pa.ListArray.from_arrays(ends, batch.column(c).slice(row, end - row)) for c in ("doc_id", "target"))
-            texts = [pa.array([_pack(x)], pa.binary()) for x in (data, offsets.astype(np.int64))]
-            counts = split(data, offsets).counts()
-            chosen = batch.column("target").slice(row, end - row).to_numpy(zero_copy_only=False)
-            totals = [pa.array([int(x.sum())], pa.int64()) for x in (counts, counts[chosen])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), ids, target, *texts, *totals], ["chunk", "doc_id", "target", "data", "ends", "n", "t"]
-            )
+            counts = pa.array(split(data, offsets).counts(), pa.int64())
+            texts = pa.StructArray.from_arrays([batch.column("doc_id").slice(row, end - row), counts], ["doc_id", "n"])
+            packed = [pa.array([_pack(x)], pa.binary()) for x in (data, offsets.astype(np.int64))]
+            texts = pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), texts)
+            yield pa.RecordBatch.from_arrays([pa.array([number]), texts, *packed], ["chunk", "texts", "data", "ends"])
             number += 1
 
 
@@ -87,8 +85,9 @@ def _read(batch: pa.RecordBatch, i: int) -> _Chunk:
     pairs, pair = np.unique(mix(before * np.uint64(3) + hashes), return_inverse=True)
     words, places = np.unique(np.concatenate([before, hashes]), return_inverse=True)
     text = np.repeat(np.arange(len(counts)), counts)
-    target = np.array(batch.column("target")[i].as_py(), bool)[text]
-    return _Chunk(counts, text, target, pairs, pair, words, places[: len(hashes)], places[len(hashes) :])
+    target = np.zeros(len(counts), bool)
+    target[batch.column("target")[i].as_py() or []] = True
+    return _Chunk(counts, text, target[text], pairs, pair, words, places[: len(hashes)], places[len(hashes) :])
 
 
 def _sums(batch: pa.RecordBatch, column: str, i: int, kind: type, columns: int) -> np.ndarray:
@@ -112,7 +111,7 @@ def _word_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]
         share = np.where(pairs[:, 0] >= LEAST_COUNT, np.maximum(pairs[:, model] - DISCOUNT, 0) / np.maximum(pairs[:, model], 1), 0)
         for places, values in ((chunk.word, weights), (chunk.before, weights), (chunk.before, weights * share[chunk.pair])):
             made.append(np.bincount(places, values, len(chunk.words)))
-    return chunk.words, np.stack(made, axis=1)
+    return chunk.words, np.stack(made, axis=1).astype(np.float32)
 
 
 def _parts(count: Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]], ranges: int):
@@ -166,7 +165,7 @@ def _losses(n_words: list[int], vocabulary: int):
             for i in range(batch.num_rows):
                 chunk = _read(batch, i)
                 pairs = _sums(batch, "pairs", i, np.uint64, 2).astype(float)[chunk.pair]
-                words = _sums(batch, "words", i, np.float64, 6).reshape(-1, 2, 3)
+                words = _sums(batch, "words", i, np.float32, 6).astype(float).reshape(-1, 2, 3)
                 losses = []
                 for model, total in enumerate(n_words):
                     occurs, precedes, taken = words[:, model].T
@@ -178,7 +177,7 @@ def _losses(n_words: list[int], vocabulary: int):
                     losses.append(np.bincount(chunk.text, each, len(chunk.n_words)) / np.maximum(chunk.n_words, 1))
                 background, target = losses
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[i].values, *map(pa.array, (chunk.n_words, target, background, target - background))],
+                    [batch.column("texts")[i].values.field("doc_id"), *map(pa.array, (chunk.n_words, target, background, target - background))],
                     ["doc_id", "n_words", "target_loss", "background_loss", "score"],
                 )
 
@@ -196,13 +195,17 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    marked = texts.join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
-    chunks = (
-        marked.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-        .mapInArrow(_chunks, CHUNK)
+    chunks = texts.mapInArrow(_chunks, CHUNK).transform(checkpointed)
+    # Only ids are joined to the target; the texts stay where they are.
+    each = chunks.select("chunk", F.posexplode("texts").alias("place", "text")).select("chunk", "place", "text.*")
+    marks = (
+        each.join(chosen, "doc_id", "left_semi")
+        .groupBy("chunk")
+        .agg(F.collect_list("place").alias("target"), F.sum("n").alias("t"))
         .transform(checkpointed)
     )
-    n_words = [x or 0 for x in chunks.agg(F.sum("n"), F.sum("t")).first()]
+    n_words = [table.agg(F.sum(n)).first()[0] or 0 for table, n in ((each, "n"), (marks, "t"))]
+    chunks = chunks.join(marks.drop("t"), "chunk", "left")
     ranges = 1 + n_words[0] // RANGE_WORDS
 
     def summed(rows: DataFrame, count: Callable, kind: type, columns: int) -> DataFrame:
@@ -210,7 +213,7 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
         return parts.groupBy("part").applyInArrow(_summed(kind, columns), SUMS).transform(checkpointed)
 
     with_pairs = _with_sums(chunks, summed(chunks, _pair_counts, np.uint64, 2), "pairs")
-    words = summed(with_pairs, _word_counts, np.float64, 6)
+    words = summed(with_pairs, _word_counts, np.float32, 6)
     vocabulary = words.agg(F.sum("found")).first()[0] or 0
     return _with_sums(with_pairs, words, "words").mapInArrow(
         _losses(n_words, vocabulary),
