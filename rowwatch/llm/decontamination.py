@@ -1,14 +1,15 @@
 """Documents that contain or paraphrase benchmark items.
 
-1. Word frequencies over all documents weigh the words of benchmark passages.
+1. A word weighs more the fewer documents and the fewer benchmark passages have it.
 2. A randomised singular value decomposition of the passages' TF-IDF matrix
    gives a latent space.  Its products with the matrix run as Spark tasks; only
    the small factor is orthogonalised on the driver.
-3. The rarest words of each passage, which carry its answer, are looked up in
-   every document.  A stretch that holds most of them is a candidate, however
-   common the passage is and whatever stands around it.
-4. A candidate counts when the longest common subsequence covers most of the
-   passage.  Its likeness to the passage is measured in the latent space.
+3. Every window of every document is compared with all passages in that space.
+   Close ones are candidates.  So are windows that hold most of a passage's
+   heaviest words, which carry its answer: among much other benchmark
+   vocabulary, the cosine of a short passage is low.
+4. A candidate counts when it holds some of the answer, and the longest common
+   subsequence covers most of the passage.
 
 The benchmark is the query set: it is handled in blocks of a fixed number of
 passages, so what tasks receive is bounded however large it grows.
@@ -35,7 +36,9 @@ RANK = 96
 TERM_BITS = 20
 LEAST_COVERAGE = 0.7
 ANSWER_WORDS = 5
-LEAST_ANSWER = 0.6
+LEAST_ANSWER = 0.6  # of the answer words' weight
+LEAST_COSINE = 0.5
+LEAST_CLOSE_ANSWER = 0.15  # in windows close to a passage; the words that all items of a template share weigh less
 
 LEAKS = "doc_id long, item_id long, similarity double, coverage double, first_word long"
 
@@ -152,43 +155,95 @@ class _Queries:
 
     items: list[int]
     words: list[list[int]]
-    needed: np.ndarray  # answer words that a candidate for each passage holds
     answers: np.ndarray  # ascending hashes of all answer words
-    first: np.ndarray  # answer word i belongs to passages[first[i] : first[i + 1]]
-    passages: np.ndarray
+    own: np.ndarray  # passages x ANSWER_WORDS: places in ``answers``
+    shares: np.ndarray  # their shares of the answer's weight; 0 where a passage has fewer words
+    first: np.ndarray  # answer word i leads leads[first[i] : first[i + 1]]
+    leads: np.ndarray  # passages; without all its leading words, a window cannot hold LEAST_ANSWER
     marked: np.ndarray  # whether a term is that of an answer word
     number: np.ndarray
-    weights: np.ndarray
-    space: np.ndarray
+    projected: np.ndarray  # terms x rank, weights included
     vectors: np.ndarray  # passages x rank, length 1
 
-    def cosine(self, passage: int, words: np.ndarray) -> float:
-        at, values = _weighted(words, self.number, self.weights)
-        vector = values @ self.space[at]
-        return float(vector @ self.vectors[passage] / max(np.linalg.norm(vector), 1e-9))
 
-
-def _candidates(queries: _Queries, hashes: np.ndarray, start: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Stretches with enough of a passage's answer words from one stretch before to two after, and the passage."""
+def _answer_index(words: list[np.ndarray], number: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """The heaviest words of each passage, and the passages that each of them leads."""
+    chosen, shares = np.zeros((len(words), ANSWER_WORDS), np.uint64), np.zeros((len(words), ANSWER_WORDS))
+    for i, own in enumerate(words):
+        different = np.unique(own)
+        heavy = weights[number[_term(different)]]
+        best = np.lexsort((different, -heavy))[:ANSWER_WORDS]
+        chosen[i, : len(best)] = different[best]
+        chosen[i, len(best) :] = different[best[0]]
+        shares[i, : len(best)] = heavy[best] / heavy[best].sum()
+    answers, places = np.unique(chosen, return_inverse=True)
+    places = places.reshape(chosen.shape)
+    remaining = 1 - np.cumsum(shares, axis=1) + shares
+    passage, rank = np.nonzero((remaining >= LEAST_ANSWER - 1e-6) & (shares > 0))
+    word = places[passage, rank]
+    order = np.argsort(word, kind="stable")
+    first = np.searchsorted(word[order], np.arange(len(answers) + 1))
+    marked = np.zeros(1 << TERM_BITS, bool)
+    marked[_term(answers)] = True
+    return {"answers": answers, "own": places, "shares": shares, "first": first, "leads": passage[order], "marked": marked}
+
+
+def _windows(queries: _Queries, hashes: np.ndarray, start: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Latent vectors, of length 1, of each stretch with the next one of its text; a word counts once in a stretch."""
+    terms = queries.number[_term(hashes)]
+    at = np.flatnonzero(terms >= 0)
+    size = len(queries.projected)
+    pairs = np.unique((np.searchsorted(start, at, side="right") - 1) * size + terms[at])
+    sums = np.zeros((len(start), queries.projected.shape[1]), np.float32)
+    for i in range(0, len(pairs), 32_768):
+        place, term = np.divmod(pairs[i : i + 32_768], size)
+        begins = np.flatnonzero(np.diff(place, prepend=-1))
+        sums[place[begins]] += np.add.reduceat(queries.projected[term], begins)
+    both = sums.copy()
+    same = np.flatnonzero(text[1:] == text[:-1])
+    both[same] += sums[same + 1]
+    return both / np.maximum(np.linalg.norm(both, axis=1, keepdims=True), 1e-9)
+
+
+def _candidates(
+    queries: _Queries, hashes: np.ndarray, start: np.ndarray, text: np.ndarray, windows: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """Stretches and the passages that they may hold, from one stretch before to two after."""
     at = np.flatnonzero(queries.marked[_term(hashes)])
     word = np.minimum(np.searchsorted(queries.answers, hashes[at]), len(queries.answers) - 1)
     same = queries.answers[word] == hashes[at]
-    at, word = at[same], word[same]
-    size = len(queries.answers)
-    met = np.unique((np.searchsorted(start, at, side="right") - 1) * size + word)
-    stretch, word = met // size, met % size
-    owners = queries.first[word + 1] - queries.first[word]
-    each = np.repeat(np.arange(len(met)), owners)
-    passage = queries.passages[np.arange(len(each)) + np.repeat(queries.first[word] - np.cumsum(owners) + owners, owners)]
-    stretch, word = stretch[each], word[each]
+    size, n = len(queries.answers), len(queries.items)
+    met = np.unique((np.searchsorted(start, at[same], side="right") - 1) * size + word[same])
+    if not len(met):
+        return
+
+    def held(stretch: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        share = np.zeros(len(stretch))
+        for word, weight in zip(queries.own[passage].T, queries.shares[passage].T, strict=True):
+            found = np.zeros(len(stretch), bool)
+            for shift in (-1, 0, 1, 2):
+                near = np.clip(stretch + shift, 0, len(start) - 1)
+                key = near * size + word
+                found |= (met[np.minimum(np.searchsorted(met, key), len(met) - 1)] == key) & (text[near] == text[stretch])
+            share += found * weight
+        return share
+
+    stretch, word = np.divmod(met, size)
+    led = queries.first[word + 1] - queries.first[word]
+    passage = queries.leads[np.arange(led.sum()) + np.repeat(queries.first[word] - np.cumsum(led) + led, led)]
+    stretch = np.repeat(stretch, led)
     keys = []
     for shift in (-2, -1, 0, 1):
         near = np.clip(stretch + shift, 0, len(start) - 1)
-        own = text[near] == text[stretch]
-        keys.append(((near * len(queries.items) + passage) * size + word)[own])
-    found, counts = np.unique(np.unique(np.concatenate(keys)) // size, return_counts=True)
-    found = found[counts >= queries.needed[found % len(queries.items)]]
-    yield from zip((found // len(queries.items)).tolist(), (found % len(queries.items)).tolist(), strict=True)
+        keys.append((near * n + passage)[text[near] == text[stretch]])
+    keys = np.unique(np.concatenate(keys))
+    found = [keys[held(*np.divmod(keys, n)) >= LEAST_ANSWER - 1e-6]]
+    for block in range(0, n, 500):
+        stretch, passage = np.nonzero(windows @ queries.vectors[block : block + 500].T >= LEAST_COSINE)
+        passage += block
+        found.append((stretch * n + passage)[held(stretch, passage) >= LEAST_CLOSE_ANSWER])
+    stretch, passage = np.divmod(np.unique(np.concatenate(found)), n)
+    yield from zip(stretch.tolist(), passage.tolist(), strict=True)
 
 
 def _search(shared):
@@ -205,7 +260,8 @@ def _search(shared):
                     continue
                 text = np.repeat(np.arange(end - row), stretches)
                 start = words.first[text] + STRETCH * (np.arange(begins[-1]) - begins[text])
-                for i, q in _candidates(queries, hashes, start, text):
+                windows = _windows(queries, hashes, start, text)
+                for i, q in _candidates(queries, hashes, start, text, windows):
                     key = (row + int(text[i]), queries.items[q])
                     first, last = (int(x) for x in words.first[text[i] : text[i] + 2])
                     low = max(int(start[i]) - STRETCH, first)
@@ -213,7 +269,7 @@ def _search(shared):
                     coverage = common_subsequence(queries.words[q], near) / len(queries.words[q])
                     best = found.get(key, (0, 0))
                     if coverage >= LEAST_COVERAGE and coverage >= best[1]:
-                        cosine = queries.cosine(q, hashes[start[i] : min(int(start[i]) + PASSAGE, last)])
+                        cosine = float(windows[i] @ queries.vectors[q])
                         if (coverage, cosine) > (best[1], best[0]):
                             found[key] = (cosine, coverage, low - first)
             rows = [(ids[r], item, *values) for (r, item), values in found.items()]
@@ -243,7 +299,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .mapInArrow(_passages, "item_id long, words array<long>")
         .transform(checkpointed)
     )
-    blocks = -(-passages.count() // PASSAGES_AT_ONCE)
+    n_passages = passages.count()
+    blocks = -(-n_passages // PASSAGES_AT_ONCE)
+    term = F.shiftrightunsigned("word", 64 - TERM_BITS).alias("term")
+    sharing = np.zeros(1 << TERM_BITS)  # passages that have each term
+    shared_terms = passages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy(term).count().toArrow()
+    sharing[shared_terms.column("term").to_numpy()] = shared_terms.column("count").to_numpy()
     leaks = spark.createDataFrame([], LEAKS)
     for block in range(blocks):
         part = passages.where(F.expr(f"pmod(xxhash64(item_id, words), {blocks}) = {block}"))
@@ -255,35 +316,22 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         counts = dict(texts.mapInArrow(_document_frequency(terms), "term long, n long").groupBy("term").agg(F.sum("n")).collect())
         total = max(1, counts.pop(-1, 0))
         seen = np.array([counts.get(int(t), 0) for t in terms])
-        weights = np.log1p(total / np.maximum(seen, 1))  # positive for a word of every document, too
+        # Positive for a word of every document and passage, too.
+        weights = np.log1p(total / np.maximum(seen, 1)) * np.log1p(n_passages / sharing[terms])
         number = np.full(1 << TERM_BITS, -1, np.int64)
         number[terms] = np.arange(len(terms))
         space = latent_space(part, number, weights)
-        vectors, owners, needed = [], [], []
-        for i, own in enumerate(words):
-            at, values = _weighted(own, number, weights)
-            vector = values @ space[at]
-            vectors.append(vector / max(np.linalg.norm(vector), 1e-9))
-            by_rarity = sorted(set(own.tolist()), key=lambda w: (-weights[number[w >> (64 - TERM_BITS)]], w))
-            owners += [(word, i) for word in by_rarity[:ANSWER_WORDS]]
-            needed.append(LEAST_ANSWER * len(by_rarity[:ANSWER_WORDS]))
-        owners.sort()
-        answers, first = np.unique(np.array([word for word, _ in owners], np.uint64), return_index=True)
-        marked = np.zeros(1 << TERM_BITS, bool)
-        marked[_term(answers)] = True
+        projected = (weights[:, None] * space).astype(np.float32)
+        vectors = np.array([projected[np.unique(number[_term(own)])].sum(axis=0) for own in words])
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         shared = spark.sparkContext.broadcast(
             _Queries(
-                rows.column("item_id").to_pylist(),
-                [w.tolist() for w in words],
-                np.array(needed),
-                answers,
-                np.append(first, len(owners)),
-                np.array([i for _, i in owners]),
-                marked,
-                number,
-                weights,
-                space,
-                np.array(vectors),
+                items=rows.column("item_id").to_pylist(),
+                words=[w.tolist() for w in words],
+                number=number,
+                projected=projected,
+                vectors=vectors,
+                **_answer_index(words, number, weights),
             )
         )
         leaks = leaks.unionByName(texts.mapInArrow(_search(shared), LEAKS))

@@ -283,6 +283,27 @@ def test_benchmark_leaks_in_many_documents(spark):
     assert found == {(i, 0) for i in range(0, 90, 3)}
 
 
+def test_paraphrases_without_most_of_the_answer(spark):
+    """Items whose heaviest words are replaced: only the latent space finds these."""
+    rng = random.Random(8)
+    items = {i: [f"q{i}x{j}" if j % 8 == 0 else f"c{rng.randint(0, 400)}" for j in range(40)] for i in range(60)}
+    fill = lambda n: [f"f{rng.randint(0, 900)}" for _ in range(n)]
+    changed = {i: [f"z{i}" if w.startswith("q") and j else w for j, w in enumerate(words)] for i, words in items.items()}
+    rows = [(i, " ".join(fill(50) + w + fill(70)), 1, "") for i, w in changed.items()]
+    rows += [(100 + i, " ".join(fill(60) + rng.choices([f"c{k}" for k in range(400)], k=60)), 1, "") for i in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found <= {(i, i) for i in items} and len(found) >= 0.9 * len(items)
+
+
+def test_items_of_one_template(spark):
+    """Only the item that is named is found."""
+    benchmark = spark.createDataFrame([(i, f"what is the capital of land{i}") for i in range(4_000)], "item_id long, text string")
+    rows = [(i, f"tell me what is the capital of land{i} and the way to it " * 5, 1, "") for i in range(200)]
+    found = benchmark_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(200)}
+
+
 def test_short_benchmark_items_between_repeated_lines(spark):
     rng = random.Random(7)
     items = [[f"q{rng.randint(0, 20_000)}" for _ in range(15)] for _ in range(3_000)]
