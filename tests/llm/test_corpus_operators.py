@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowwatch.llm.byte_pairs import token_counts
@@ -19,7 +20,7 @@ from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, merge, resemblance
 from rowwatch.llm.main_text import main_texts, page_blocks
-from rowwatch.llm import decontamination, domain_scores
+from rowwatch.llm import decontamination, domain_scores, toxicity
 from rowwatch.llm import near_duplicates as near
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import fill_sequences, pack_documents
@@ -346,6 +347,23 @@ def test_toxicity(spark, documents, texts, empty):
     assert toxicity_scores(empty, fit_classifier(empty, labels.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("shard_bytes", [toxicity.SHARD_BYTES, 100_000])
+def test_toxicity_is_learnt_from_every_label(spark, monkeypatch, shard_bytes):
+    """What only the last of many labelled documents teach, in whatever order, counts as well."""
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(300)]
+    ids = [r[0] for r in spark.range(5_000).orderBy(F.xxhash64("id")).collect()]
+    toxic = set(ids[-800:])
+    # Made-up texts and a made-up insult.
+    rows = [(i, " ".join(rng.choices(words, k=10) + ["zorgle"] * (i in toxic) + rng.choices(words, k=5))) for i in ids]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in ids], "doc_id long, toxic int")
+    scored = toxicity_scores(table, fit_classifier(table, labels)).where("score >= 0.5")
+    found = {r["doc_id"] for r in scored.collect()}
+    assert len(found & toxic) >= 790 and len(found - toxic) <= 10
+
+
 def test_main_texts(spark):
     page = """<html><head><title>T</title><style>p{}</style><script>var x="</p>";</script></head><body>
       <nav><ul><li>Home</li></ul></nav><div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1>
