@@ -65,7 +65,8 @@ def run_complete(
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_batch", F.lit(epoch).cast("long")).coalesce(1).write.mode("append").partitionBy("_batch").parquet(sink)
+        # Not coalesce(1): one task would then hold the aggregation buffers of every state partition.
+        batch.withColumn("_batch", F.lit(epoch).cast("long")).repartition(1).write.mode("append").partitionBy("_batch").parquet(sink)
 
     query = (
         aggregate.writeStream.outputMode("complete")

@@ -96,6 +96,18 @@ def test_streams_restart_without_recounting(spark, scratch):
     assert {r.day: r.added for r in run("days", daily_additions).collect()} == batch
 
 
+def test_each_part_of_the_counts_has_its_own_task(spark, scratch):
+    """One task for all parts of the state would hold the buffers of all at once."""
+    sets = spark.range(200).select(*[
+        (F.col("id") * 86400 if f.name == "first_seen" else F.lit(None)).cast(f.dataType).alias(f.name) for f in DNS_SCHEMAS["rrset"]
+    ])
+    sets.write.parquet(f"{scratch}/src/rrset.parquet")
+    stream = table_stream(spark, f"{scratch}/src", "rrset", DNS_SCHEMAS["rrset"])
+    counted = daily_additions(stream).withColumn("task", F.spark_partition_id())
+    out = run_complete(spark, counted, f"{scratch}/out", f"{scratch}/ck")
+    assert out.count() == 200 and out.select("task").distinct().count() > 1
+
+
 def test_table_stream_reads_a_single_file_table(spark):
     source = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     stream = table_stream(spark, source, "exp_rrset", DNS_SCHEMAS["exp_rrset"])
