@@ -37,17 +37,26 @@ def expired_sets(
     )
 
 
-def moved_rows(live: DataFrame, archive: DataFrame, moved: DataFrame, key: str, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """The live and the archive table after the rows whose ``key`` is in ``moved`` have changed sides.
+def judged_rows(live: DataFrame, moved: DataFrame, key: str) -> DataFrame:
+    """``live`` with ``_leaves``: whether a row's ``key`` is in ``moved``.  Rows with a NULL key stay."""
+    ids = moved.select(F.col("id").alias("_moved"))
+    return live.join(ids, F.col(key) == F.col("_moved"), "left").withColumn("_leaves", F.col("_moved").isNotNull()).drop("_moved")
+
+
+def held_twice(judged: DataFrame, archive: DataFrame, id_col: str = "id") -> DataFrame:
+    """Ids of leaving rows that the archive holds already."""
+    return judged.where("_leaves").select(id_col).join(archive.select(id_col), id_col, "left_semi").distinct()
 
-    Rows move unchanged.  Where the archive holds a row's id already, its own
-    row stays and the live one goes.  Rows with a NULL key stay.
+
+def moved_rows(judged: DataFrame, archive: DataFrame, twice: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The live and the archive table after the leaving rows have changed sides.
+
+    Rows move unchanged.  Where the archive holds a row's id already (``twice``),
+    its own row stays and the live one goes.
     """
-    ids = moved.select(F.col("id").alias("_moved"))
-    staying = live.join(ids, F.col(key) == F.col("_moved"), "left_anti")
-    leaving = live.join(ids, F.col(key) == F.col("_moved"), "left_semi")
-    known = archive.select(F.col(id_col).alias("_known"))
-    return staying, archive.unionByName(leaving.join(known, F.col(id_col) == F.col("_known"), "left_anti"))
+    known = twice.select(F.col(id_col).alias("_known"))
+    leaving = judged.where("_leaves").drop("_leaves").join(known, F.col(id_col) == F.col("_known"), "left_anti")
+    return judged.where("NOT _leaves").drop("_leaves"), archive.unionByName(leaving)
 
 
 def linked_sets(links: DataFrame, moved: DataFrame, as_of: int, spec: AuditSpec = DNS_SPEC) -> DataFrame:

@@ -37,8 +37,16 @@ def archive_expired(spark: SparkSession, tables: SourceTables, root: str, as_of:
     A.expired_sets(old["rrset"], old["exp_rrset"], old["rrset_exp_rel"], as_of, days).write.parquet(f"{folder}/moved_sets.parquet")
     moved = spark.read.parquet(f"{folder}/moved_sets.parquet")
     new = {"rrset_exp_rel": A.linked_sets(old["rrset_exp_rel"], moved, as_of)}
-    for live, key in (("rrset", "id"), ("rr_data", "set_id"), ("rrsig", "set_id")):
-        new[live], new[f"exp_{live}"] = A.moved_rows(old[live], old[f"exp_{live}"], moved, key)
+    # Whole rows are joined once, to tell which ones leave; both new tables are then read off the stored answer.
+    keys = {"rrset": "id", "rr_data": "set_id", "rrsig": "set_id"}
+    judged = {}
+    for live, key in keys.items():
+        judged_at = f"{folder}/judged/{live}.parquet"
+        A.judged_rows(old[live], moved, key).write.option("compression", "zstd").parquet(judged_at)
+        judged[live] = spark.read.parquet(judged_at)
+    stored = land({live: lambda live=live: A.held_twice(judged[live], old[f"exp_{live}"]) for live in keys}, f"{folder}/twice")
+    for live in keys:
+        new[live], new[f"exp_{live}"] = A.moved_rows(judged[live], old[f"exp_{live}"], spark.read.parquet(stored[live]))
     land({name: lambda frame=frame: frame for name, frame in new.items()}, folder)
     publish(spark, root, folder)
     after = SourceTables.parquet(spark, folder)

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rowwatch.operators import archiving as A
 from rowwatch.operators import history as H
 from rowwatch.operators.timeline import counts_as_of, counts_since_latest
 from rowwatch.plans import history
@@ -70,6 +71,18 @@ def test_expired_sets_move_with_their_rows(spark, scratch, crawl):
     assert archive_expired(spark, after, scratch, NOW).isEmpty()
 
 
+def test_rows_change_sides_without_another_shuffle(spark, scratch, crawl):
+    """Whole rows are joined to the moved sets once; both new tables then only read the answer."""
+    live, archive = crawl.table("rr_data"), crawl.table("exp_rr_data")
+    A.judged_rows(live, spark.createDataFrame([(1,), (5,)], "id long"), "set_id").write.parquet(f"{scratch}/judged")
+    judged = spark.read.parquet(f"{scratch}/judged")
+    A.held_twice(judged, archive).write.parquet(f"{scratch}/twice")
+    staying, archived = A.moved_rows(judged, archive, spark.read.parquet(f"{scratch}/twice"))
+    assert ids(staying) == [12, 14] and ids(archived) == [10, 11, 13, 19]
+    for table in (staying, archived):
+        assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("stop_at", [0, 3, 6, "publish"])
 def test_a_stop_leaves_the_old_state(spark, scratch, crawl, monkeypatch, stop_at):
     archive_expired(spark, crawl, scratch, NOW - 100 * DAY)
