@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rowwatch.llm.byte_pairs import REMEMBERED_LENGTH, REMEMBERED_WORDS, byte_letters, unspaced
 from rowwatch.llm.differencing import difference, members
+from rowwatch.llm.words import give_back
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20  # tokens packed together
@@ -147,6 +148,7 @@ def _pack(definition: str, capacity: int, with_ids: bool):
         tokens: list[bytes] = []
         size, first = 0, TaskContext.get().partitionId() << 40
         for batch in batches:
+            give_back()
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 ids += part.column("doc_id").to_pylist()

@@ -101,11 +101,17 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS
     return Words(data, starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets))
 
 
+def give_back() -> None:
+    """Return to the system what earlier batches took; the worker would keep it through all later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of texts with at most ``limit`` bytes, or one text.
 
     The column may also be binary.
     """
+    give_back()
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, ends, data = column.buffers()
     n = len(column)

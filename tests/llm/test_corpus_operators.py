@@ -7,8 +7,10 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +30,7 @@ from rowwatch.llm.queries import word_tokenizer
 from rowwatch.llm.repeated_passages import remove_repeated_passages
 from rowwatch.llm.sharding import balanced_shards
 from rowwatch.llm.toxicity import fit_classifier, toxicity_scores
+from rowwatch.llm.words import byte_slices
 
 SCHEMA = "doc_id long, text string, bytes long, key string"  # two columns with names that operators use themselves
 
@@ -330,6 +333,14 @@ def test_domain_scores(spark, documents, texts, empty):
     assert sorted(str(r["doc_id"]) for r in rows) == ["1", "1", "None"] and len({r["score"] for r in rows}) == 1
 
 
+def test_memory_of_earlier_batches_is_given_back(monkeypatch):
+    calls = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: calls.append(1)))
+    for batch in (["a b", None], ["c"]):
+        assert [(row, end) for row, end, *_ in byte_slices(pa.array(batch))] == [(0, len(batch))]
+    assert len(calls) == 2
+
+
 def test_toxicity(spark, documents, texts, empty):
     rng = random.Random(4)
     insults = ["blockhead", "dunderhead", "nincompoop"]  # made up for the test, with neutral filler words
