@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowwatch.llm.tables import checkpointed
-from rowwatch.llm.words import PUNCTUATION, word_slices
+from rowwatch.llm.words import PUNCTUATION, giving_back, word_slices
 
 STRETCH = 32  # words; documents are compared in windows of two stretches
 PASSAGE = 2 * STRETCH
@@ -334,7 +334,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 **_answer_index(words, number, weights),
             )
         )
-        leaks = leaks.unionByName(texts.mapInArrow(_search(shared), LEAKS))
+        leaks = leaks.unionByName(texts.mapInArrow(giving_back(_search(shared)), LEAKS))
     best = F.max_by(F.struct("similarity", "first_word"), "coverage").alias("best")
     return leaks.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), best).select(
         "doc_id", "item_id", "best.similarity", "coverage", "best.first_word"

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rowwatch.llm.components import connected_components
 from rowwatch.llm.streams import whole_groups
 from rowwatch.llm.tables import checkpointed
-from rowwatch.llm.words import distinct, mix, shingles, word_slices
+from rowwatch.llm.words import distinct, giving_back, mix, shingles, word_slices
 
 BANDS = 24
 BAND_VALUES = 4
@@ -242,7 +242,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     """
     estimate = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (2 * FUNCTIONS)) ** 0.5
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = documents.mapInArrow(_sign(width), SIGNED).transform(checkpointed)
+    signed = documents.mapInArrow(giving_back(_sign(width)), SIGNED).transform(checkpointed)
     classes = (
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_high", "set_low")
@@ -260,7 +260,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
 
     def surely(tasks: DataFrame) -> DataFrame:
         rows = tasks.join(documents, "doc_id")
-        return _by_task(rows).select("task", "doc_id", "text").mapInArrow(_confirmed_links(width, percent), LINKS)
+        return _by_task(rows).select("task", "doc_id", "text").mapInArrow(giving_back(_confirmed_links(width, percent)), LINKS)
 
     groups = _group_components(banded, BUCKET_ROWS, loosely)
     sizes = members.groupBy("doc_id").agg(F.sum("n_shingles").alias("weight"))

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from rowwatch.llm.byte_pairs import REMEMBERED_LENGTH, REMEMBERED_WORDS, byte_letters, unspaced
 from rowwatch.llm.differencing import difference, members
-from rowwatch.llm.words import give_back
+from rowwatch.llm.words import give_back, giving_back
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20  # tokens packed together
+KEPT_WORDS = 100_000  # remembered from one task to the next
 _SPELLED = dict(enumerate(byte_letters()))
 
 Piece = tuple[int, int, int]  # document of the block, first token, number of tokens
@@ -88,10 +89,15 @@ class Encoder:
             self.known[word] = found
         return found
 
+    def forget(self, words: int) -> None:
+        """Remember no more than so many ``words``: those met first, which are the frequent ones."""
+        if len(self.known) > words:
+            self.known = dict(islice(self.known.items(), words))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  No token spans white space, so a text's ids are its words' ids in order."""
-        if len(self.known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
-            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget(REMEMBERED_WORDS // 2)
         known = self.known
         split = [unspaced(x) for x in texts]
         new = {w for words in split for w in words if w not in known}
@@ -162,8 +168,9 @@ def _pack(definition: str, capacity: int, with_ids: bool):
                     ids, tokens, size = [], [], 0
         if ids:
             yield block(ids, tokens, first)
+        encoder.forget(KEPT_WORDS)
 
-    return run
+    return giving_back(run)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowwatch.llm.tables import checkpointed
-from rowwatch.llm.words import _BASE, _INVERSE, _power_table, mix, word_slices
+from rowwatch.llm.words import _BASE, _INVERSE, _power_table, giving_back, mix, word_slices
 
 ROUNDS = 5
 BEFORE = 12  # words of context that a symbol may need before its first word
@@ -215,7 +215,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         keyed.join(firsts.where("first < last"), "key").where("doc_id > first").select("doc_id").distinct()
     ).transform(checkpointed)
 
-    symbols = texts.mapInArrow(_symbols(window), SYMBOLS).transform(checkpointed)
+    symbols = texts.mapInArrow(giving_back(_symbols(window)), SYMBOLS).transform(checkpointed)
     shared = symbols.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     spans = (
         symbols.join(shared.select("name"), "name")
@@ -223,7 +223,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .agg(F.collect_list(F.struct("at", "n")).alias("spans"))
         .join(copies, "doc_id", "left_anti")
     )
-    windows = texts.join(spans, "doc_id").mapInArrow(_windows(window), WINDOWS).transform(checkpointed)
+    windows = texts.join(spans, "doc_id").mapInArrow(giving_back(_windows(window)), WINDOWS).transform(checkpointed)
     earliest = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # A table of its own, so that Spark can split the join where one passage is in very many documents.
     earliest = earliest.where("first < last").drop("last").transform(checkpointed)
@@ -242,4 +242,4 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     marked = documents.join(marks, F.col("doc_id") == F.col(f"{free}id"), "left").drop(f"{free}id")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     without = _without(window, f"{free}copied", f"{free}starts")
-    return marked.mapInArrow(without, f"{fields}, kept_text string, n_words long, n_removed long")
+    return marked.mapInArrow(giving_back(without), f"{fields}, kept_text string, n_words long, n_removed long")

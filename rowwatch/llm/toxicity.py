@@ -8,7 +8,8 @@ from the text's own function words, so that 0.5 separates the classes in each.
 
 Every labelled document is learnt from.  They are dealt into shards; each pass
 trains a copy of the model on every shard, and the next pass starts from the
-copies' mean.  Only weights reach the driver, never texts.
+copies' mean.  A copy sends the words it moved, so what is added up grows with the
+texts and not with the number of shards.  Only weights reach the driver, never texts.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowwatch.llm.tables import checkpointed, collected
-from rowwatch.llm.words import PUNCTUATION, word_slices
+from rowwatch.llm.words import PUNCTUATION, giving_back, word_slices
 
 BITS = 18  # of the word hash
 DIMENSIONS = 8
@@ -37,7 +38,7 @@ STEPS = 1_500  # that a shard's copy takes at least, over all passes
 LEAST_PASSES, MOST_PASSES = 4, 60
 SHARD_BYTES = 32 << 20  # of text
 MOST_SHARDS = 64  # beyond that shards grow, as each sends a copy of the model
-RANGES = 16  # of words, whose vectors are averaged apart
+PART_WORDS = 1 << 12  # words whose vectors are averaged together
 
 # Frequent function words that tell a text's language; a text without any is its own group.
 FUNCTION_WORDS = {
@@ -197,26 +198,53 @@ class _Training:
         model.embeddings[words] -= change * (rate / np.sqrt(self.scale[words]))[:, None]
 
 
-NUMBERS = "shard int, part int, numbers binary"
+NUMBERS = "shard int, part int, places binary, numbers binary"
+DENSE = -1  # the part of numbers that belong to no word
 
 
-def _sent(parts: list[np.ndarray]) -> pa.RecordBatch:
-    shard = TaskContext.get().partitionId()
-    numbers = [np.ascontiguousarray(x, np.float32).tobytes() for x in parts]
-    arrays = [pa.array([shard] * len(parts), pa.int32()), pa.array(range(len(parts)), pa.int32()), pa.array(numbers, pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, ["shard", "part", "numbers"])
+def _packed(shard: int, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A row for each part: its number, places in it, and the numbers at each place."""
+    places = [np.ascontiguousarray(x, np.int32).tobytes() for _, x, _ in parts]
+    numbers = [np.ascontiguousarray(x, np.float32).tobytes() for _, _, x in parts]
+    arrays = [pa.array([shard] * len(parts), pa.int32()), pa.array([x[0] for x in parts], pa.int32())]
+    arrays += [pa.array(places, pa.binary()), pa.array(numbers, pa.binary())]
+    return pa.RecordBatch.from_arrays(arrays, ["shard", "part", "places", "numbers"])
 
 
-def _added(table: pa.Table) -> pa.Table:
-    table = table.sort_by("shard")  # the order of a sum can change its last digit
-    total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in table.column("numbers"))
-    return table.slice(0, 1).set_column(2, "numbers", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
+def _sent(words: np.ndarray, numbers: np.ndarray, dense: np.ndarray) -> pa.RecordBatch:
+    """A shard's ``numbers`` of some ``words``, which ascend, and its ``dense`` numbers."""
+    cuts = np.flatnonzero(np.diff(words // PART_WORDS)) + 1
+    pairs = zip(np.split(words, cuts), np.split(numbers, cuts), strict=True)
+    parts = [(int(w[0]) // PART_WORDS, w % PART_WORDS, x) for w, x in pairs if len(w)]
+    return _packed(TaskContext.get().partitionId(), [*parts, (DENSE, np.arange(len(dense)), dense)])
 
 
-def _sums(sent: DataFrame) -> list[np.ndarray]:
-    """Each part's numbers, added up over the shards."""
-    table = collected(sent.groupBy("part").applyInArrow(_added, NUMBERS)).sort_by("part")
-    return [np.frombuffer(x.as_buffer(), np.float32) for x in table.column("numbers")]
+def _added(table: pa.Table) -> pa.Table:
+    """The sum of one part's numbers at each place."""
+    table = table.sort_by("shard")  # the order of a sum can change its last digit
+    places = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("places")]
+    used = np.unique(np.concatenate(places))
+    total = None
+    for at, x in zip(places, table.column("numbers"), strict=True):
+        if len(at):
+            numbers = np.frombuffer(x.as_buffer(), np.float32).reshape(len(at), -1)
+            total = np.zeros((len(used), numbers.shape[1])) if total is None else total
+            total[np.searchsorted(used, at)] += numbers
+    part = table.column("part")[0].as_py()
+    return pa.Table.from_batches([_packed(0, [(part, used, np.zeros(0) if total is None else total)])])
+
+
+def _sums(sent: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over the shards: ``width`` numbers for each word, and the dense numbers (none if no shard sent any)."""
+    words, dense = np.zeros(((1 << BITS) + 1, width), np.float32), np.zeros(0, np.float32)
+    table = collected(sent.groupBy("part").applyInArrow(_added, NUMBERS))
+    for part, places, numbers in zip(*(table.column(c) for c in ("part", "places", "numbers")), strict=True):
+        found = np.frombuffer(numbers.as_buffer(), np.float32)
+        if part.as_py() == DENSE:
+            dense = found
+        else:
+            words[part.as_py() * PART_WORDS + np.frombuffer(places.as_buffer(), np.int32)] = found.reshape(-1, width)
+    return words, dense
 
 
 def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +255,8 @@ def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(np.arange(len(first) - 1), np.diff(first) * ids.shape[1])
             pairs = np.unique((text << (BITS + 1)) + ids.ravel())
             seen += np.bincount(pairs & ((2 << BITS) - 1), minlength=len(seen))
-    yield _sent(np.array_split(seen, RANGES))
+    words = np.flatnonzero(seen)
+    yield _sent(words, seen[words], np.zeros(0))
 
 
 def _labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -260,22 +289,22 @@ def _pass(training: _Training, rates: list[float], seed: int):
                     own.step([x[rng.random(len(x)) < 1 / 3] for x in texts], labels[rows], rate)
                     steps += 1
         if steps:
-            moved = model.embeddings - training.model.embeddings
-            grown = np.where(np.isfinite(own.scale), own.scale, 0) - np.where(np.isfinite(own.scale), training.scale, 0)
-            words = np.column_stack([moved, grown, grown > 0])
+            before = training.model.embeddings
+            words = np.flatnonzero((model.embeddings != before).any(axis=1) | (own.scale != training.scale))
+            grown = own.scale[words] - training.scale[words]
+            numbers = np.column_stack([model.embeddings[words] - before[words], grown, grown > 0])
             dense = [x.ravel() for x in (*own.dense(), *own.speed)]
-            yield _sent([*np.array_split(words, RANGES), np.concatenate([*dense, [model.constant, 1]])])
+            yield _sent(words, numbers, np.concatenate([*dense, [model.constant, 1]]))
 
     return run
 
 
-def _averaged(training: _Training, sums: list[np.ndarray]) -> None:
-    """Take on the mean of the copies: of a word, of those that moved it."""
-    words = np.concatenate([x.reshape(-1, DIMENSIONS + 2) for x in sums[:-1]])
+def _averaged(training: _Training, words: np.ndarray, dense: np.ndarray) -> None:
+    """Take on the mean of the copies, from their sums: of a word, of those that moved it."""
     copies = np.maximum(words[:, -1:], 1)
     training.model.embeddings += words[:, :DIMENSIONS] / copies
     training.scale += words[:, DIMENSIONS] / copies[:, 0]
-    dense = sums[-1][:-1] / sums[-1][-1]
+    dense = dense[:-1] / dense[-1]
     training.model.constant = float(dense[-1])
     at = 0
     for x in (*training.dense(), *training.speed):
@@ -372,16 +401,16 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> Classifier:
     training = _Training(model, 0.5 / np.maximum([1 - share, share], 1e-3), [], np.full(len(model.embeddings), 1e-4, np.float32))
     training.speed = [np.zeros_like(x) for x in training.dense()]
     # Words of a single text teach nothing that carries over; they keep a zero vector.
-    rare = np.concatenate(_sums(taught.mapInArrow(_frequencies, NUMBERS))) < 2
+    rare = _sums(taught.mapInArrow(_frequencies, NUMBERS), 1)[0][:, 0] < 2
     rare[0] = True
     model.embeddings[rare] = 0
     training.scale[rare] = np.inf
     passes = int(np.clip(STEPS * BATCH * shards // count, LEAST_PASSES, MOST_PASSES))
     rates = [0.05 * (1 - i / passes) for i in range(passes)]
     for number, part in enumerate([rates] if shards == 1 else [[x] for x in rates]):
-        sums = _sums(taught.mapInArrow(_pass(training, part, number), NUMBERS))
-        if sums:
-            _averaged(training, sums)
+        words, dense = _sums(taught.mapInArrow(_pass(training, part, number), NUMBERS), DIMENSIONS + 2)
+        if len(dense):
+            _averaged(training, words, dense)
     _calibrate(model, judged)
     return model
 
@@ -394,4 +423,4 @@ def toxicity_scores(documents: DataFrame, model: Classifier) -> DataFrame:
     """
     documents = documents.drop("score")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(_score(model), f"{fields}, score double")
+    return documents.mapInArrow(giving_back(_score(model)), f"{fields}, score double")

@@ -8,7 +8,9 @@ memory of the per-byte arrays; one text longer than a slice is a slice itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,6 +106,20 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS
 def give_back() -> None:
     """Return to the system what earlier batches took; the worker would keep it through all later tasks."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)  # what NumPy freed between pieces still in use
+
+
+def giving_back(
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, which returns its memory at its end; a worker without a task would hold it meanwhile."""
+
+    def wrapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back()
+
+    return wrapped
 
 
 def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

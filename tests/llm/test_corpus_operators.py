@@ -22,7 +22,7 @@ from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.domain_scores import cross_entropy_difference
 from rowwatch.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, merge, resemblance
 from rowwatch.llm.main_text import main_texts, page_blocks
-from rowwatch.llm import decontamination, domain_scores, toxicity
+from rowwatch.llm import decontamination, domain_scores, packing, toxicity, words
 from rowwatch.llm import near_duplicates as near
 from rowwatch.llm.near_duplicates import near_duplicates
 from rowwatch.llm.packing import fill_sequences, pack_documents
@@ -341,6 +341,24 @@ def test_memory_of_earlier_batches_is_given_back(monkeypatch):
     assert len(calls) == 2
 
 
+def test_memory_is_given_back_after_the_last_batch(monkeypatch):
+    calls = []
+    monkeypatch.setattr(words, "give_back", lambda: calls.append(1))
+    rows = words.giving_back(iter)([1, 2])
+    assert [next(rows), next(rows)] == [1, 2] and not calls
+    assert list(rows) == [] and calls == [1]
+
+
+def test_packing_remembers_few_words_between_tasks(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 2)
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    pack = packing._pack(word_tokenizer(), 8, True)
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["one two three", "two four, five"]})
+    first, again = (pa.Table.from_batches(pack([batch])) for _ in range(2))
+    assert first.equals(again)
+    assert [len(x.known) for x in packing._encoders.values()] == [2]
+
+
 def test_toxicity(spark, documents, texts, empty):
     rng = random.Random(4)
     insults = ["blockhead", "dunderhead", "nincompoop"]  # made up for the test, with neutral filler words
@@ -375,6 +393,21 @@ def test_toxicity_is_learnt_from_every_label(spark, monkeypatch, shard_bytes):
     assert len(found & toxic) >= 790 and len(found - toxic) <= 10
 
 
+def test_toxicity_shards_send_the_words_they_moved(spark, monkeypatch):
+    """What is added up in a pass grows with the texts, however many shards they are dealt into."""
+    sums, sizes = toxicity._sums, []
+
+    def measured(sent, *rest):
+        sizes.extend(r["size"] for r in sent.groupBy("shard").agg(F.sum(F.octet_length("numbers")).alias("size")).collect())
+        return sums(sent, *rest)
+
+    monkeypatch.setattr(toxicity, "_sums", measured)
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 1_000)
+    table = spark.createDataFrame([(i, f"some words and number{i % 9}") for i in range(200)], "doc_id long, text string")
+    fit_classifier(table, table.selectExpr("doc_id", "int(doc_id % 9 = 0) AS toxic"))
+    assert len(sizes) > 10 and max(sizes) < 20_000
+
+
 def test_main_texts(spark):
     page = """<html><head><title>T</title><style>p{}</style><script>var x="</p>";</script></head><body>
       <nav><ul><li>Home</li></ul></nav><div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1>
