@@ -10,22 +10,26 @@ no room, the number of sequences would rise.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
+from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowwatch.llm.byte_pairs import REMEMBERED_LENGTH, REMEMBERED_WORDS, byte_letters, unspaced
+from rowwatch.llm.byte_pairs import REMEMBERED_LENGTH, REMEMBERED_WORDS, byte_letters
 from rowwatch.llm.differencing import difference, members
 from rowwatch.llm.words import give_back, giving_back
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20  # tokens packed together
+ENCODED_BYTES = 8 << 20  # of text encoded at once, as words repeat more in longer stretches
 KEPT_WORDS = 100_000  # remembered from one task to the next
 _SPELLED = dict(enumerate(byte_letters()))
 
@@ -74,50 +78,71 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.marks = {x: self.tokenizer.token_to_id(x + "</w>").to_bytes(4, "little") for x in ",."}
         self.known: dict[str, bytes] = {}
 
     def _letters(self, word: str) -> bytes | None:
         """Ids of a word of letters alone, which is one piece to the model; None for any other word."""
-        word = word.lower() if word.isascii() else "".join(c.lower() for c in normalize("NFC", word))
+        if not word.isascii():
+            word = normalize("NFC", word)
+            # Only a capital sigma has a small letter that depends on its neighbours.
+            word = "".join(c.lower() for c in word) if "\u03a3" in word else word.lower()
         if not word.isalpha():
             return None
-        found = self.known.get(word)
-        if found is None:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
-            found = b"".join(x.id.to_bytes(4, "little") for x in self.model.tokenize(spelled))
-            self.known[word] = found
-        return found
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+        return array("I", [x.id for x in self.model.tokenize(spelled)]).tobytes()
 
     def forget(self, words: int) -> None:
         """Remember no more than so many ``words``: those met first, which are the frequent ones."""
         if len(self.known) > words:
             self.known = dict(islice(self.known.items(), words))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _new_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are not remembered."""
+        found = [self._letters(x) for x in words]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, ids in zip(others, encoded, strict=True):
+            found[i] = array("I", ids.ids).tobytes()
+        return found
+
+    def _word_ids(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Ids of each word.  Letters and the marks after them are separate pieces, so they are looked up apart."""
+        stems = pc.ascii_rtrim(words, characters=punctuation)
+        # The small letter of this capital ends in a combining dot, which is no letter and joins the marks.
+        plain = pc.and_not(pc.utf8_is_alpha(stems), pc.match_substring(words, "\u0130"))
+        begin = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+        cuts = np.empty(2 * len(words) + 1, np.int64)
+        cuts[::2] = begin
+        cuts[1::2] = pc.if_else(plain, pc.add(begin[:-1], pc.binary_length(stems)), begin[1:]).to_numpy()
+        parts = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+        twice = pa.array(np.repeat(plain.to_numpy(zero_copy_only=False), 2))
+        keys = pc.if_else(twice, pc.ascii_lower(parts), parts).dictionary_encode()
+        distinct = keys.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._new_ids([distinct[i] for i in new]), strict=True):
+            found[i] = ids
+            if len(distinct[i]) <= REMEMBERED_LENGTH:
+                self.known[distinct[i]] = ids
+        ids = _lists(found).take(keys.indices)
+        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[::2].copy()), ids.values)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text.  No token spans white space, so a text's ids are its words' ids in order."""
         if len(self.known) > REMEMBERED_WORDS:
             self.forget(REMEMBERED_WORDS // 2)
-        known = self.known
-        split = [unspaced(x) for x in texts]
-        new = {w for words in split for w in words if w not in known}
-        others = []
-        for word in new:
-            ids = self._letters(word)
-            if ids is None and word[-1] in ",.":
-                ids = self._letters(word[:-1])
-                ids = ids and ids + self.marks[word[-1]]
-            if ids is None:
-                others.append(word)
-            else:
-                known[word] = ids
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del known[word]
-        return out
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        ends = 4 * ids.offsets.to_numpy().astype(np.int64)[split.offsets.to_numpy()]
+        data = ids.values.to_numpy().tobytes()
+        return [data[a:b] for a, b in pairwise(ends.tolist())]
+
+
+def _lists(parts: Sequence[bytes]) -> pa.ListArray:
+    """One list of 32-bit numbers for each of the parts."""
+    ends = np.cumsum([0, *map(len, parts)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -137,10 +162,8 @@ def _pack(definition: str, capacity: int, with_ids: bool):
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
         arrays = [pa.array(c, pa.int64()) for c in columns[:7]]
         if with_ids:
-            flat = np.frombuffer(b"".join(columns[7]), "<i4")
-            ends = np.concatenate([[0], np.cumsum(np.array(columns[2], np.int64))]).astype(np.int32)
             names.append("ids")
-            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+            arrays.append(_lists(columns[7]))
         return pa.RecordBatch.from_arrays(arrays, names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,15 +173,24 @@ def _pack(definition: str, capacity: int, with_ids: bool):
             _encoders[key] = Encoder(definition)
         encoder = _encoders[key]
         end = np.array([END_ID], "<u4").tobytes()
+
+        def encoded(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
+            """Ids and tokens of 200 documents at a time; more are encoded at once if they are short."""
+            step = 200 * max(1, ENCODED_BYTES * batch.num_rows // (200 * batch.nbytes + 1))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                numbers = part.column("doc_id").to_pylist()
+                new = [x + end for x in encoder.encode(part.column("text"))]
+                for i in range(0, len(new), 200):
+                    yield numbers[i : i + 200], new[i : i + 200]
+
         ids: list[int] = []
         tokens: list[bytes] = []
         size, first = 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             give_back()
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                ids += part.column("doc_id").to_pylist()
-                new = [x + end for x in encoder.encode([x or "" for x in part.column("text").to_pylist()])]
+            for number, new in encoded(batch):
+                ids += number
                 tokens += new
                 size += sum(map(len, new)) // 4
                 if size >= BLOCK_TOKENS:

@@ -237,6 +237,25 @@ def test_token_counts_and_packing(documents, texts, empty):
     assert token_counts(empty, definition).count() == pack_documents(empty, definition).count() == 0
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    encoder = packing.Encoder(word_tokenizer())
+    encoder.encode(pa.array(["Stone stone, STONE; (stone)", "stone*** stone!!"]))
+    assert sorted(encoder.known) == ["", "!!", "(stone)", "***", ",", ";", "stone"]
+
+
+def test_token_ids_of_odd_words():
+    """Made-up strings: marks, special strings, capitals with unusual small letters, and many kinds of white space."""
+    rng = random.Random(4)
+    letters = "aAbZ,.'!st\u0301\u00e9\u03a3\u03c3\u0130\u00df\u01c5\u212b \n\t\xa0\x1c\x85\u200b1\u00bd\u4e2d<|>\u3000\u1112\u1161"
+    texts = ["\u0130, \u0130", "\u039f\u03a3, \u03a3", "it's 's ,'s", "<|endoftext|>, <|ENDOFTEXT|> a<|endoftext|>.", "y" * 41 + ",", None, ""]
+    texts += ["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_str(word_tokenizer())
+    expected = [x.ids for x in tokenizer.encode_batch([x or "" for x in texts], add_special_tokens=False)]
+    encoder = packing.Encoder(word_tokenizer())
+    for kind in (pa.string(), pa.large_string()):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts, kind))] == expected
+
+
 def test_sequences_waste_less_than_one():
     lengths = [random.Random(i).randint(1, 5000) for i in range(300)]
     made = fill_sequences(lengths, 2048)
